@@ -11,10 +11,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyword.models.trees import Forest
 from tallyword.operators.features import FEATURE_GROUPS, FEATURES
 from tallyword.operators.lookup import broadcast_if_small
 from tallyword.sources.scratch import materialize, scratch_path
@@ -22,9 +22,7 @@ from tallyword.sources.scratch import materialize, scratch_path
 BASE = "(base)"
 
 
-def leaf_contributions(
-    spark: SparkSession, forest: RandomForestRegressionModel, names: Sequence[str]
-) -> DataFrame:
+def leaf_contributions(spark: SparkSession, forest: Forest, names: Sequence[str]) -> DataFrame:
     """One row per `tree` and `leaf`: the tree's `base` value and a `from_` column per feature.
 
     The table's size is set by the forest's settings and not by the data.
@@ -53,7 +51,7 @@ def leaf_contributions(
 
 
 def feature_contributions(
-    forest: RandomForestRegressionModel, examples: DataFrame, names: Sequence[str] = FEATURES
+    forest: Forest, examples: DataFrame, names: Sequence[str] = FEATURES
 ) -> DataFrame:
     """One row per example: its features, `prediction`, `base` and a `from_` column per feature."""
     leaves = leaf_contributions(examples.sparkSession, forest, names)
@@ -70,7 +68,7 @@ def feature_contributions(
 
 
 def explain_predictions(
-    forest: RandomForestRegressionModel, examples: DataFrame, weighted_terms: DataFrame
+    forest: Forest, examples: DataFrame, weighted_terms: DataFrame
 ) -> DataFrame:
     """Rows of (id, prediction, level, feature, token, value, contribution) for each example.
 

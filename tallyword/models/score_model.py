@@ -2,12 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyword.functions.hashing import random_split, stable_split
 from tallyword.functions.text import TOKENIZERS
-from tallyword.models.trees import ForestRun
+from tallyword.models.trees import Forest, ForestRun
 from tallyword.operators.documents import stage_documents, with_split
 from tallyword.operators.features import Featurizer, FittedFeatures, fit_features
 from tallyword.settings import STANDARD, JobSettings
@@ -19,7 +18,7 @@ class ScoreModel:
     """Predicts scores from comments alone."""
 
     featurizer: Featurizer
-    forest: RandomForestRegressionModel
+    forest: Forest
 
     def predict(self, comments: DataFrame) -> DataFrame:
         """Add the features and a `prediction` to complete comments with distinct ids."""
@@ -33,7 +32,7 @@ class ScoreModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ScoreModel":
         """Read a model that `save` wrote."""
-        forest = RandomForestRegressionModel.read().session(spark).load(f"{path}/forest")
+        forest = Forest.read_from(spark, f"{path}/forest")
         return cls(Featurizer.load(spark, f"{path}/features"), forest)
 
 

@@ -3,13 +3,14 @@
 import math
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyword.models.holdout import Holdout, measure_rmse
 from tallyword.settings import SEED, ForestSettings
@@ -17,27 +18,48 @@ from tallyword.settings import SEED, ForestSettings
 # Every partition ships a histogram per tree node at every level. That costs about as much as
 # binning this many rows.
 HISTOGRAM_COST_IN_ROWS = 5_000
-MAX_ROWS_PER_PARTITION = 1_000_000
+# MLlib caches about a kilobyte per row while it grows a hundred trees.
+MAX_ROWS_PER_PARTITION = 200_000
+
+
+class Forest(RandomForestRegressionModel):
+    """MLlib's forest, except that its single trees become Python objects only on request.
+
+    PySpark otherwise builds all of them with every model, which takes seconds of calls to the JVM.
+    """
+
+    trees = property(RandomForestRegressionModel.trees.func)
+
+    @classmethod
+    def read_from(cls, spark: SparkSession, path: str) -> "Forest":
+        """Read a forest that `save` wrote."""
+        forest = cls(RandomForestRegressionModel.read().session(spark)._jread.load(path))
+        forest._transfer_params_from_java()
+        return forest
+
+
+class _ForestTrainer(RandomForestRegressor):
+    def _create_model(self, java_model: JavaObject) -> Forest:
+        return Forest(java_model)
 
 
 def _training_rows(holdout: Holdout) -> DataFrame:
     """The training rows in a layout that depends on nothing but their ids.
 
     MLlib draws its bootstrap samples by partition and row position, so a seed alone doesn't fix
-    the model. The number of partitions balances the rows per task against the histograms to merge.
+    the model. The number of partitions, a power of two, balances the rows per task against the
+    histograms to merge.
     """
     holdout.require_training_rows()
     balanced = math.sqrt(holdout.n_train / HISTOGRAM_COST_IN_ROWS)
-    partitions = math.ceil(max(balanced, holdout.n_train / MAX_ROWS_PER_PARTITION))
+    partitions = 2 ** round(math.log2(max(1, balanced, holdout.n_train / MAX_ROWS_PER_PARTITION)))
     rows = holdout.train.select("id", "label", "features")
     return rows.repartition(partitions, "id").sortWithinPartitions("id")
 
 
-def fit_forest(
-    holdout: Holdout, settings: ForestSettings = ForestSettings()
-) -> RandomForestRegressionModel:
+def fit_forest(holdout: Holdout, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit a regression forest to the untransformed label of all training rows."""
-    forest = RandomForestRegressor(
+    forest = _ForestTrainer(
         numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
@@ -70,7 +92,7 @@ class ForestRun:
     """A forest and the examples that it was fitted on and is judged on."""
 
     holdout: Holdout
-    forest: RandomForestRegressionModel
+    forest: Forest
 
     @classmethod
     def fit(cls, examples: DataFrame, settings: ForestSettings = ForestSettings()) -> "ForestRun":

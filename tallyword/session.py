@@ -15,15 +15,18 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark remove a checkpoint once no DataFrame needs it, which long streams depend on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(app_name: str = "tallyword") -> SparkSession:
     """Start the session of a command-line run. Master and sizing come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
