@@ -64,7 +64,8 @@ def frequent_words(comments: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("token"), tracked).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # A constant group, unlike a global aggregate, makes no sketch where there is nothing to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("total").alias("total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )

@@ -1,9 +1,12 @@
 """Comparing Spark's results with DuckDB's and with expected rows."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -48,3 +51,19 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     keyed = {row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in collected}
     assert len(keyed) == len(collected), f"{key} is not unique"
     return keyed
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def rank_correlation(x: pd.Series, y: pd.Series) -> float:
+    """Spearman's correlation."""
+    return x.rank().corr(y.rank())
+
+
+def root_mean_square(errors) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
