@@ -3,12 +3,14 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tallyword.errors import InputError
+from tallyword.functions.text import TOKENIZERS
 from tallyword.jobs import ingest, scoring, training, word_scores
 from tallyword.jobs.staged_tfidf import STAGES, StagedTfidf
 from tallyword.operators.validation import count_outcomes
@@ -26,6 +28,12 @@ from tallyword.streaming.new_comments import LiveFeatures, LiveIdf, LiveScoring
 OPTIONS: dict[str, dict[str, Any]] = {
     "--drop-invalid": {"action": "store_true", "help": "leave out invalid rows instead of failing"},
     "--preset": {"choices": list(PRESETS), "default": "standard"},
+    "--tokenizer": {"choices": list(TOKENIZERS), "help": "instead of the preset's"},
+    "--with-category": {"action": "store_true", "help": "add the subreddit as a ninth feature"},
+    "--time-zone": {"help": "zone of the calendar features; UTC unless given"},
+    "--num-trees": {"type": int},
+    "--max-depth": {"type": int},
+    "--max-bins": {"type": int},
     "--model-path": {"help": "save the forest with its word statistics here"},
     "--export-path": {"help": "write an 'actual,predicted' line per test comment here"},
     "--stage": {"choices": STAGES, "help": "run this stage alone"},
@@ -42,7 +50,17 @@ def _validate(spark: SparkSession, raw_path: str) -> None:
 
 def _train(spark: SparkSession, preset: str, **arguments: Any) -> None:
     """Train the forest and print its held-out error beside that of predicting the mean."""
-    training.train_and_evaluate(spark, settings=PRESETS[preset], **arguments)
+
+    def overridden(defaults: Any, *names: str) -> Any:
+        given = {name: arguments.pop(name) for name in names}
+        return replace(defaults, **{name: new for name, new in given.items() if new is not None})
+
+    settings = replace(
+        PRESETS[preset],
+        features=overridden(PRESETS[preset].features, "tokenizer", "with_category", "time_zone"),
+        forest=overridden(PRESETS[preset].forest, "num_trees", "max_depth", "max_bins"),
+    )
+    training.train_and_evaluate(spark, settings=settings, **arguments)
 
 
 def _tfidf(spark: SparkSession, stage: str | None, **arguments: Any) -> None:
@@ -86,7 +104,10 @@ def build_parser() -> argparse.ArgumentParser:
         command(name, partial(_stream, job), f"{usage} --every --files-per-batch", job.__doc__)
 
     command(
-        "train", _train, "comments_path --preset --model-path --export-path --drop-invalid"
+        "train",
+        _train,
+        "comments_path --drop-invalid --model-path --export-path --preset --tokenizer "
+        "--with-category --time-zone --num-trees --max-depth --max-bins",
     ).add_argument("corpus_path", nargs="?", help="a second corpus to learn word scores from")
     command("tune", training.tune_forest, "comments_path --model-path --drop-invalid")
     command("score", scoring.score_comments, "comments_path model_path predictions_path")

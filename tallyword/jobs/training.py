@@ -1,4 +1,4 @@
-"""Jobs that train the forest: judging it, tuning it and saving it."""
+"""Jobs that train the forest: evaluating it, tuning it and saving it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -90,7 +90,7 @@ def tune_forest(
     drop_invalid: bool = False,
     model_path: str | None = None,
 ) -> tuple[GridSearch, float | None]:
-    """Choose a setting on validation comments, retrain it on all training comments and judge it.
+    """Choose a setting on validation comments, retrain it on all training comments and test it.
 
     Returns the search and the retrained forest's test error.
     """

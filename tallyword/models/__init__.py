@@ -1 +1 @@
-"""Predictors of the score, and ways to judge, compare and explain them."""
+"""Predictors of the score, and ways to evaluate, compare and explain them."""

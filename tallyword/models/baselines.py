@@ -20,9 +20,9 @@ def _label() -> Column:
     return F.col("score").cast("double").alias("label")
 
 
-def mean_predictions(fit_comments: DataFrame, judged_comments: DataFrame) -> DataFrame:
+def mean_predictions(fit_comments: DataFrame, evaluated_comments: DataFrame) -> DataFrame:
     """Predict the mean score of one set of comments for each comment of another."""
-    return judged_comments.select("id", _label(), _mean_score(fit_comments).alias("prediction"))
+    return evaluated_comments.select("id", _label(), _mean_score(fit_comments).alias("prediction"))
 
 
 def simple_predictions(documents: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def rmse_gain_interval(
 ) -> DataFrame:
     """One row: `n_test`, the challenger's `gain` in RMSE, and its interval from `low` to `high`.
 
-    A resample gives every unit a Poisson(1) weight and judges both predictors under the same
+    A resample gives every unit a Poisson(1) weight and evaluates both predictors under the same
     weights. Comments are first summed into at most `UNITS` random units, which leaves the spread
     of the gain as it is (Chamandy et al., "Estimating uncertainty for massive data streams",
     2012). Every comment counts, and the cost of resampling doesn't grow with their number.
@@ -42,12 +42,12 @@ def rmse_gain_interval(
     )
     # Few rows enter the resampling and many leave it, so they are spread out beforehand.
     tasks = predictions.sparkSession.sparkContext.defaultParallelism
-    is_original = F.col("resample") == 0
+    is_observed = F.col("resample") == 0
     totals = (
         units.repartition(tasks, F.xxhash64("unit"))
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("draw", uniform_draw(F.col("unit"), F.col("resample")))
-        .withColumn("weight", F.when(is_original, 1).otherwise(_poisson(F.col("draw"))))
+        .withColumn("weight", F.when(is_observed, 1).otherwise(_poisson(F.col("draw"))))
         .groupBy("resample")
         .agg(
             *(
@@ -60,8 +60,8 @@ def rmse_gain_interval(
     gain = incumbent_rmse - F.sqrt(F.try_divide("challenger_loss", "n"))
     tail = (1 - confidence) / 2
     return totals.agg(
-        F.zeroifnull(F.max(F.when(is_original, F.col("n")))).alias("n_test"),
-        F.max(F.when(is_original, gain)).alias("gain"),
-        F.percentile(F.when(~is_original, gain), tail).alias("low"),
-        F.percentile(F.when(~is_original, gain), 1 - tail).alias("high"),
+        F.zeroifnull(F.max(F.when(is_observed, F.col("n")))).alias("n_test"),
+        F.max(F.when(is_observed, gain)).alias("gain"),
+        F.percentile(F.when(~is_observed, gain), tail).alias("low"),
+        F.percentile(F.when(~is_observed, gain), 1 - tail).alias("high"),
     )

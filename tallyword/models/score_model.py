@@ -60,7 +60,7 @@ def build_examples(
 def train_score_model(
     comments: DataFrame, settings: JobSettings = STANDARD, lexicon: DataFrame | None = None
 ) -> tuple[ScoreModel, ForestRun]:
-    """Train on the training side of valid comments; the run holds the test side for judging."""
+    """Train on the training side of valid comments; the run holds the test side for evaluating."""
     features = build_examples(comments, settings, lexicon)
     run = ForestRun.fit(features.examples, settings.forest)
     return ScoreModel(features.featurizer, run.forest), run

@@ -64,7 +64,7 @@ class GridSearch:
 
 
 def search_grid(documents: DataFrame, grid: Sequence[ForestSettings] = TUNING_GRID) -> GridSearch:
-    """Judge each setting on one fold of the training comments. Test comments play no part."""
+    """Evaluate each setting on one fold of the training comments. Test comments play no part."""
     validation = _hold_out_fold(documents, VALIDATION_FOLD)
     if not (validation.n_train and validation.n_test):
         raise InputError(
@@ -103,13 +103,13 @@ def backtest(
     spark, year = documents.sparkSession, F.year("date")
     years = sorted(row[0] for row in documents.select(year).distinct().collect())
 
-    def judge(test_year: int) -> tuple:
+    def evaluate(test_year: int) -> tuple:
         holdout = _hold_out(documents.where(year <= test_year), year == test_year)
         return test_year, *_errors(holdout, settings)
 
     return small_table(
         spark,
-        run_concurrently(spark, judge, years[1:][-n_years:]),
+        run_concurrently(spark, evaluate, years[1:][-n_years:]),
         "test_year int, n_train bigint, n_test bigint, model_rmse double, baseline_rmse double",
     )
 
@@ -118,7 +118,7 @@ def ablate(examples: DataFrame, settings: ForestSettings = ForestSettings()) ->
     """The test error with all features ('none' left out) and without each group of them."""
     spark, holdout = examples.sparkSession, Holdout.of(examples)
 
-    def judge(group: str) -> tuple:
+    def evaluate(group: str) -> tuple:
         kept = [name for name in FEATURES if name not in FEATURE_GROUPS.get(group, ())]
         reduced = replace(holdout, examples=assemble(holdout.examples, kept))
         error = forest_rmse(reduced, settings)
@@ -126,6 +126,6 @@ def ablate(examples: DataFrame, settings: ForestSettings = ForestSettings()) ->
 
     return small_table(
         spark,
-        run_concurrently(spark, judge, ["none", *FEATURE_GROUPS]),
+        run_concurrently(spark, evaluate, ["none", *FEATURE_GROUPS]),
         "left_out string, n_features int, n_test bigint, model_rmse double, baseline_rmse double",
     )

@@ -89,7 +89,7 @@ def fit_boosted_trees(
 
 @dataclass(frozen=True)
 class ForestRun:
-    """A forest and the examples that it was fitted on and is judged on."""
+    """A forest and the examples that it was fitted on and is evaluated on."""
 
     holdout: Holdout
     forest: Forest

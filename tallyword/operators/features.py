@@ -20,7 +20,7 @@ from tallyword.functions.numeric import ratio_or_zero, stable_sum
 from tallyword.functions.text import TOKENIZERS
 from tallyword.operators.categories import CategoryIndex
 from tallyword.operators.documents import stage_documents, term_rows
-from tallyword.operators.lookup import hot_key_rule, left_lookup, split_join
+from tallyword.operators.lookup import broadcast_if_small, hot_key_rule, left_lookup, split_join
 from tallyword.operators.tfidf import inverse_frequency
 from tallyword.settings import FOLDS, FeatureSettings
 from tallyword.sources import files
@@ -68,16 +68,17 @@ class Featurizer:
     def transform(self, comments: DataFrame) -> DataFrame:
         """Replace the text of complete comments with distinct ids by their features."""
         documents = stage_documents(comments, TOKENIZERS[self.settings.tokenizer])
-        terms = left_lookup(term_rows(documents, "id"), self.word_weights, "token")
+        terms = term_rows(documents, "id")
+        # A small batch picks its words out of the stored vocabulary without shuffling all of it.
+        in_use = broadcast_if_small(materialize(terms.select("token").distinct()))
+        terms = left_lookup(terms, self.word_weights.join(in_use, "token", "left_semi"), "token")
         return self.summarize(documents, self.weigh(terms, F.col("mean_score")))
 
     def weigh(self, terms: DataFrame, mean_score: Column) -> DataFrame:
-        """Each term's part in the two text features: `tfidf` and `token_score`, null if unknown."""
+        """Add `tfidf` and `token_score`, a term's parts of the text features; null if unknown."""
         tfidf = F.col("tf") * F.col("idf")
         token_score = tfidf * mean_score if self.settings.weight_by_tfidf else mean_score
-        return terms.select(
-            "id", "token", "tf", tfidf.alias("tfidf"), token_score.alias("token_score")
-        )
+        return terms.withColumns({"tfidf": tfidf, "token_score": token_score})
 
     def summarize(self, documents: DataFrame, weighted_terms: DataFrame) -> DataFrame:
         """One row per document with each feature as a double and all of them as a vector."""
@@ -88,8 +89,9 @@ class Featurizer:
         rows = documents.drop("terms", "doc_length")
         if self.categories:
             rows = self.categories.apply(rows).drop("is_known")
+        local_time = F.convert_timezone(F.lit("UTC"), F.lit(self.settings.time_zone), "date")
         features = {
-            **calendar_parts(F.col("date")),
+            **calendar_parts(local_time),
             "tfidf_sum": F.zeroifnull("tfidf_sum"),
             "score_feature": ratio_or_zero(F.col("score_sum"), F.col("token_count")),
             "token_count": F.col("token_count"),
@@ -124,7 +126,7 @@ class FittedFeatures:
 
     Attributes:
         featurizer: Gives new comments the features that they would have had as test comments.
-        weighted_terms: One row per document and word, as `Featurizer.weigh` describes.
+        weighted_terms: The term rows with `id`, `split` and what `Featurizer.weigh` adds.
         examples: One row per document with `id`, `split`, `subreddit`, `label` and the features.
     """
 
@@ -165,7 +167,7 @@ def fit_features(
 def _terms(documents: DataFrame, learns: Column) -> DataFrame:
     """Term rows whose `fold` is null unless the statistics are learned from their document."""
     folded = documents.withColumn("fold", F.when(learns, F.col("fold")))
-    return term_rows(folded, "id", "score", "fold")
+    return term_rows(folded, "id", "split", "score", "fold")
 
 
 def _fit_word_weights(

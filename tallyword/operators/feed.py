@@ -42,7 +42,7 @@ def recency(prefix: str = "") -> Column:
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
-    """Each id's most recent row. An often-fetched id is reduced in every task before the shuffle."""
+    """Each id's most recent row. An often-fetched id shrinks in every task before the shuffle."""
     content = F.struct(*(name for name in fetches.columns if name != "id"))
     latest = fetches.groupBy("id").agg(F.max_by(content, recency()).alias("latest"))
     return latest.select("id", "latest.*")

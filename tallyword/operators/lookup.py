@@ -35,7 +35,7 @@ def left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join the rows to a table that was built from other data.
 
     Such a table cannot tell which keys are hot in these rows, so the rows are counted first.
-    This also narrows the table to the keys in use, which lets a small batch use a huge table.
+    Only the keys in use are then candidates for the broadcast.
     """
     wanted = rows.groupBy(key).agg(F.count("*").alias("_demand"))
     return lookup(rows, wanted.join(table, key, "left"), [key], "_demand").drop("_demand")

@@ -27,6 +27,17 @@ WHERE split = 'test'
 """
 
 
+def baseline_predictions_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The literal preset's yardstick: the mean of all valid comments, predicted for each one."""
+    comments = DataFolder(spark, data_dir).comments()
+    return mean_predictions(comments, comments)
+
+
+OVERALL_MEAN_PREDICTIONS_SQL = f"""{WITH_COMMENTS}
+SELECT id, score::DOUBLE AS label, avg(score) OVER () AS prediction FROM comments
+"""
+
+
 def _simple_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("id", "split", "score", "subreddit", "date")
     return simple_predictions(DataFolder(spark, data_dir).documents(*columns))

@@ -16,14 +16,17 @@ from tallyword.plans.data_folder import DataFolder
 from tallyword.plans.shared_sql import DELIVERIES, WITH_COMMENTS, WITH_TERMS, WORDS_OF_TEXT
 from tallyword.sources.schemas import COMMENTS
 from tallyword.sources.scratch import scratch_path, stage
+from tallyword.sources.tables import StoredTable
+
+
+def _ingest(spark: SparkSession, data_dir: str) -> tuple[CommentTable, StoredTable]:
+    archive_path, output = DataFolder(spark, data_dir).archive_path, scratch_path(spark, "ingest")
+    return ingest.ingest_comments(spark, archive_path, f"{output}/comments", f"{output}/rejected")
 
 
 def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid comments, quarantine the other rows, and read the comments back."""
-    output = scratch_path(spark, "ingest")
-    table, _ = ingest.ingest_comments(
-        spark, DataFolder(spark, data_dir).archive_path, f"{output}/comments", f"{output}/rejected"
-    )
+    table, _ = _ingest(spark, data_dir)
     return table.read().select(*COMMENTS)
 
 
@@ -32,13 +35,14 @@ SELECT id, text, date, subreddit, score, language_score, token_count FROM commen
 """
 
 
-def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the archive's rows by what validation would do with them."""
-    return count_outcomes(DataFolder(spark, data_dir).raw_archive())
+def quarantined_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that ingesting sets aside, each with its reason and its number of copies."""
+    _, quarantine = _ingest(spark, data_dir)
+    return quarantine.read()
 
 
-VALIDATION_REPORT_SQL = f"""{WITH_COMMENTS}, checked AS (
-    SELECT CASE
+_WITH_OUTCOMES = f"""{WITH_COMMENTS}, checked AS (
+    SELECT id, text, date, subreddit, score, language_score, token_count, CASE
         WHEN id IS NULL THEN 'null_id'
         WHEN date IS NULL THEN 'null_date'
         WHEN subreddit IS NULL THEN 'null_subreddit'
@@ -51,7 +55,22 @@ VALIDATION_REPORT_SQL = f"""{WITH_COMMENTS}, checked AS (
         WHEN id IN (SELECT id FROM comments) THEN 'valid'
         ELSE 'conflicting_id' END AS outcome
     FROM scored_comments
-)
+)"""
+
+QUARANTINED_COMMENTS_SQL = f"""{_WITH_OUTCOMES}
+SELECT * EXCLUDE (outcome), outcome AS reason, count(*) AS n_rows
+FROM checked
+WHERE outcome <> 'valid'
+GROUP BY ALL
+"""
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the archive's rows by what validation would do with them."""
+    return count_outcomes(DataFolder(spark, data_dir).raw_archive())
+
+
+VALIDATION_REPORT_SQL = f"""{_WITH_OUTCOMES}
 SELECT outcome, count(checked.outcome) AS n_rows
 FROM unnest([
     'null_id', 'null_date', 'null_subreddit', 'null_score', 'bad_language_score',

@@ -1,7 +1,8 @@
-"""Queries that train tree models, judge them and use them."""
+"""Queries that train tree models, evaluate them and use them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyword.functions.hashing import is_train
 from tallyword.jobs.scoring import score_comments
 from tallyword.jobs.training import Evaluation, train_and_evaluate, tune_forest
 from tallyword.models import diagnostics, selection
@@ -105,7 +106,8 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test prediction as a sum of feature contributions, the textual ones split by word."""
     features = build_examples(DataFolder(spark, data_dir).comments())
     run = ForestRun.fit(features.examples)
-    return explain_predictions(run.forest, run.holdout.test, features.weighted_terms)
+    test_terms = features.weighted_terms.where(~is_train())
+    return explain_predictions(run.forest, run.holdout.test, test_terms)
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,8 +85,8 @@ FROM terms JOIN vocabulary USING (token)
 
 def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the weighted word scores and each comment's sum as text, and read both back."""
-    archive_path, export_path = DataFolder(spark, data_dir).archive_path, scratch_path(spark, "text")
-    jobs.export_word_scores(spark, archive_path, export_path, drop_invalid=True)
+    data, export_path = DataFolder(spark, data_dir), scratch_path(spark, "text")
+    jobs.export_word_scores(spark, data.archive_path, export_path, drop_invalid=True)
     return jobs.read_word_score_export(spark, export_path)
 
 
@@ -117,6 +117,19 @@ GROUP BY id, token_count
 """
 
 
+def document_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each valid comment by its words' mean scores in the archive, its own included."""
+    staged = DataFolder(spark, data_dir).documents("id", "score", "token_count")
+    return lexicon.document_scores(staged, lexicon.word_statistics(staged))
+
+
+ARCHIVE_SCORES_SQL = f"""{WITH_TERMS}
+SELECT {_KNOWN_WORD_SUMS}
+FROM comments LEFT JOIN terms USING (id) LEFT JOIN vocabulary USING (token)
+GROUP BY id, token_count
+"""
+
+
 def point_in_time_word_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid comment by what its words had scored before the day it was posted."""
     staged = DataFolder(spark, data_dir).documents("id", "date", "score", "token_count")

@@ -10,7 +10,7 @@ FOLDS = 5
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """How a comment's text becomes its two text features.
+    """How a comment becomes its features.
 
     Attributes:
         tokenizer: A key of `tallyword.functions.text.TOKENIZERS`.
@@ -20,6 +20,7 @@ class FeatureSettings:
         leak_free: Learn word statistics from training comments only, and hide each training
             comment's own fold from it. If false, every comment sees its own score.
         with_category: Add the subreddit's frequency rank as a ninth feature.
+        time_zone: The zone whose clock the calendar features show. Posting times are in UTC.
     """
 
     tokenizer: str = "words"
@@ -28,6 +29,7 @@ class FeatureSettings:
     weight_by_tfidf: bool = True
     leak_free: bool = True
     with_category: bool = False
+    time_zone: str = "UTC"
 
 
 @dataclass(frozen=True, order=True)
@@ -46,8 +48,8 @@ class JobSettings:
 
     Attributes:
         random_split: Draw the test comments at random instead of by the stable split.
-        baseline_on_all_rows: Fit and judge the mean baseline on all comments, instead of fitting
-            it on the training comments and judging it on the test comments.
+        baseline_on_all_rows: Fit and evaluate the mean baseline on all comments, instead of fitting
+            it on the training comments and evaluating it on the test comments.
         use_second_corpus: Learn word scores from the second corpus if one is given.
     """
 

@@ -25,6 +25,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_below(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a fully qualified path lies inside a folder, however that is spelled."""
+    file_system, location = _locate(spark, folder)
+    return path.startswith(f"{file_system.makeQualified(location)}/")
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that match a glob pattern; none if the folder is missing."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")

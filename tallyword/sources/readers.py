@@ -11,7 +11,7 @@ from tallyword.sources import files, schemas
 
 # The stored types that can stand in for each declared type.
 _ACCEPTED_TYPES = {
-    "string": (T.StringType, T.IntegralType),
+    "string": (T.StringType, T.BinaryType, T.IntegralType),
     "bigint": (T.IntegralType,),
     "double": (T.NumericType,),
     "timestamp_ntz": (T.TimestampNTZType, T.TimestampType, T.DateType, T.StringType),

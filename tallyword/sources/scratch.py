@@ -22,11 +22,14 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (current and files.is_below(spark, current, configured)):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyword-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyword-"))
     return context.getCheckpointDir()
 
 

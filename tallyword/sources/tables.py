@@ -94,8 +94,17 @@ class StoredTable(CommitFolder):
             return small_table(self.spark, [], ddl)
         return self.spark.read.schema(ddl).parquet(*(commit.path for commit in commits))
 
-    def compact(self, max_batches: int = 20) -> None:
-        """Fold the batches into a new snapshot once a reader has more than `max_batches`."""
+    def compact(self, min_batches: int = 20, min_share: float = 0.25) -> None:
+        """Fold the batches into a new snapshot once they are many and `min_share` of its size.
+
+        Waiting for a share keeps the cost of all rewrites in proportion to what was appended,
+        however large the snapshot is.
+        """
         live = self.live_commits()
-        if sum(commit.kind == BATCH for commit in live) > max_batches:
+        if sum(commit.kind == BATCH for commit in live) < min_batches:
+            return
+        sizes = {BATCH: 0, SNAPSHOT: 0}
+        for commit in live:
+            sizes[commit.kind] += files.size_in_bytes(self.spark, commit.path)
+        if sizes[BATCH] >= min_share * sizes[SNAPSHOT]:
             self.replace(self.read(), live[-1].number)

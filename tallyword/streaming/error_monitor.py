@@ -84,6 +84,7 @@ class ErrorMonitor(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.events.append(batch.sortWithinPartitions("day"), number)
+        self.events.compact()
         is_posting, day = F.col("delivery_id").isNull(), F.col("day")
         earliest_posting = F.when(is_posting, day).otherwise(day - OUTCOME_DAYS)
         span = batch.agg(F.unix_date(F.min(earliest_posting)), F.unix_date(F.max(day))).first()

@@ -33,7 +33,7 @@ class ModelRefresh(StreamJob):
 
     Version 0 is trained on the archive. Each batch of the feed is merged into the comments, and
     once the changes since the last training amount to `min_change` of them, a candidate is trained.
-    Both models are then judged on the same test comments. The split depends on the id alone, so
+    Both models are then evaluated on the same test comments. The split depends on the id alone, so
     neither has ever been trained on one of those.
     """
 

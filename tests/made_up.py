@@ -23,10 +23,10 @@ JULY = datetime(2024, 7, 1)
 
 ODD_TEXTS = [
     *(None, "", " \t\n", "!!!", "null", "[deleted]", "[deleted]", "日本語", "Привет МИР мир"),
-    *("Don't  stop\ncafé", "café no break zero​width", "a\x0bb\x0cc\rd\x1ce"),
-    *("w0 " * 2500, "x" * 3000, "👍🏽 w1,w2 (w3)", "w0 w1\x85w2"),
+    *("Don't  stop\ncafé", "cafe\u0301 no\u00a0break zero\u200bwidth", "a\x0bb\x0cc\rd\x1ce"),
+    *("w0 " * 2500, "x" * 3000, "👍🏽 w1,w2 (w3)", "w0\u2028w1\x85w2"),
 ]
-ODD_IDS = ["", " ", "a b", "a,b)", "(c", "line\nbreak", "return\r", "é", "\U0001f600", "￿"]
+ODD_IDS = ["", " ", "a b", "a,b)", "(c", "line\nbreak", "return\r", "é", "\U0001f600", "\uffff"]
 ODD_DATES = [
     *(None, "", "unknown", "1720000000", "03/07/2024 18:20", " 2024-07-03", "2024-07-03\n"),
     *("2024-07-03", "2024-07-03Z", "2024-7-3", "2023-02-29", "2024-02-29", "0000-01-01"),
@@ -84,7 +84,7 @@ def plain_comments(count: int, seed: int = 0, prefix: str = "c") -> list[dict]:
                 f"{prefix}{number}",
                 " ".join(chosen),
                 12 * ("w2" in chosen) - 6 * ("w3" in chosen) + int(rng.expovariate(0.3)),
-                date=datetime(2021, 1, 1) + timedelta(days=rng.randrange(40) * 31, hours=number % 7),
+                date=datetime(2021, 1, 1, number % 7) + timedelta(days=rng.randrange(40) * 31),
                 subreddit=rng.choice(["pets"] * 20 + ["Pets", ""] + [f"s{k}" for k in range(38)]),
                 language_score=rng.random(),
                 token_count=len(chosen) + rng.randint(-1, 3),

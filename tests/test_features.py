@@ -61,9 +61,11 @@ def test_word_features_and_category_of_five_comments(spark):
     assert [vector[8] for vector in column(examples, "features")] == [1, 1, 0, 0, 2]
 
 
-def test_options_change_the_idf_and_the_weighting(spark):
+def test_options_change_the_idf_the_weighting_and_the_clock(spark):
     settings = replace(ON_ALL_ROWS, idf_by_occurrence=True, idf_log_base=10, weight_by_tfidf=False)
+    settings = replace(settings, time_zone="America/New_York")
     examples = examples_of(spark, [comment("a", "x x x", 8), comment("b", "y")], settings)
+    assert (examples["a"].month, examples["a"].day, examples["a"].hour) == (6, 30, 20)
     assert examples["a"].tfidf_sum == pytest.approx(math.log10(2 / 3))
     assert examples["a"].score_feature == 8 / 2
 

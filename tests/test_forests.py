@@ -1,6 +1,7 @@
 """Forests on made-up rows: repeatability, experiments, diagnostics and explanations."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -50,14 +51,14 @@ def predicted(run):
 
 @pytest.fixture(scope="module")
 def hour_run(run):
-    """A forest on examples whose label is set by the hour, and whose other features are constant."""
+    """A forest on examples whose label is set by the hour; all other features are constant."""
     constants = {name: F.lit(1.0) for name in FEATURES if name != "hour"}
     examples = run.holdout.examples.withColumns({**constants, "label": F.col("hour") * 10})
     return ForestRun.fit(assemble(examples), SMALL_FOREST)
 
 
-def mean_baseline(fit, judged):
-    return len(fit), len(judged), pytest.approx(root_mean_square(judged.score - fit.score.mean()))
+def mean_baseline(fit, test):
+    return len(fit), len(test), pytest.approx(root_mean_square(test.score - fit.score.mean()))
 
 
 def test_errors_equal_their_definitions(run, comments):
@@ -71,7 +72,8 @@ def test_errors_equal_their_definitions(run, comments):
 def test_predictions_ignore_layout_and_test_scores(documents, predicted, tight_budget):
     rescored = documents.withColumn("score", F.when(is_train(), F.col("score")).otherwise(9_999))
     again = ForestRun.fit(fit_features(rescored.repartition(5)).examples, SMALL_FOREST)
-    assert dict(again.predictions().select("id", "prediction").collect()) == dict(predicted.prediction)
+    repeated = again.predictions().select("id", "prediction").collect()
+    assert dict(repeated) == dict(predicted.prediction)
 
 
 def test_cross_validation_holds_out_each_training_fold(documents, comments):
@@ -131,8 +133,8 @@ def test_error_by_category_equals_grouped_errors(run, predicted):
     assert set(result) == set(predicted.subreddit)
     for name, rows in predicted.groupby("subreddit"):
         errors = (rows.label - guess for guess in (rows.prediction, run.holdout.mean_label))
-        means = rows.label.mean(), rows.prediction.mean()
-        assert result[name][1:] == pytest.approx((len(rows), *means, *map(root_mean_square, errors)))
+        figures = len(rows), rows.label.mean(), rows.prediction.mean()
+        assert result[name][1:] == pytest.approx((*figures, *map(root_mean_square, errors)))
 
 
 @pytest.mark.parametrize("n_rows", [0, 7, 43])
@@ -176,7 +178,7 @@ def test_explanations_add_up(run, features, predicted):
     rows = explain_predictions(run.forest, run.holdout.test, features.weighted_terms)
     levels = dict(list(rows.toArrow().to_pandas().groupby("level")))
     by_feature = levels["feature"].set_index(["id", "feature"])[["value", "contribution"]]
-    assert set(by_feature.index) == {(i, name) for i in predicted.index for name in (BASE, *FEATURES)}
+    assert set(by_feature.index) == set(product(predicted.index, (BASE, *FEATURES)))
     totals = by_feature.groupby("id").contribution.sum()
     assert dict(totals) == pytest.approx(dict(predicted.prediction))
 

@@ -21,7 +21,7 @@ def evaluate(spark, function, values, kind="string"):
 
 
 def test_words_drop_characters_without_leaving_a_gap(spark):
-    texts = ["Don't re-read, 2x!", "Don't  stop\ncafé", "a\x0bb\x1cc d", "日本語", "", None]
+    texts = ["Don't re-read, 2x!", "Don't  stop\ncafé", "a\x0bb\x1cc\u00a0d", "日本語", "", None]
     expected = [["Dont", "reread", "2x"], ["Dont", "stop", "caf"], ["a", "bcd"], [], [], []]
     assert evaluate(spark, text.words, texts) == expected
 
@@ -33,8 +33,8 @@ def test_whole_text_is_always_one_token(spark):
 
 
 def test_unicode_words_follow_the_default_case_rules(spark):
-    texts = ["ΟΔΟΣ Σ", "İI", "Café café", "МИР, мир²​!", None]
-    expected = [["οδος", "σ"], ["i̇i"], ["café", "café"], ["мир", "мир"], []]
+    texts = ["ΟΔΟΣ Σ", "İI", "Café\u00a0cafe\u0301", "МИР, мир²\u200b!", None]
+    expected = [["οδος", "σ"], ["i\u0307i"], ["café", "cafe\u0301"], ["мир", "мир"], []]
     assert evaluate(spark, text.unicode_words, texts) == expected
 
 
@@ -78,8 +78,8 @@ def test_split_and_fold_follow_the_md5_rule(spark):
 
 def test_random_split_draws_its_share_and_depends_on_the_seed(spark):
     n, key = 100_000, F.col("id").cast("string")
-    is_test, other_is_test = (hashing.random_split(key, seed=seed) == "test" for seed in (435, 1))
-    drawn, both = spark.range(n).agg(F.count_if(is_test), F.count_if(is_test & other_is_test)).first()
+    first, second = (hashing.random_split(key, seed=seed) == "test" for seed in (435, 1))
+    drawn, both = spark.range(n).agg(F.count_if(first), F.count_if(first & second)).first()
     assert abs(drawn - 0.2 * n) < 2 * math.sqrt(n)
     assert abs(both - 0.04 * n) < math.sqrt(n)
 

@@ -39,7 +39,7 @@ def test_the_job_with_two_corpora_beats_the_mean(spark, medium_dir, baseline):
     assert result.model_rmse < result.baseline_rmse
 
 
-def test_the_literal_job_judges_its_baseline_on_all_comments(spark, medium_dir):
+def test_the_literal_job_evaluates_its_baseline_on_all_comments(spark, medium_dir):
     scores = run_sql(VALID_COMMENTS_SQL, medium_dir)["score"].to_numpy()
     result = forests.score_model_job_literal(spark, medium_dir).first()
     assert result.n_docs == result.n_train + result.n_test == len(scores)

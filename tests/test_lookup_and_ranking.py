@@ -33,13 +33,14 @@ def test_only_hot_keys_of_a_large_table_are_broadcast(skewed_rows, tight_budget)
 
 
 def test_long_hot_keys_cannot_exceed_the_budget(spark, tight_budget):
-    rows = [{"key": letter * 400, "demand": 1_000} for letter in "abc"] + [{"key": "d", "demand": 500}]
+    rows = [{"key": letter * 400, "demand": 1_000} for letter in "abc"]
+    rows.append({"key": "d", "demand": 500})
     table = made_up.frame(spark, rows, {"key": "string", "demand": "bigint"})
     assert [row.key for row in table.where(hot_key_rule(table, "demand")).collect()] == ["d"]
 
 
-def test_left_lookup_equals_a_left_join_when_the_hot_key_is_absent(spark, skewed_rows, tight_budget):
-    table = spark.range(0, 900, 2).select(F.col("id").cast("string").alias("key"), F.col("id").alias("x"))
+def test_left_lookup_of_a_table_that_lacks_the_hot_key(spark, skewed_rows, tight_budget):
+    table = spark.range(0, 900, 2).selectExpr("string(id) AS key", "id AS x")
     expected = skewed_rows.join(table, "key", "left").select("id", "key", "x")
     assert_same_rows(left_lookup(skewed_rows, table, "key"), expected)
 

@@ -7,6 +7,7 @@ from tests.comparing import assert_same_rows, physical_plan, run_sql
 
 QUERIES_WITH_SQL = [
     (comments.ingest_comments, comments.VALID_COMMENTS_SQL),
+    (comments.quarantined_comments, comments.QUARANTINED_COMMENTS_SQL),
     (comments.validation_report, comments.VALIDATION_REPORT_SQL),
     (comments.merge_comment_feed, comments.MERGED_COMMENTS_SQL),
     (comments.refresh_text_statistics, comments.MERGED_WORD_STATISTICS_SQL),
@@ -37,6 +38,7 @@ QUERIES_WITH_SQL = [
     (word_scores.token_scores, word_scores.TOKEN_SCORES_SQL),
     (word_scores.feature_export, word_scores.EXPORTED_SCORE_SUMS_SQL),
     (word_scores.document_score_external, word_scores.SECOND_CORPUS_SCORES_SQL),
+    (word_scores.document_score, word_scores.ARCHIVE_SCORES_SQL),
     (word_scores.point_in_time_word_score, word_scores.POINT_IN_TIME_SCORES_SQL),
     (word_scores.lexicon_coverage, word_scores.LEXICON_COVERAGE_SQL),
     (features.feature_table, features.FEATURE_TABLE_SQL),
@@ -45,6 +47,7 @@ QUERIES_WITH_SQL = [
     (features.feature_summary, features.FEATURE_SUMMARY_SQL),
     (features.label_leakage_audit, features.LABEL_LEAKAGE_SQL),
     (baselines.baseline_predictions, baselines.MEAN_PREDICTIONS_SQL),
+    (baselines.baseline_predictions_literal, baselines.OVERALL_MEAN_PREDICTIONS_SQL),
     (baselines.baseline_comparison, baselines.BASELINE_ERRORS_SQL),
     (streams.stream_ingest_feed, streams.DELIVERY_OUTCOMES_SQL),
     (streams.stream_lexicon, streams.FEED_LEXICON_SQL),

@@ -62,7 +62,8 @@ def test_additive_baseline_predicts_null_without_training_comments(spark):
 def test_linear_model_equals_a_least_squares_solution(spark, odd_dir, tmp_path, constant_features):
     data_dir = odd_dir
     if constant_features:
-        rows = [{**r, "date": made_up.JULY, "language_score": 0.1} for r in made_up.plain_comments(60)]
+        constants = {"date": made_up.JULY, "language_score": 0.1}
+        rows = [row | constants for row in made_up.plain_comments(60)]
         data_dir = made_up.write_folder(tmp_path, archive=rows)
     examples = run_sql(FEATURE_TABLE_SQL, data_dir).to_pandas()
     x, y, train = examples[list(FEATURES)], examples.label, examples.split == "train"

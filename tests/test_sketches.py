@@ -81,7 +81,7 @@ def test_score_quantiles(spark, data_dir):
 
 def test_score_quantiles_of_a_huge_subreddit(spark):
     n = 300_007
-    rows = spark.range(n).select(F.lit("pets").alias("subreddit"), (F.col("id") * 7_919 % n).alias("score"))
+    rows = spark.range(n).selectExpr("'pets' AS subreddit", f"id * 7919 % {n} AS score")
     row = score_quantiles(rows).first()
     for value, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
         assert_near_quantile(value, np.arange(n), share)

@@ -105,7 +105,7 @@ def test_live_idf(spark, odd_dir, new, tmp_path):
 
     expected = run_sql(streams.NEW_COMMENT_IDF_SQL, odd_dir)
     assert_same_rows(run_with_a_crash(job, "word_counts/batch-000002", new), expected)
-    job().counts.compact(max_batches=0)
+    job().counts.compact(min_batches=1)
     assert_same_rows(job().result(), expected)
 
 
@@ -123,7 +123,9 @@ def test_live_scoring_keeps_its_model_and_equals_a_batch(spark, data, new, tmp_p
 
     def train(seed):
         settings = JobSettings(forest=ForestSettings(num_trees=4, max_depth=3, seed=seed))
-        train_and_evaluate(spark, data.archive_path, None, settings, drop_invalid=True, model_path=model)
+        train_and_evaluate(
+            spark, data.archive_path, settings=settings, drop_invalid=True, model_path=model
+        )
 
     train(seed=1)
     in_batch = score_comments(spark, data.new_comments_path, model, f"{tmp_path}/batch").read()
@@ -175,7 +177,8 @@ def test_the_model_is_replaced_only_by_a_better_one(spark, feed, tmp_path):
     feed.deliver(misleading, misleading)
     decisions = by_key(job().catch_up(files_per_batch=1), "version")
 
-    assert {version: row.replaced for version, row in decisions.items()} == {0: True, 1: True, 2: False}
+    replaced = {version: row.replaced for version, row in decisions.items()}
+    assert replaced == {0: True, 1: True, 2: False}
     assert decisions[1].candidate_rmse < decisions[1].current_rmse
     assert decisions[2].current_rmse == pytest.approx(decisions[1].candidate_rmse)
     assert job().models.latest().number == 1
