@@ -5,66 +5,22 @@ move to the split's feature (Saabas's method) gives contributions that add up, w
 base value, to exactly the prediction.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyword.models.leaves import LeafPaths
 from tallyword.models.trees import Forest
 from tallyword.operators.features import FEATURE_GROUPS, FEATURES
-from tallyword.operators.lookup import broadcast_if_small
-from tallyword.sources.scratch import materialize, scratch_path
+from tallyword.sources.scratch import materialize
 
 BASE = "(base)"
 
 
-def leaf_contributions(spark: SparkSession, forest: Forest, names: Sequence[str]) -> DataFrame:
-    """One row per `tree` and `leaf`: the tree's `base` value and a `from_` column per feature.
-
-    The table's size is set by the forest's settings and not by the data.
-    """
-    path = scratch_path(spark, "forest")
-    forest.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    columns = ("treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex")
-    nodes = saved.select(*columns).toArrow().to_pandas().sort_values(["treeID", "id"])
-    tree, node_id, mean, left, right, feature = (nodes[name].to_numpy() for name in nodes.columns)
-
-    # Nodes are numbered from 0 in pre-order, so leaves appear in the order that MLlib counts them.
-    root = np.arange(len(nodes)) - node_id
-    moves = np.zeros((len(nodes), len(names)))
-    level = np.flatnonzero(node_id == 0)
-    while len(level := level[left[level] >= 0]):
-        parents = np.concatenate([level, level])
-        level = root[parents] + np.concatenate([left[level], right[level]])
-        moves[level] = moves[parents]
-        moves[level, feature[parents]] += mean[level] - mean[parents]
-
-    table = pd.DataFrame(moves, columns=[f"from_{name}" for name in names])
-    leaves = table.assign(base=mean[root], tree=tree)[left < 0]
-    leaves = leaves.assign(leaf=leaves.groupby("tree").cumcount().astype("int32"))
-    return spark.createDataFrame(pa.Table.from_pandas(leaves, preserve_index=False))
-
-
-def feature_contributions(
-    forest: Forest, examples: DataFrame, names: Sequence[str] = FEATURES
-) -> DataFrame:
+def feature_contributions(forest: Forest, examples: DataFrame) -> DataFrame:
     """One row per example: its features, `prediction`, `base` and a `from_` column per feature."""
-    leaves = leaf_contributions(examples.sparkSession, forest, names)
-    predicted = forest.transform(examples, {forest.leafCol: "leaves"})
-    reached = predicted.select(
-        "id", "prediction", *names, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
-    ).withColumn("leaf", F.col("leaf").cast("int"))
-    parts = ["base", *(f"from_{name}" for name in names)]
-    return (
-        reached.join(broadcast_if_small(leaves), ["tree", "leaf"])
-        .groupBy("id", "prediction", *names)
-        .agg(*(F.avg(part).alias(part) for part in parts))
-    )
+    paths = LeafPaths.of(examples.sparkSession, forest)
+    parts = {f"from_{name}": paths.contributions(slot) for slot, name in enumerate(FEATURES)}
+    return paths.average(examples, {"base": paths.means[:, 0], **parts}, ["prediction", *FEATURES])
 
 
 def explain_predictions(
@@ -72,6 +28,8 @@ def explain_predictions(
 ) -> DataFrame:
     """Rows of (id, prediction, level, feature, token, value, contribution) for each example.
 
+    The forest must have been fitted on the eight standard features.
+
     At level 'feature' the contributions, that of '(base)' included, add up to the prediction.
 
     At level 'word' the values add up to their text feature and the contributions to that

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyword.models.holdout import Holdout, measure_rmse
 from tallyword.settings import SEED, ForestSettings
 
-# Every partition ships a histogram per tree node at every level. That costs about as much as
-# binning this many rows.
-HISTOGRAM_COST_IN_ROWS = 5_000
+# Every partition ships a histogram per tree node, so their number grows only with the square root
+# of the training rows, counted in this unit.
+ROWS_FOR_ONE_PARTITION = 1_000
 # MLlib caches about a kilobyte per row while it grows a hundred trees.
 MAX_ROWS_PER_PARTITION = 200_000
 
@@ -44,17 +44,16 @@ class _ForestTrainer(RandomForestRegressor):
 
 
 def _training_rows(holdout: Holdout) -> DataFrame:
-    """The training rows in a layout that depends on nothing but their ids.
+    """The training rows in a layout that depends on nothing but the rows themselves.
 
     MLlib draws its bootstrap samples by partition and row position, so a seed alone doesn't fix
-    the model. The number of partitions, a power of two, balances the rows per task against the
-    histograms to merge.
+    the model. Similar rows are put side by side, since they update the same histograms.
     """
     holdout.require_training_rows()
-    balanced = math.sqrt(holdout.n_train / HISTOGRAM_COST_IN_ROWS)
+    balanced = math.sqrt(holdout.n_train / ROWS_FOR_ONE_PARTITION)
     partitions = 2 ** round(math.log2(max(1, balanced, holdout.n_train / MAX_ROWS_PER_PARTITION)))
-    rows = holdout.train.select("id", "label", "features")
-    return rows.repartition(partitions, "id").sortWithinPartitions("id")
+    rows = holdout.train.select("id", "token_count", "hour", "label", "features")
+    return rows.repartition(partitions, "id").sortWithinPartitions("token_count", "hour", "id")
 
 
 def fit_forest(holdout: Holdout, settings: ForestSettings = ForestSettings()) -> Forest:

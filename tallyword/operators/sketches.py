@@ -21,14 +21,15 @@ MERGE_GROUPS = 128
 def vocabulary_sizes(comments: DataFrame) -> DataFrame:
     """Rows and estimated distinct words overall, per year and per subreddit.
 
-    Words are sketched once per (year, subreddit); the three scopes are unions of those sketches.
+    Words are sketched once per (subreddit, year); the three scopes are unions of those sketches.
     """
-    tokens = comments.select(
-        F.year("date").cast("string").alias("year"),
-        "subreddit",
-        F.posexplode_outer(words(F.col("text"))).alias("pos", "token"),
+    # Spark sorts the input of a sketch by its group; sorting the comments spares sorting the words.
+    tokens = (
+        comments.withColumn("year", F.year("date").cast("string"))
+        .sortWithinPartitions("subreddit", "year")
+        .select("subreddit", "year", F.posexplode_outer(words(F.col("text"))).alias("pos", "token"))
     )
-    cells = tokens.groupBy("year", "subreddit").agg(
+    cells = tokens.groupBy("subreddit", "year").agg(
         F.count_if(F.zeroifnull("pos") == 0).alias("n_rows"),
         F.hll_sketch_agg("token", DISTINCT_LOG_REGISTERS).alias("sketch"),
     )

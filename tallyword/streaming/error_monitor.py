@@ -98,7 +98,7 @@ class ErrorMonitor(StreamJob):
             self.means.read(),
         )
         untouched = self.daily.read().where(~F.col("post_day").between(first, last))
-        self.daily.replace(untouched.unionByName(recomputed).hint("rebalance"), number)
+        self.daily.replace(untouched.unionByName(recomputed).repartition("post_day"), number)
 
     def result(self) -> DataFrame:
         return self.daily.read()
