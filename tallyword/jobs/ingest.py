@@ -8,7 +8,6 @@ from tallyword.operators import validation
 from tallyword.operators.feed import usable_fetches
 from tallyword.sources.readers import read_table
 from tallyword.sources.schemas import COMMENTS, FEED
-from tallyword.sources.scratch import cached
 from tallyword.sources.tables import StoredTable
 
 QUARANTINE_SCHEMA = {**COMMENTS, "reason": "string", "n_rows": "bigint"}
@@ -39,9 +38,8 @@ def ingest_comments(
     raw = read_table(spark, raw_path, COMMENTS)
     table = CommentTable(spark, table_path)
     quarantine = StoredTable(spark, quarantine_path, QUARANTINE_SCHEMA)
-    with cached(validation.summarize_ids(raw)) as ids:
-        quarantine.replace(validation.rejected_rows(raw, ids))
-        table.load_archive(validation.agreed_comments(ids))
+    quarantine.replace(validation.rejected_rows(raw))
+    table.load_archive(validation.valid_comments(raw))
     return table, quarantine
 
 

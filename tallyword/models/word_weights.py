@@ -13,10 +13,11 @@ from tallyword.operators.documents import term_rows
 from tallyword.operators.lookup import hot_key_rule, split_join
 from tallyword.operators.tfidf import inverse_frequency
 from tallyword.session import small_table
-from tallyword.sources.scratch import cached, materialize
+from tallyword.sources.scratch import cached, stage
 
 INTERCEPT = "(intercept)"
 MAX_STEPS = 500
+DOCUMENTS_PER_PARTITION = 100_000
 
 
 def fit_word_weights(
@@ -28,26 +29,30 @@ def fit_word_weights(
     It exceeds its minimum by at most |residual|^2 / penalty, and the solver stops once that proves
     it to be within the share `tolerance` of the minimum.
     """
+    spark = documents.sparkSession
     n_docs, mean_score, objective = documents.agg(
         F.count("*"), F.avg("score"), F.var_pop("score")
     ).first()
     if not n_docs:
         raise InputError("There are no valid training comments to learn from.")
 
-    words = materialize(_initial_state(documents, n_docs, mean_score, penalty, min_doc_freq))
+    words = stage(_initial_state(documents, n_docs, mean_score, penalty, min_doc_freq))
     is_hot = hot_key_rule(_step_per_tf(words), "doc_freq")
     weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
     column_mean, diagonal = F.col("column_mean"), F.col("diagonal")
     squared_residual, alignment = _sums(words, residual**2, residual**2 / diagonal)
 
-    matrix = term_rows(documents.repartition("id").sortWithinPartitions("id"), "id")
-    with cached(matrix.select("id", "token", "tf")) as matrix:
+    # Cached in order of id, the matrix is summed by document without a shuffle in every step.
+    partitions = max(spark.sparkContext.defaultParallelism, n_docs // DOCUMENTS_PER_PARTITION)
+    by_id = documents.repartition(partitions, "id").sortWithinPartitions("id")
+    with cached(term_rows(by_id, "id").select("id", "token", "tf")) as matrix:
         for _ in range(MAX_STEPS):
             gap = squared_residual / penalty
             if gap <= tolerance * (objective - gap):
                 break
             entries = split_join(matrix, _step_per_tf(words), ["token"], is_hot)
-            words = materialize(words.join(_back_projection(entries), "token"))
+            # A checkpoint would keep the join's size estimate, which squares with every step.
+            words = stage(words.join(_back_projection(entries), "token"))
             uncentred = F.col("idf") * F.col("projection") / n_docs + penalty * direction
             shift, curvature = _sums(words, column_mean * direction, uncentred * direction)
             step = alignment / (curvature - shift**2)
@@ -68,7 +73,7 @@ def fit_word_weights(
 
     (mean_prediction,) = _sums(words, column_mean * weight)
     intercept = small_table(
-        documents.sparkSession,
+        spark,
         [(INTERCEPT, n_docs, mean_score - mean_prediction)],
         "token string, doc_freq bigint, weight double",
     )

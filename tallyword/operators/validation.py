@@ -45,49 +45,40 @@ def is_complete(rows: DataFrame) -> Column:
     return reduce(and_, (_is_present(name) for name in DEFECTS if name in columns))
 
 
-def summarize_ids(raw: DataFrame) -> DataFrame:
-    """One row per id of the complete rows: a comment, `n_rows` and whether they all `agree`."""
+def valid_comments(raw: DataFrame) -> DataFrame:
+    """One row per valid comment, at the cost of a single shuffle.
+
+    An id's rows are all copies exactly if the least of them equals the greatest.
+    """
     content = F.struct(*(name for name in COMMENTS if name != "id"))
     return (
         raw.where(is_complete(raw))
         .groupBy("id")
-        .agg(
-            F.min(content).alias("least"),
-            F.max(content).alias("greatest"),
-            F.count("*").alias("n_rows"),
-        )
-        .select("id", "least.*", "n_rows", (F.col("least") == F.col("greatest")).alias("agree"))
+        .agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
+        .where(F.col("least") == F.col("greatest"))
+        .select("id", "least.*")
     )
 
 
-def agreed_comments(ids: DataFrame) -> DataFrame:
-    """The valid comments in the result of `summarize_ids`."""
-    return ids.where("agree").select(*COMMENTS)
-
-
-def valid_comments(raw: DataFrame) -> DataFrame:
-    """One row per valid comment, at the cost of a single shuffle."""
-    return agreed_comments(summarize_ids(raw))
-
-
-def rejected_rows(raw: DataFrame, ids: DataFrame) -> DataFrame:
-    """All rows but the valid comments, with their `reason`; `ids` is `summarize_ids(raw)`.
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """All rows but the valid comments, each with its `reason`.
 
     Equal rows that are rejected for the same reason are listed once and counted in `n_rows`.
     """
-    n_rows = F.count("*").alias("n_rows")
-    incomplete = raw.where(~is_complete(raw)).groupBy(*COMMENTS).agg(n_rows)
-    disputed_ids = ids.where(~F.col("agree")).select("id", "n_rows")
-    disputed = lookup(raw.where(is_complete(raw)), disputed_ids, ["id"], demand="n_rows")
-    versions = disputed.groupBy(*COMMENTS).agg(n_rows)
-    copies = versions.unionByName(ids.where("agree").drop("agree")).where(F.col("n_rows") > 1)
-    return (
-        incomplete.withColumn("reason", first_defect())
-        .unionByName(versions.withColumns({"n_rows": F.lit(1), "reason": F.lit(CONFLICTING_ID)}))
-        .unionByName(
-            copies.withColumns({"n_rows": F.col("n_rows") - 1, "reason": F.lit(REPEATED_ROW)})
-        )
+    complete, n_rows = raw.where(is_complete(raw)), F.col("n_rows")
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows"))
+
+    incomplete = count_copies(raw.where(~is_complete(raw))).withColumn("reason", first_defect())
+    repeated_ids = complete.groupBy("id").agg(F.count("*").alias("id_rows")).where("id_rows > 1")
+    versions = count_copies(lookup(complete, repeated_ids, ["id"], demand="id_rows"))
+    rejections = F.create_map(
+        *(F.lit(REPEATED_ROW), n_rows - 1),
+        *(F.lit(CONFLICTING_ID), (n_rows < F.col("id_rows")).cast("bigint")),
     )
+    repeated = versions.select(*COMMENTS, F.explode(rejections).alias("reason", "n_rows"))
+    return repeated.where(n_rows > 0).unionByName(incomplete)
 
 
 def count_outcomes(raw: DataFrame) -> DataFrame:

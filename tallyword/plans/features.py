@@ -20,7 +20,7 @@ from tallyword.plans.shared_sql import (
     WITH_TERMS,
 )
 from tallyword.settings import LITERAL
-from tallyword.sources.scratch import cached
+from tallyword.sources.scratch import stage
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ GROUP BY split, feature
 def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each of the three ways to build the score feature gives the label away."""
     data = DataFolder(spark, data_dir)
-    with cached(with_split(data.comments())) as comments:
-        by_word, by_text = stage_documents(comments), stage_documents(comments, whole_text)
+    comments = stage(with_split(data.comments()))
+    by_word, by_text = stage_documents(comments), stage_documents(comments, whole_text)
     variants = {
         "literal": fit_features(by_text, LITERAL.features),
         "out_of_fold": fit_features(by_word),
