@@ -1,6 +1,6 @@
 """Exact reports on scores, wording and features."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyword.functions.dates import CALENDAR_PARTS, calendar_parts
@@ -61,25 +61,23 @@ def lexicon_coverage(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
         lexicon.select("token", F.lit(True).alias("covered")),
         "token",
     )
-    comments = (
-        terms.groupBy("subreddit", "id")
-        .agg(F.max("covered").alias("covered"))
-        .groupBy("subreddit")
-        .agg(F.count("*").alias("n_comments"), F.count_if(~covered).alias("n_uncovered"))
+    # One pass makes a row per comment, which has an id, and a row per subreddit and word.
+    groups = terms.groupingSets(
+        [("subreddit", "id"), ("subreddit", "token")], "subreddit", "id", "token"
+    ).agg(F.max("covered").alias("covered"), F.sum("term_count").alias("uses"))
+    is_comment, is_word = F.col("id").isNotNull(), F.col("token").isNotNull()
+
+    def uses(included: Column) -> Column:
+        return F.sum(F.when(included, F.col("uses")).otherwise(0))
+
+    return groups.groupBy("subreddit").agg(
+        F.count_if(is_comment).alias("n_comments"),
+        F.count_if(is_comment & ~covered).alias("n_uncovered"),
+        uses(is_word).alias("occurrences"),
+        F.count_if(is_word).alias("distinct_words"),
+        F.count_if(is_word & covered).alias("covered_words"),
+        F.try_divide(uses(is_word & covered), uses(is_word)).alias("coverage"),
     )
-    uses = F.col("uses")
-    wording = (
-        terms.groupBy("subreddit", "token", "covered")
-        .agg(F.zeroifnull(F.sum("term_count")).alias("uses"))
-        .groupBy("subreddit")
-        .agg(
-            F.sum(uses).alias("occurrences"),
-            F.count("token").alias("distinct_words"),
-            F.count_if(covered).alias("covered_words"),
-            F.try_divide(F.sum(F.when(covered, uses).otherwise(0)), F.sum(uses)).alias("coverage"),
-        )
-    )
-    return comments.join(wording, "subreddit")
 
 
 def daily_drift(archive: DataFrame, new_comments: DataFrame) -> DataFrame:

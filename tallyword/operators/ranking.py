@@ -26,8 +26,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
     sizes = dict(numbered.groupBy("_partition").count().collect())
     earlier_sizes = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
-    starts = F.lit(list(accumulate(earlier_sizes, initial=0)))
-    position = F.col("position") + F.get(starts, "_partition")
+    starts = ", ".join(map(str, accumulate(earlier_sizes, initial=0)))
+    position = F.expr(f"position + get(array({starts}), _partition)")
     return numbered.withColumn("position", position).drop("_partition")
 
 

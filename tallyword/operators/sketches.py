@@ -1,52 +1,71 @@
-"""Approximate reports from mergeable sketches: one pass, and a fixed size per group and task."""
+"""Approximate reports from mergeable sketches: one pass, and a fixed size per group and task.
+
+Every task makes a sketch of a large group. They are merged in two steps, by way of
+`MERGE_GROUPS` intermediate sketches, so that no single task has to receive them all.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyword.functions.text import words
 from tallyword.operators.documents import token_occurrences
+from tallyword.session import default_setting
+from tallyword.sources.scratch import materialize
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 DISTINCT_LOG_REGISTERS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 4000
-# A frequent word's count is off by at most 3.5 / 2^15, about 0.01%, of all occurrences.
+# With this size, a quantile's rank is within 0.07% of the rows 99 times in 100.
+QUANTILE_SKETCH_SIZE = 4096
+# A frequent word's count is off by at most 3.5 / TRACKED_WORDS, or 0.015%, of all occurrences.
 TRACKED_WORDS = 24_000
-# The tasks' sketches are merged in this many groups first, so no task receives all of them.
 MERGE_GROUPS = 128
 
+GROUPS_IN_MEMORY_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
+
+def _first_step(rows: DataFrame, *keys: str) -> GroupedData:
+    spread = rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+    return spread.groupBy(*keys, "merge_group")
+
+
+def _total(name: str) -> Column:
+    return F.sum(name).alias(name)
+
 
 def vocabulary_sizes(comments: DataFrame) -> DataFrame:
     """Rows and estimated distinct words overall, per year and per subreddit.
 
     Words are sketched once per (subreddit, year); the three scopes are unions of those sketches.
     """
-    # Spark sorts the input of a sketch by its group; sorting the comments spares sorting the words.
-    tokens = (
-        comments.withColumn("year", F.year("date").cast("string"))
-        .sortWithinPartitions("subreddit", "year")
-        .select("subreddit", "year", F.posexplode_outer(words(F.col("text"))).alias("pos", "token"))
-    )
-    cells = tokens.groupBy("subreddit", "year").agg(
-        F.count_if(F.zeroifnull("pos") == 0).alias("n_rows"),
-        F.hll_sketch_agg("token", DISTINCT_LOG_REGISTERS).alias("sketch"),
+    spark = comments.sparkSession
+    tokens = comments.select(
+        "subreddit",
+        F.year("date").cast("string").alias("year"),
+        F.posexplode_outer(words(F.col("text"))).alias("pos", "token"),
     )
+    # By default a task with over 128 sketches sorts all its words instead. These sketches start
+    # small and grow with their words, so a task's share of the input bounds their total size.
+    with default_setting(spark, GROUPS_IN_MEMORY_SETTING, "200000"):
+        cells = materialize(
+            _first_step(tokens, "subreddit", "year").agg(
+                F.count_if(F.zeroifnull("pos") == 0).alias("n_rows"),
+                F.hll_sketch_agg("token", DISTINCT_LOG_REGISTERS).alias("sketch"),
+            )
+        )
     names = F.create_map(
         F.lit("all"), F.lit(""), F.lit("year"), "year", F.lit("subreddit"), "subreddit"
     )
     scoped = cells.select(F.explode(names).alias("scope", "name"), "n_rows", "sketch")
     # The overall row is reported even for a table without rows.
-    overall = comments.sparkSession.sql("SELECT 'all' AS scope, '' AS name, 0L AS n_rows")
+    overall = spark.sql("SELECT 'all' AS scope, '' AS name, 0L AS n_rows")
+    approx_words = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         scoped.dropna(subset="name")
         .unionByName(overall, allowMissingColumns=True)
         .groupBy("scope", "name")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_words"),
-        )
+        .agg(_total("n_rows"), approx_words.alias("approx_words"))
     )
 
 
@@ -55,24 +74,19 @@ def frequent_words(comments: DataFrame, min_share: float = 0.001) -> DataFrame:
     count_error = 3.5 / TRACKED_WORDS
     if min_share <= 2 * count_error:
         raise ValueError(f"The sketch cannot resolve shares below {2 * count_error:.5f}.")
-    tracked = F.lit(TRACKED_WORDS)
-    partial = (
-        token_occurrences(comments)
-        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("group")
-        .agg(
-            F.count("*").alias("total"),
-            F.call_function("approx_top_k_accumulate", F.col("token"), tracked).alias("sketch"),
-        )
+
+    def top_k(step: str, column: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(TRACKED_WORDS))
+
+    partial = _first_step(token_occurrences(comments)).agg(
+        F.count("*").alias("total"), top_k("accumulate", "token").alias("sketch")
     )
     # A constant group, unlike a global aggregate, makes no sketch where there is nothing to merge.
     merged = partial.groupBy(F.lit("all")).agg(
-        F.sum("total").alias("total"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        _total("total"), top_k("combine", "sketch").alias("sketch")
     )
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
     return (
-        merged.select("total", F.inline(estimates))
+        merged.select("total", F.inline(top_k("estimate", "sketch")))
         .where(F.col("count") >= (min_share - count_error) * F.col("total"))
         .select(
             F.col("item").alias("token"),
@@ -82,33 +96,40 @@ def frequent_words(comments: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
 
 
-def _quantiles(column: str, shares: Sequence[float]) -> Column:
-    return F.percentile_approx(column, list(shares), QUANTILE_ACCURACY)
-
-
 def score_quantiles(comments: DataFrame) -> DataFrame:
     """Mean, maximum and approximate median, 90th and 99th percentile score of each subreddit."""
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = _quantiles("score", shares.values())
-    return (
-        comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull())
-        .groupBy("subreddit")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg("score").alias("mean_score"),
-            F.max("score").alias("max_score"),
-            *(quantiles[place].alias(name) for place, name in enumerate(shares)),
-        )
+    scored = comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull())
+    partial = _first_step(scored, "subreddit").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("score").alias("score_total"),
+        F.max("score").alias("max_score"),
+        F.kll_sketch_agg_bigint("score", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = partial.groupBy("subreddit").agg(
+        _total("n_rows"),
+        (F.sum("score_total") / F.sum("n_rows")).alias("mean_score"),
+        F.max("max_score").alias("max_score"),
+        F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
+    percentiles = {
+        f"p{percent}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        for percent in (50, 90, 99)
+    }
+    return merged.withColumns(percentiles).drop("sketch")
 
 
 def feature_bins(examples: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     """The inner edges, numbered from 1, of `bins` equally filled bins of each feature."""
-    edges = _quantiles("value", [edge / bins for edge in range(1, bins)])
-    return (
-        examples.unpivot([], list(features), "feature", "value")
-        .groupBy("feature")
-        .agg(F.count("*").alias("n_rows"), edges.alias("edges"))
-        .select("feature", "n_rows", F.posexplode("edges").alias("place", "threshold"))
-        .select("feature", (F.col("place") + 1).alias("edge"), "n_rows", "threshold")
+    values = examples.unpivot([], list(features), "feature", "value")
+    partial = _first_step(values, "feature").agg(
+        F.count("*").alias("n_rows"),
+        F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = partial.groupBy("feature").agg(
+        _total("n_rows"), F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    shares = F.lit([edge / bins for edge in range(1, bins)])
+    edges = F.posexplode(F.kll_sketch_get_quantile_double("sketch", shares))
+    return merged.select("feature", "n_rows", edges.alias("place", "threshold")).select(
+        "feature", (F.col("place") + 1).alias("edge"), "n_rows", "threshold"
     )

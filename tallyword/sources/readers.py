@@ -1,5 +1,8 @@
 """Parquet readers that check an input's columns once, so that later steps can trust them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,15 +44,20 @@ def _convert(column: Column, stored: T.DataType, kind: str) -> Column:
     return column if stored.simpleString() == kind else column.cast(kind)
 
 
-def read_table(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
-    """Read a Parquet file, folder or glob and conform it to the schema."""
+@contextmanager
+def _expecting_files(path: str) -> Iterator[None]:
     try:
-        table = spark.read.parquet(path)
+        yield
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise InputError(f"No Parquet files found at {path}.") from error
         raise
-    return conform(table, schema, path)
+
+
+def read_table(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
+    """Read a Parquet file, folder or glob and conform it to the schema."""
+    with _expecting_files(path):
+        return conform(spark.read.parquet(path), schema, path)
 
 
 def read_stream(
@@ -63,4 +71,5 @@ def read_stream(
     reader = spark.readStream.schema(schemas.ddl(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    with _expecting_files(path):
+        return reader.parquet(path)

@@ -1,12 +1,11 @@
 """What all streaming jobs share: their folder, their trigger and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyword.session import default_setting
 from tallyword.sources import files
 from tallyword.sources.scratch import scratch_scope, stage
 from tallyword.sources.tables import CommitFolder
@@ -51,7 +50,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_path}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _state_on_disk(self.spark):
+        # The keys seen so far outgrow any heap, so they are kept on disk.
+        with default_setting(self.spark, STATE_STORE_SETTING, ROCKSDB_STATE_STORE):
             return writer.start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
@@ -69,16 +69,3 @@ class StreamJob(ABC):
         # write, and hands the rows to the job's own session, where joins are planned adaptively.
         with scratch_scope(self.spark):
             self.process(stage(batch, reader=self.spark), batch_id + 1)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session names a state store, use RocksDB: the keys seen outgrow any heap."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

@@ -1,7 +1,6 @@
 """Retraining as the feed adds scored comments, keeping the saved model unless it is beaten."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyword.functions.hashing import is_train
 from tallyword.jobs.ingest import load_comments

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyword.operators.sketches import frequent_words, score_quantiles
+from tallyword.operators.sketches import feature_bins, frequent_words, score_quantiles
 from tallyword.plans import sketches
 from tallyword.plans.features import FEATURE_TABLE_SQL
 from tests.comparing import by_key, run_sql
@@ -87,6 +87,13 @@ def test_score_quantiles_of_a_huge_subreddit(spark):
         assert_near_quantile(value, np.arange(n), share)
 
 
+def test_feature_bins_of_far_more_rows_than_the_sketch_holds(spark):
+    n = 300_007
+    rows = spark.range(n).selectExpr(f"double(id * 7919 % {n}) AS x")
+    for row in feature_bins(rows, ["x"], 32).collect():
+        assert_near_quantile(row.threshold, np.arange(n), row.edge / 32)
+
+
 def test_feature_bins(spark, data_dir):
     train = run_sql(FEATURE_TABLE_SQL, data_dir).to_pandas().query("split == 'train'")
     result = by_key(sketches.approx_feature_bins(spark, data_dir), "feature", "edge")

@@ -24,7 +24,7 @@ from tests.made_up import JULY, comment, fetch, in_training
 
 
 class Inbox:
-    """A folder that receives files of rows one by one."""
+    """A folder that receives files of rows one by one, each complete when it appears."""
 
     def __init__(self, folder: Path, schema, rows=()):
         folder.mkdir()
@@ -34,7 +34,8 @@ class Inbox:
     def deliver(self, *batches):
         for rows in batches:
             name = f"{len(list(self.folder.iterdir()))}.parquet"
-            made_up.write(self.folder / name, rows, self.schema)
+            made_up.write(self.folder / f"_{name}", rows, self.schema)
+            (self.folder / f"_{name}").rename(self.folder / name)
 
 
 @pytest.fixture
@@ -109,6 +110,20 @@ def test_live_idf(spark, odd_dir, new, tmp_path):
     assert_same_rows(job().result(), expected)
 
 
+def test_a_running_stream_picks_up_new_files(spark, new, tmp_path):
+    job = LiveIdf(spark, new.path, f"{tmp_path}/out")
+    running = job.start(every="100 milliseconds")
+    try:
+        for n_docs, id in ((1, "a"), (1, "a"), (2, "b")):
+            new.deliver([comment(id, "cat")])
+            # The first wait can end with a trigger that listed the folder before the delivery.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert [tuple(row) for row in job.result().collect()] == [("cat", n_docs, n_docs, 0)]
+    finally:
+        running.stop()
+
+
 def test_live_features(spark, data, new, tmp_path):
     weights = f"{tmp_path}/weights"
     store_word_weights(spark, data.archive_path, data.corpus_path, weights, drop_invalid=True)
