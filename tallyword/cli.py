@@ -17,6 +17,7 @@ from tallyword.operators.validation import count_outcomes
 from tallyword.plans.catalog import all_queries
 from tallyword.session import start_session
 from tallyword.settings import PRESETS
+from tallyword.sources import files
 from tallyword.sources.readers import read_table
 from tallyword.sources.schemas import COMMENTS
 from tallyword.streaming.base import StreamJob
@@ -70,11 +71,12 @@ def _tfidf(spark: SparkSession, stage: str | None, **arguments: Any) -> None:
 
 def _query(spark: SparkSession, name: str, data_dir: str, output_path: str | None) -> None:
     """Run a ready-made query over a data folder."""
-    rows = all_queries()[name](spark, data_dir)
+    query = all_queries()[name]
     if output_path:
-        rows.write.parquet(output_path)
+        files.require_unused(spark, output_path)
+        files.publish_once(spark, output_path, query(spark, data_dir).write.parquet)
     else:
-        rows.show(truncate=40)
+        query(spark, data_dir).show(truncate=40)
 
 
 def _stream(

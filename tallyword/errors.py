@@ -2,4 +2,4 @@
 
 
 class InputError(ValueError):
-    """An input is missing, has the wrong shape or holds no rows that the job can use."""
+    """A path is missing or taken, or an input has the wrong shape or no usable rows."""

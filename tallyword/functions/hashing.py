@@ -1,4 +1,4 @@
-"""Splits, folds and random draws that depend on a row's key alone.
+"""Hashes, and the splits, folds and random draws made from the hash of a row's key.
 
 A draw made from the key is the same in every run, in every file layout and in every retry of a
 task, so a lost executor cannot move a comment from one side of a split to the other.
@@ -21,6 +21,11 @@ def md5_bucket(value: Column, buckets: int) -> Column:
     return (number % buckets).cast("int")
 
 
+def digest(text: Column) -> Column:
+    """A text's SHA-256 in 44 characters, to shuffle in its place where only equality matters."""
+    return F.base64(F.unhex(F.sha2(text, 256)))
+
+
 def uniform_draw(*keys: Column, seed: int = SEED) -> Column:
     """A pseudo-random number in [0, 1) fixed by the seed and the keys."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / 2.0**53

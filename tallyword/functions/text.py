@@ -6,7 +6,7 @@ from string import ascii_letters, digits, whitespace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyword.functions.hashing import md5_bucket
+from tallyword.functions.hashing import digest, md5_bucket
 
 Tokenizer = Callable[[Column], Column]
 
@@ -47,15 +47,21 @@ def whole_text(text: Column) -> Column:
     return F.array(clean_literal(text))
 
 
+def whole_text_digest(text: Column) -> Column:
+    """Like `whole_text`, but short: features need to know only which comments read the same."""
+    return F.array(digest(clean_literal(text)))
+
+
 def word_slots(text: Column) -> Column:
     """The text's words, each replaced by its number among `HASH_SLOTS` hash slots."""
     return F.transform(words(text), lambda word: md5_bucket(word, HASH_SLOTS))
 
 
+# The tokenizers that features can be built on.
 TOKENIZERS: dict[str, Tokenizer] = {
     "words": words,
     "unicode_words": unicode_words,
-    "whole_text": whole_text,
+    "whole_text": whole_text_digest,
 }
 
 

@@ -93,10 +93,12 @@ class WordCountTable(StoredTable):
     def follow(self, comments: CommentTable) -> None:
         """Apply the commits of a comment table that these counts don't reflect yet.
 
-        An upsert costs as much as the comments that it changed. Only a new archive is recounted.
+        An upsert costs as much as the comments that it changed. A snapshot is counted afresh only
+        if it is a new archive, or if the changes that led to it are no longer kept.
         """
-        done = self.last_number()
-        for commit in comments.commits() if done >= 0 else comments.live_commits():
+        done, history = self.last_number(), comments.commits()
+        is_unbroken = done >= 0 and any(commit.number == done + 1 for commit in history)
+        for commit in history if is_unbroken else comments.live_commits():
             if commit.number <= done:
                 continue
             rows = comments.read_commits([commit])

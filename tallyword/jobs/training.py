@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallyword.operators.documents import stage_documents, with_split
 from tallyword.operators.features import fit_features
 from tallyword.operators.lexicon import fit_lexicon
 from tallyword.settings import STANDARD, ForestSettings, JobSettings
+from tallyword.sources import files
 from tallyword.sources.readers import read_table
 from tallyword.sources.schemas import LEXICON_CORPUS
 from tallyword.sources.scratch import materialize
@@ -50,8 +52,10 @@ def train_and_evaluate(
         corpus_path: A second corpus of (text, score) to learn the words' mean scores from.
         drop_invalid: Leave out invalid rows instead of failing on them.
         model_path: Where to save the forest with its word statistics, for scoring later.
-        export_path: Where to write an 'actual,predicted' line for each test comment.
+        export_path: A new folder for one 'actual,predicted' line per test comment.
     """
+    if export_path:
+        files.require_unused(spark, export_path)
     comments = load_comments(spark, comments_path, drop_invalid)
     lexicon = None
     if corpus_path and settings.use_second_corpus:
@@ -63,7 +67,7 @@ def train_and_evaluate(
     if model_path:
         ModelStore(spark, model_path).publish(model)
     if export_path:
-        PREDICTION_LINES.write(predictions, export_path)
+        files.publish_once(spark, export_path, partial(PREDICTION_LINES.write, predictions))
         predictions = PREDICTION_LINES.read(spark, export_path)
 
     baseline_rmse = holdout.baseline_rmse

@@ -9,6 +9,7 @@ from tallyword.models.score_model import build_examples
 from tallyword.operators.documents import stage_documents
 from tallyword.operators.lexicon import fit_lexicon, token_scores
 from tallyword.settings import FeatureSettings, JobSettings
+from tallyword.sources import files
 from tallyword.sources.readers import read_table
 from tallyword.sources.schemas import LEXICON_CORPUS
 from tallyword.sources.tables import SNAPSHOT, CommitFolder, StoredTable
@@ -49,16 +50,21 @@ def export_word_scores(
     """Export the lines '(word id,value)' to `token_scores` and '(id,sum)' to `score_sums`.
 
     A comment whose id holds a line break cannot be a line. It counts in the word statistics but
-    is not exported.
+    is not exported. `export_path` must be new, and appears only when both folders are complete.
     """
+    files.require_unused(spark, export_path)
     comments = load_comments(spark, comments_path, drop_invalid)
     documents = stage_documents(comments.select("id", "text", "score"))
     fits_a_line = ~F.col("id").contains("\n") & ~F.col("id").contains("\r")
     scores = token_scores(documents).where(fits_a_line)
     sums = scores.groupBy("id").agg(stable_sum(F.col("token_score")).alias("score_sum"))
     all_sums = documents.where(fits_a_line).select("id").join(sums, "id", "left").fillna(0.0)
-    TOKEN_SCORE_LINES.write(scores, f"{export_path}/token_scores")
-    SCORE_SUM_LINES.write(all_sums, f"{export_path}/score_sums")
+
+    def write(draft: str) -> None:
+        TOKEN_SCORE_LINES.write(scores, f"{draft}/token_scores")
+        SCORE_SUM_LINES.write(all_sums, f"{draft}/score_sums")
+
+    files.publish_once(spark, export_path, write)
 
 
 def read_word_score_export(spark: SparkSession, export_path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.errors import InputError
+from tallyword.functions.hashing import digest
 from tallyword.functions.numeric import is_finite
 from tallyword.operators.lookup import lookup
 from tallyword.sources.schemas import COMMENTS
@@ -60,6 +61,15 @@ def valid_comments(raw: DataFrame) -> DataFrame:
     )
 
 
+def valid_metadata(raw: DataFrame) -> DataFrame:
+    """The valid comments without their text, which then stays out of the shuffle."""
+    return valid_comments(_with_digest(raw)).drop("text")
+
+
+def _with_digest(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("text", digest(F.col("text")))
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """All rows but the valid comments, each with its `reason`.
 
@@ -84,7 +94,8 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def count_outcomes(raw: DataFrame) -> DataFrame:
     """The number of rows with each of the nine outcomes; the counts add up to the table's rows."""
     versions = (
-        raw.select(
+        _with_digest(raw)
+        .select(
             first_defect().alias("defect"),
             F.when(is_complete(raw), F.struct(*COMMENTS)).alias("comment"),
         )

@@ -15,7 +15,7 @@ from tallyword.plans.shared_sql import WITH_COMMENTS, WITH_TERMS
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the mean training score for every test comment."""
-    comments = with_split(DataFolder(spark, data_dir).comments())
+    comments = with_split(DataFolder(spark, data_dir).metadata())
     return mean_predictions(comments.where(is_train()), comments.where(~is_train()))
 
 
@@ -29,7 +29,7 @@ WHERE split = 'test'
 
 def baseline_predictions_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal preset's yardstick: the mean of all valid comments, predicted for each one."""
-    comments = DataFolder(spark, data_dir).comments()
+    comments = DataFolder(spark, data_dir).metadata()
     return mean_predictions(comments, comments)
 
 
@@ -84,7 +84,7 @@ def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def additive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the test comments from the separated effects of subreddit, hour and year."""
-    return additive_predictions(with_split(DataFolder(spark, data_dir).comments()))
+    return additive_predictions(with_split(DataFolder(spark, data_dir).metadata()))
 
 
 def linear_score_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,7 +157,7 @@ FROM deliveries
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid comment's subreddit, numbered from the largest to the smallest."""
-    comments = stage(DataFolder(spark, data_dir).comments().select("id", "subreddit"))
+    comments = stage(DataFolder(spark, data_dir).metadata().select("id", "subreddit"))
     return CategoryIndex.fit(comments).apply(comments).drop("is_known")
 
 
@@ -176,7 +176,7 @@ SELECT id, subreddit, subreddit_index FROM comments JOIN categories USING (subre
 def category_index_new_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the archive's subreddit index, load it again and number the new comments by it."""
     data, path = DataFolder(spark, data_dir), scratch_path(spark, "categories")
-    CategoryIndex.fit(data.comments()).save(path)
+    CategoryIndex.fit(data.metadata()).save(path)
     new_comments = distinct_comments(data.new_comments().select("id", "subreddit"))
     return CategoryIndex.load(spark, path).apply(new_comments)
 
@@ -190,7 +190,7 @@ FROM new_comments LEFT JOIN categories USING (subreddit)
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid comment's side of the 80/20 split and its fold, both fixed by its id."""
-    return with_split(DataFolder(spark, data_dir).comments().select("id"))
+    return with_split(DataFolder(spark, data_dir).metadata().select("id"))
 
 
 TRAIN_TEST_SPLIT_SQL = f"""{WITH_COMMENTS}
@@ -200,7 +200,7 @@ SELECT id, split, fold FROM comments
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid comment's side of a seeded random 80/20 split."""
-    comments = DataFolder(spark, data_dir).comments()
+    comments = DataFolder(spark, data_dir).metadata()
     return with_split(comments, hashing.random_split).select("id", "split")
 
 
@@ -218,7 +218,7 @@ FROM scored_comments
 
 def score_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """How scores vary by year, month, day and hour, such as the best hour to post."""
-    return profiles.score_by_calendar(DataFolder(spark, data_dir).comments())
+    return profiles.score_by_calendar(DataFolder(spark, data_dir).metadata())
 
 
 SCORE_BY_CALENDAR_SQL = f"""{WITH_COMMENTS}

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyword.functions.text import whole_text
+from tallyword.functions.text import whole_text_digest
 from tallyword.models.score_model import build_examples
 from tallyword.operators import profiles
 from tallyword.operators.documents import stage_documents, with_split
@@ -106,7 +106,7 @@ def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each of the three ways to build the score feature gives the label away."""
     data = DataFolder(spark, data_dir)
     comments = stage(with_split(data.comments()))
-    by_word, by_text = stage_documents(comments), stage_documents(comments, whole_text)
+    by_word, by_text = stage_documents(comments), stage_documents(comments, whole_text_digest)
     variants = {
         "literal": fit_features(by_text, LITERAL.features),
         "out_of_fold": fit_features(by_word),

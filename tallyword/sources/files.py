@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tallyword.errors import InputError
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -19,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Fail before the work, rather than after it, if an output would meet an existing path."""
+    if exists(spark, path):
+        raise InputError(f"{path} exists already. Name a new folder.")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     file_system, location = _locate(spark, path)
