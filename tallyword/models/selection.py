@@ -51,9 +51,14 @@ class GridSearch:
         validation = self.validation
         rows = [
             (
-                *(settings.num_trees, settings.max_depth, settings.max_bins),
-                *(validation.n_train, validation.n_test),
-                *(error, validation.baseline_rmse, settings == self.best),
+                settings.num_trees,
+                settings.max_depth,
+                settings.max_bins,
+                validation.n_train,
+                validation.n_test,
+                error,
+                validation.baseline_rmse,
+                settings == self.best,
             )
             for settings, error in self.errors.items()
         ]

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
@@ -28,7 +29,10 @@ class Forest(RandomForestRegressionModel):
     PySpark otherwise builds all of them with every model, which takes seconds of calls to the JVM.
     """
 
-    trees = property(RandomForestRegressionModel.trees.func)
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        """The single trees."""
+        return super().trees
 
     @classmethod
     def read_from(cls, spark: SparkSession, path: str) -> "Forest":

@@ -2,10 +2,10 @@
 
 There are as many weights as words, so they stay a distributed table and no machine needs room for
 the vocabulary. The normal equations are solved by preconditioned conjugate gradients, where each
-step is one pass over the matrix and only scalars are collected.
+step is two passes over the matrix and only scalars are collected.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.errors import InputError
@@ -42,17 +42,17 @@ def fit_word_weights(
     column_mean, diagonal = F.col("column_mean"), F.col("diagonal")
     squared_residual, alignment = _sums(words, residual**2, residual**2 / diagonal)
 
-    # Cached in order of id, the matrix is summed by document without a shuffle in every step.
+    # Cached in partitions by id, the matrix meets its sums per document without being shuffled.
     partitions = max(spark.sparkContext.defaultParallelism, n_docs // DOCUMENTS_PER_PARTITION)
-    by_id = documents.repartition(partitions, "id").sortWithinPartitions("id")
+    by_id = documents.repartition(partitions, "id")
     with cached(term_rows(by_id, "id").select("id", "token", "tf")) as matrix:
         for _ in range(MAX_STEPS):
             gap = squared_residual / penalty
             if gap <= tolerance * (objective - gap):
                 break
-            entries = split_join(matrix, _step_per_tf(words), ["token"], is_hot)
+            projection = _project(matrix, _step_per_tf(words), is_hot)
             # A checkpoint would keep the join's size estimate, which squares with every step.
-            words = stage(words.join(_back_projection(entries), "token"))
+            words = stage(words.join(projection, "token"))
             uncentred = F.col("idf") * F.col("projection") / n_docs + penalty * direction
             shift, curvature = _sums(words, column_mean * direction, uncentred * direction)
             step = alignment / (curvature - shift**2)
@@ -105,11 +105,18 @@ def _step_per_tf(words: DataFrame) -> DataFrame:
     return words.select("token", "doc_freq", (F.col("idf") * F.col("direction")).alias("step"))
 
 
-def _back_projection(entries: DataFrame) -> DataFrame:
-    """Sum the step into each document's prediction, then those changes back onto its words."""
-    change = F.sum(F.col("tf") * F.col("step")).over(Window.partitionBy("id"))
-    changes = entries.select("token", (F.col("tf") * change).alias("projection"))
-    return changes.groupBy("token").agg(F.sum("projection").alias("projection"))
+def _project(matrix: DataFrame, steps: DataFrame, is_hot: Column | None) -> DataFrame:
+    """Sum the steps into each document's prediction, then those changes back onto its words."""
+    changes = (
+        split_join(matrix, steps, ["token"], is_hot)
+        .groupBy("id")
+        .agg(F.sum(F.col("tf") * F.col("step")).alias("change"))
+    )
+    return (
+        matrix.join(changes.hint("shuffle_hash"), "id")
+        .groupBy("token")
+        .agg(F.sum(F.col("tf") * F.col("change")).alias("projection"))
+    )
 
 
 def _sums(words: DataFrame, *values: Column) -> list[float]:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyword.sources.scratch import materialize
+from tallyword.sources.scratch import stage
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -19,7 +19,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     partition is collected, to give it its starting position.
     """
     serial = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    numbered = materialize(
+    numbered = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_partition": F.spark_partition_id(), "position": serial})

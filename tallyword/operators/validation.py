@@ -83,10 +83,9 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     incomplete = count_copies(raw.where(~is_complete(raw))).withColumn("reason", first_defect())
     repeated_ids = complete.groupBy("id").agg(F.count("*").alias("id_rows")).where("id_rows > 1")
     versions = count_copies(lookup(complete, repeated_ids, ["id"], demand="id_rows"))
-    rejections = F.create_map(
-        *(F.lit(REPEATED_ROW), n_rows - 1),
-        *(F.lit(CONFLICTING_ID), (n_rows < F.col("id_rows")).cast("bigint")),
-    )
+    # One copy of each version is no repeat. It is rejected too if the id has other versions.
+    n_conflicting = (n_rows < F.col("id_rows")).cast("bigint")
+    rejections = F.create_map(F.lit(REPEATED_ROW), n_rows - 1, F.lit(CONFLICTING_ID), n_conflicting)
     repeated = versions.select(*COMMENTS, F.explode(rejections).alias("reason", "n_rows"))
     return repeated.where(n_rows > 0).unionByName(incomplete)
 

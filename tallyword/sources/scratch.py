@@ -51,7 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, keeping their partitions and order."""
+    """Compute the rows once into a checkpoint, which cuts their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -59,8 +59,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into a scratch table, and read it back with `reader` if given.
 
-    Preferred to `materialize` for rows that carry text: Parquet is several times smaller than a
-    checkpoint, and later passes read only the columns they need.
+    Preferred to `materialize` for tables as large as the text: Parquet is slower to write, but
+    smaller than a checkpoint, and later passes read only the columns they need.
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")

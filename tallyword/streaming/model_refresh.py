@@ -87,15 +87,15 @@ class ModelRefresh(StreamJob):
     def _train_candidate(self, version: int) -> None:
         comments = self.comments.read().select(*COMMENTS)
         candidate, run = train_score_model(comments, self.settings)
-        holdout, candidate_rmse, current_rmse = run.holdout, measure_rmse(run.predictions()), None
+        holdout = run.holdout
+        candidate_rmse = measure_rmse(run.predictions())
+        current_rmse = None
         if version > 0:
             test = with_split(comments).where(~is_train()).withColumnRenamed("score", "label")
             current_rmse = measure_rmse(self.models.load(before=version).predict(test))
         replaced = version == 0 or (holdout.n_test > 0 and candidate_rmse < current_rmse)
         if replaced:
             self.models.publish(candidate, version)
-        decision = (
-            *(version, holdout.n_train, holdout.n_test),
-            *(holdout.baseline_rmse, current_rmse, candidate_rmse, replaced),
-        )
+        errors = holdout.baseline_rmse, current_rmse, candidate_rmse
+        decision = version, holdout.n_train, holdout.n_test, *errors, replaced
         self.decisions.append(small_table(self.spark, [decision], ddl(DECISION_SCHEMA)), version)

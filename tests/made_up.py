@@ -22,18 +22,18 @@ ARROW_TYPES = {
 JULY = datetime(2024, 7, 1)
 
 ODD_TEXTS = [
-    *(None, "", " \t\n", "!!!", "null", "[deleted]", "[deleted]", "日本語", "Привет МИР мир"),
-    *("Don't  stop\ncafé", "cafe\u0301 no\u00a0break zero\u200bwidth", "a\x0bb\x0cc\rd\x1ce"),
-    *("w0 " * 2500, "x" * 3000, "👍🏽 w1,w2 (w3)", "w0\u2028w1\x85w2"),
+    None, "", " \t\n", "!!!", "null", "[deleted]", "[deleted]", "日本語", "Привет МИР мир",
+    "Don't  stop\ncafé", "cafe\u0301 no\u00a0break zero\u200bwidth", "a\x0bb\x0cc\rd\x1ce",
+    "w0 " * 2500, "x" * 3000, "👍🏽 w1,w2 (w3)", "w0\u2028w1\x85w2",
 ]
 ODD_IDS = ["", " ", "a b", "a,b)", "(c", "line\nbreak", "return\r", "é", "\U0001f600", "\uffff"]
 ODD_DATES = [
-    *(None, "", "unknown", "1720000000", "03/07/2024 18:20", " 2024-07-03", "2024-07-03\n"),
-    *("2024-07-03", "2024-07-03Z", "2024-7-3", "2023-02-29", "2024-02-29", "0000-01-01"),
-    *("2024-07-03T24:00:00", "2024-07-03T18:60:00", "2024-07-03T18:20:60", "2024-07-03T18:20"),
-    *("2024-01-01T23:30:00-05:00", "2024-01-01 00:10:00+00:30", "2024-01-01T00:10:00-00:30"),
-    *("2024-07-03T18:20:05+18:00", "2024-07-03T18:20:05+18:01", "2024-07-03T18:20:05+05:60"),
-    *("2024-07-03T18:20:05.123456Z", "2024-07-03T18:20:05.1234567Z", "2024-03-10 02:30:00"),
+    None, "", "unknown", "1720000000", "03/07/2024 18:20", " 2024-07-03", "2024-07-03\n",
+    "2024-07-03", "2024-07-03Z", "2024-7-3", "2023-02-29", "2024-02-29", "0000-01-01",
+    "2024-07-03T24:00:00", "2024-07-03T18:60:00", "2024-07-03T18:20:60", "2024-07-03T18:20",
+    "2024-01-01T23:30:00-05:00", "2024-01-01 00:10:00+00:30", "2024-01-01T00:10:00-00:30",
+    "2024-07-03T18:20:05+18:00", "2024-07-03T18:20:05+18:01", "2024-07-03T18:20:05+05:60",
+    "2024-07-03T18:20:05.123456Z", "2024-07-03T18:20:05.1234567Z", "2024-03-10 02:30:00",
 ]
 
 
