@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.dates import parse_posting_time
+from tallyword.operators.copies import drop_copies
 from tallyword.operators.validation import DEFECTS, first_defect, is_complete
 
 ACCEPTED = "accepted"
@@ -11,7 +12,7 @@ ACCEPTED = "accepted"
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
     """Each delivery once, in a batch or in a stream."""
-    return feed.dropDuplicates(["delivery_id"])
+    return drop_copies(feed, "delivery_id")
 
 
 def parse_dates(feed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyword.errors import InputError
 from tallyword.functions.hashing import digest
 from tallyword.functions.numeric import is_finite
+from tallyword.operators.copies import drop_copies
 from tallyword.operators.lookup import lookup
 from tallyword.sources.schemas import COMMENTS
 
@@ -126,7 +127,7 @@ def require_all_valid(raw: DataFrame, source: str) -> None:
 
 def distinct_comments(new_comments: DataFrame) -> DataFrame:
     """Each id of an at-least-once delivery once, in a batch or in a stream."""
-    return new_comments.dropDuplicates(["id"])
+    return drop_copies(new_comments, "id")
 
 
 def usable_comments(new_comments: DataFrame) -> DataFrame:

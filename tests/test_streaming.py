@@ -110,6 +110,16 @@ def test_live_idf(spark, odd_dir, new, tmp_path):
     assert_same_rows(job().result(), expected)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, new, tmp_path):
+    new.deliver([comment("flood", "cat")] * 50_000 + [comment("other", "cat")])
+    job = LiveIdf(spark, new.path, f"{tmp_path}/out")
+    finished = job.start()
+    finished.awaitTermination()
+    assert [tuple(row) for row in job.result().collect()] == [("cat", 2, 2, 0)]
+    (state,) = finished.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_stream_picks_up_new_files(spark, new, tmp_path):
     job = LiveIdf(spark, new.path, f"{tmp_path}/out")
     running = job.start(every="100 milliseconds")
