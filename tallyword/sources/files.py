@@ -39,6 +39,12 @@ def is_below(spark: SparkSession, path: str, folder: str) -> bool:
     return path.startswith(f"{file_system.makeQualified(location)}/")
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files below a folder."""
     file_system, location = _locate(spark, folder)
@@ -57,16 +63,21 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small value to a new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small value to a new file."""
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a value that `write_json` wrote."""
     file_system, location = _locate(spark, path)
