@@ -61,20 +61,15 @@ class LeafPaths:
         """How far the splits on one feature move the mean on the way to each leaf."""
         return (np.diff(self.means) * (self.split_slots == slot)).sum(axis=1)
 
-    def truncated(self, num_trees: int, max_depth: int) -> np.ndarray:
-        """What the first trees would predict if they ended at `max_depth`; NaN for the others."""
-        return np.where(self.tree < num_trees, self.means[:, max_depth], np.nan)
-
     def average(
         self, examples: DataFrame, per_leaf: Mapping[str, np.ndarray], keep: Sequence[str]
     ) -> DataFrame:
         """One row per example: `id`, the kept columns and each value's mean over its leaves.
 
-        The forest's `prediction` can be kept too. NaN values are left out of the means.
+        The forest's `prediction` can be kept too.
         """
         leaf_in_tree = np.arange(len(self.tree)) - np.searchsorted(self.tree, self.tree)
-        values = {name: pa.array(value, from_pandas=True) for name, value in per_leaf.items()}
-        table = pa.table({"tree": self.tree, "leaf": leaf_in_tree.astype("int32"), **values})
+        table = pa.table({"tree": self.tree, "leaf": leaf_in_tree.astype("int32"), **per_leaf})
         leaves = broadcast_if_small(examples.sparkSession.createDataFrame(table))
         return (
             self.forest.transform(examples, {self.forest.leafCol: "leaves"})

@@ -4,19 +4,18 @@ Word statistics are part of the model. Whenever an experiment holds out other co
 them again without those comments; otherwise their scores would leak into the features.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, product
+from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.errors import InputError
 from tallyword.functions.hashing import is_train, split_name
-from tallyword.models.holdout import Holdout, rmse
-from tallyword.models.leaves import LeafPaths
-from tallyword.models.trees import fit_forest, forest_rmse
+from tallyword.models.holdout import Holdout
+from tallyword.models.trees import forest_rmse
 from tallyword.operators.features import FEATURE_GROUPS, FEATURES, assemble, fit_features
 from tallyword.session import run_concurrently, small_table
 from tallyword.settings import FOLDS, ForestSettings
@@ -71,42 +70,15 @@ class GridSearch:
 
 
 def search_grid(documents: DataFrame, grid: Sequence[ForestSettings] = TUNING_GRID) -> GridSearch:
-    """Evaluate each setting on one fold of the training comments. Test comments play no part."""
+    """Fit each setting and evaluate it on one training fold. Test comments play no part."""
     validation = _hold_out_fold(documents, VALIDATION_FOLD)
     if not (validation.n_train and validation.n_test):
         raise InputError(
             "Tuning needs both fitting and validation comments, "
             f"but there are {validation.n_train} and {validation.n_test}."
         )
-    families = defaultdict(list)
-    for settings in grid:
-        families[settings.max_bins, settings.seed].append(settings)
-    found = run_concurrently(
-        documents.sparkSession, lambda family: _family_errors(validation, family), families.values()
-    )
-    return GridSearch(validation, dict(sorted(chain.from_iterable(found))))
-
-
-def _family_errors(
-    validation: Holdout, family: Sequence[ForestSettings]
-) -> list[tuple[ForestSettings, float]]:
-    """The errors of settings that differ in trees and depth only, all from a single fit.
-
-    Trees are grown independently and from the top, so the first trees of the largest forest, cut
-    off at a lesser depth, are a forest of the smaller setting.
-    """
-    largest = replace(
-        family[0],
-        num_trees=max(settings.num_trees for settings in family),
-        max_depth=max(settings.max_depth for settings in family),
-    )
-    paths = LeafPaths.of(validation.examples.sparkSession, fit_forest(validation, largest))
-    per_leaf = {
-        f"prediction_{place}": paths.truncated(settings.num_trees, settings.max_depth)
-        for place, settings in enumerate(family)
-    }
-    errors = paths.average(validation.test, per_leaf, ["label"]).agg(*map(rmse, per_leaf)).first()
-    return list(zip(family, errors))
+    errors = run_concurrently(documents.sparkSession, partial(forest_rmse, validation), grid)
+    return GridSearch(validation, dict(sorted(zip(grid, errors, strict=True))))
 
 
 def _errors(holdout: Holdout, settings: ForestSettings) -> tuple:
