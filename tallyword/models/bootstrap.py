@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.hashing import uniform_draw
 
-UNITS = 2**16
 # The Poisson(1) distribution function. Larger draws are rarer than one in 10^10.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
 
@@ -29,24 +28,23 @@ def rmse_gain_interval(
 ) -> DataFrame:
     """One row: `n_test`, the challenger's `gain` in RMSE, and its interval from `low` to `high`.
 
-    A resample gives every unit a Poisson(1) weight and evaluates both predictors under the same
-    weights. Comments are first summed into at most `UNITS` random units, which leaves the spread
-    of the gain as it is (Chamandy et al., "Estimating uncertainty for massive data streams",
-    2012). Every comment counts, and the cost of resampling doesn't grow with their number.
+    A resample gives every comment a Poisson(1) weight, drawn from its id, and evaluates both
+    predictors under the same weights (Chamandy et al., "Estimating uncertainty for massive data
+    streams", 2012). Each task passes on one row of sums per resample.
     """
-    unit = F.floor(uniform_draw(F.lit("unit"), F.col("id")) * UNITS)
-    units = predictions.groupBy(unit.alias("unit")).agg(
-        F.count("*").alias("n"),
-        F.sum(F.pow(F.col(incumbent) - F.col("label"), 2)).alias("incumbent_loss"),
-        F.sum(F.pow(F.col(challenger) - F.col("label"), 2)).alias("challenger_loss"),
+    losses = predictions.select(
+        F.xxhash64("id").alias("comment"),
+        F.lit(1).alias("n"),
+        F.pow(F.col(incumbent) - F.col("label"), 2).alias("incumbent_loss"),
+        F.pow(F.col(challenger) - F.col("label"), 2).alias("challenger_loss"),
     )
     # Few rows enter the resampling and many leave it, so they are spread out beforehand.
     tasks = predictions.sparkSession.sparkContext.defaultParallelism
     is_observed = F.col("resample") == 0
     totals = (
-        units.repartition(tasks, F.xxhash64("unit"))
+        losses.repartition(tasks, "comment")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", uniform_draw(F.col("unit"), F.col("resample")))
+        .withColumn("draw", uniform_draw(F.col("comment"), F.col("resample")))
         .withColumn("weight", F.when(is_observed, 1).otherwise(_poisson(F.col("draw"))))
         .groupBy("resample")
         .agg(

@@ -117,9 +117,8 @@ def test_word_weights_of_a_constant_score_are_zero(spark):
     assert {row.weight for row in result.values()} == {0}
 
 
-@pytest.mark.parametrize(("n_rows", "units"), [(150, bootstrap.UNITS), (12_000, 2_000)])
-def test_interval_matches_a_classic_bootstrap(spark, monkeypatch, n_rows, units):
-    monkeypatch.setattr(bootstrap, "UNITS", units)
+@pytest.mark.parametrize("n_rows", [150, 12_000])
+def test_interval_matches_a_classic_bootstrap(spark, n_rows):
     rng = np.random.default_rng(0)
     label = rng.lognormal(size=n_rows)
     rows = pd.DataFrame({"id": np.arange(n_rows).astype(str), "label": label, "flat": 1.6})
