@@ -6,6 +6,7 @@ from tallyword.models.score_model import ModelStore
 from tallyword.operators.validation import is_complete, usable_comments
 from tallyword.sources.readers import read_table
 from tallyword.sources.schemas import NEW_COMMENTS
+from tallyword.sources.scratch import scratch_scope
 from tallyword.sources.tables import StoredTable
 
 PREDICTION_SCHEMA = {
@@ -23,6 +24,7 @@ def score_comments(
     comments = read_table(spark, comments_path, NEW_COMMENTS)
     model = ModelStore(spark, model_path).load()
     predictions = StoredTable(spark, predictions_path, PREDICTION_SCHEMA)
-    predictions.replace(model.predict(usable_comments(comments)))
+    with scratch_scope(spark):
+        predictions.replace(model.predict(usable_comments(comments)))
     print(f"Unusable rows: {comments.where(~is_complete(comments)).count()}")
     return predictions

@@ -20,7 +20,7 @@ from tallyword.settings import STANDARD, ForestSettings, JobSettings
 from tallyword.sources import files
 from tallyword.sources.readers import read_table
 from tallyword.sources.schemas import LEXICON_CORPUS
-from tallyword.sources.scratch import materialize
+from tallyword.sources.scratch import materialize, scratch_scope
 from tallyword.sources.text_lines import PREDICTION_LINES
 
 
@@ -56,31 +56,32 @@ def train_and_evaluate(
     """
     if export_path:
         files.require_unused(spark, export_path)
-    comments = load_comments(spark, comments_path, drop_invalid)
-    lexicon = None
-    if corpus_path and settings.use_second_corpus:
-        corpus = read_table(spark, corpus_path, LEXICON_CORPUS)
-        lexicon = materialize(fit_lexicon(corpus, TOKENIZERS[settings.features.tokenizer]))
+    with scratch_scope(spark):
+        comments = load_comments(spark, comments_path, drop_invalid)
+        lexicon = None
+        if corpus_path and settings.use_second_corpus:
+            corpus = read_table(spark, corpus_path, LEXICON_CORPUS)
+            lexicon = materialize(fit_lexicon(corpus, TOKENIZERS[settings.features.tokenizer]))
 
-    model, run = train_score_model(comments, settings, lexicon)
-    holdout, predictions = run.holdout, run.predictions()
-    if model_path:
-        ModelStore(spark, model_path).publish(model)
-    if export_path:
-        files.publish_once(spark, export_path, partial(PREDICTION_LINES.write, predictions))
-        predictions = PREDICTION_LINES.read(spark, export_path)
+        model, run = train_score_model(comments, settings, lexicon)
+        holdout, predictions = run.holdout, run.predictions()
+        if model_path:
+            ModelStore(spark, model_path).publish(model)
+        if export_path:
+            files.publish_once(spark, export_path, partial(PREDICTION_LINES.write, predictions))
+            predictions = PREDICTION_LINES.read(spark, export_path)
 
-    baseline_rmse = holdout.baseline_rmse
-    if settings.baseline_on_all_rows:
-        baseline_rmse = holdout.examples.agg(F.stddev_pop("label")).first()[0]
-    evaluation = Evaluation(
-        n_docs=holdout.n_train + holdout.n_test,
-        n_train=holdout.n_train,
-        n_test=holdout.n_test,
-        n_lexicon_words=None if lexicon is None else lexicon.count(),
-        model_rmse=measure_rmse(predictions),
-        baseline_rmse=baseline_rmse,
-    )
+        baseline_rmse = holdout.baseline_rmse
+        if settings.baseline_on_all_rows:
+            baseline_rmse = holdout.examples.agg(F.stddev_pop("label")).first()[0]
+        evaluation = Evaluation(
+            n_docs=holdout.n_train + holdout.n_test,
+            n_train=holdout.n_train,
+            n_test=holdout.n_test,
+            n_lexicon_words=None if lexicon is None else lexicon.count(),
+            model_rmse=measure_rmse(predictions),
+            baseline_rmse=baseline_rmse,
+        )
     print(f"RMSE for the model: {evaluation.model_rmse}")
     print(f"RMSE for baseline model: {evaluation.baseline_rmse}")
     return evaluation
@@ -96,15 +97,17 @@ def tune_forest(
 ) -> tuple[GridSearch, float | None]:
     """Choose a setting on validation comments, retrain it on all training comments and test it.
 
-    Returns the search and the retrained forest's test error.
+    Returns the figures of the search and the retrained forest's test error.
     """
-    documents = stage_documents(with_split(load_comments(spark, comments_path, drop_invalid)))
-    search = search_grid(documents, grid)
-    best, features = search.best, fit_features(documents)
-    run = ForestRun.fit(features.examples, best)
-    if model_path:
-        ModelStore(spark, model_path).publish(ScoreModel(features.featurizer, run.forest))
-    test_rmse = measure_rmse(run.predictions())
+    with scratch_scope(spark):
+        comments = load_comments(spark, comments_path, drop_invalid)
+        documents = stage_documents(with_split(comments))
+        search = search_grid(documents, grid)
+        best, features = search.best, fit_features(documents)
+        run = ForestRun.fit(features.examples, best)
+        if model_path:
+            ModelStore(spark, model_path).publish(ScoreModel(features.featurizer, run.forest))
+        test_rmse = measure_rmse(run.predictions())
     print(f"Best setting: {best.num_trees} trees, depth {best.max_depth}, {best.max_bins} bins")
     print(f"Test RMSE of the best setting: {test_rmse} (baseline {run.holdout.baseline_rmse})")
     return search, test_rmse

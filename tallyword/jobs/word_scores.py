@@ -12,6 +12,7 @@ from tallyword.settings import FeatureSettings, JobSettings
 from tallyword.sources import files
 from tallyword.sources.readers import read_table
 from tallyword.sources.schemas import LEXICON_CORPUS
+from tallyword.sources.scratch import scratch_scope, stage
 from tallyword.sources.tables import SNAPSHOT, CommitFolder, StoredTable
 from tallyword.sources.text_lines import SCORE_SUM_LINES, TOKEN_SCORE_LINES
 
@@ -38,10 +39,11 @@ def store_word_weights(
     drop_invalid: bool = False,
 ) -> None:
     """Store what a stream needs to make features: idf from all comments, means from the corpus."""
-    comments = load_comments(spark, comments_path, drop_invalid)
-    lexicon = fit_lexicon(read_table(spark, corpus_path, LEXICON_CORPUS))
-    features = build_examples(comments, JobSettings(FeatureSettings(leak_free=False)), lexicon)
-    CommitFolder(spark, weights_path).commit(SNAPSHOT, features.featurizer.save)
+    with scratch_scope(spark):
+        comments = load_comments(spark, comments_path, drop_invalid)
+        lexicon = fit_lexicon(read_table(spark, corpus_path, LEXICON_CORPUS))
+        features = build_examples(comments, JobSettings(FeatureSettings(leak_free=False)), lexicon)
+        CommitFolder(spark, weights_path).commit(SNAPSHOT, features.featurizer.save)
 
 
 def export_word_scores(
@@ -53,18 +55,20 @@ def export_word_scores(
     is not exported. `export_path` must be new, and appears only when both folders are complete.
     """
     files.require_unused(spark, export_path)
-    comments = load_comments(spark, comments_path, drop_invalid)
-    documents = stage_documents(comments.select("id", "text", "score"))
     fits_a_line = ~F.col("id").contains("\n") & ~F.col("id").contains("\r")
-    scores = token_scores(documents).where(fits_a_line)
-    sums = scores.groupBy("id").agg(stable_sum(F.col("token_score")).alias("score_sum"))
-    all_sums = documents.where(fits_a_line).select("id").join(sums, "id", "left").fillna(0.0)
 
     def write(draft: str) -> None:
+        comments = load_comments(spark, comments_path, drop_invalid)
+        documents = stage_documents(comments.select("id", "text", "score"))
+        scores = stage(token_scores(documents).where(fits_a_line).drop("mean_score"))
+        wordless = documents.where(fits_a_line & (F.col("doc_length") == 0)).select("id")
+        by_comment = scores.unionByName(wordless, allowMissingColumns=True).groupBy("id")
+        sums = by_comment.agg(stable_sum(F.col("token_score")).alias("score_sum"))
         TOKEN_SCORE_LINES.write(scores, f"{draft}/token_scores")
-        SCORE_SUM_LINES.write(all_sums, f"{draft}/score_sums")
+        SCORE_SUM_LINES.write(sums, f"{draft}/score_sums")
 
-    files.publish_once(spark, export_path, write)
+    with scratch_scope(spark):
+        files.publish_once(spark, export_path, write)
 
 
 def read_word_score_export(spark: SparkSession, export_path: str) -> DataFrame:

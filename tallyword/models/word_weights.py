@@ -13,7 +13,7 @@ from tallyword.operators.documents import term_rows
 from tallyword.operators.lookup import hot_key_rule, split_join
 from tallyword.operators.tfidf import inverse_frequency
 from tallyword.session import small_table
-from tallyword.sources.scratch import cached, stage
+from tallyword.sources.scratch import RollingStage, cached
 
 INTERCEPT = "(intercept)"
 MAX_STEPS = 500
@@ -36,7 +36,9 @@ def fit_word_weights(
     if not n_docs:
         raise InputError("There are no valid training comments to learn from.")
 
-    words = stage(_initial_state(documents, n_docs, mean_score, penalty, min_doc_freq))
+    # A checkpoint would keep the join's size estimate, which squares with every step.
+    state = RollingStage(spark)
+    words = state.advance(_initial_state, documents, n_docs, mean_score, penalty, min_doc_freq)
     is_hot = hot_key_rule(_step_per_tf(words), "doc_freq")
     weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
     column_mean, diagonal = F.col("column_mean"), F.col("diagonal")
@@ -51,8 +53,7 @@ def fit_word_weights(
             if gap <= tolerance * (objective - gap):
                 break
             projection = _project(matrix, _step_per_tf(words), is_hot)
-            # A checkpoint would keep the join's size estimate, which squares with every step.
-            words = stage(words.join(projection, "token"))
+            words = state.advance(words.join, projection, "token")
             uncentred = F.col("idf") * F.col("projection") / n_docs + penalty * direction
             shift, curvature = _sums(words, column_mean * direction, uncentred * direction)
             step = alignment / (curvature - shift**2)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -55,5 +56,6 @@ def run_concurrently(
 ) -> list[Result]:
     """Run one Spark job per item side by side, so that one's pauses are filled by the others."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        target = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, target(job), item) for item in items]
         return [future.result() for future in running]

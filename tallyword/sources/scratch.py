@@ -3,12 +3,15 @@
 They live in this application's own folder below `spark.checkpoint.dir`.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyword-"))
+        own_folder = tempfile.mkdtemp(prefix="tallyword-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -51,7 +56,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a checkpoint, which cuts their lineage."""
+    """Compute the rows once into a checkpoint, which cuts their lineage.
+
+    A checkpoint cannot be given a folder of its own, so inside a scope the rows are staged instead.
+    """
+    if _scope_folder.get():
+        return stage(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -68,6 +78,24 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class RollingStage:
+    """Stages the successive states of an iteration, and keeps only the latest."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._path: str | None = None
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+        """Stage what `step` returns. Its own scratch tables and the state before it are removed."""
+        previous, self._path = self._path, scratch_path(self.spark, "state")
+        with scratch_scope(self.spark):
+            rows = step(*arguments)
+            rows.write.parquet(self._path)
+        if previous:
+            files.remove_folder(self.spark, previous)
+        return self.spark.read.schema(rows.schema).parquet(self._path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of the block. Lost blocks are rebuilt from their lineage."""
