@@ -13,6 +13,9 @@ from tallyword.functions.hashing import stable_fold, stable_split
 from tallyword.functions.text import Tokenizer, count_terms, words
 from tallyword.sources.scratch import stage
 
+# What a document has in place of its text.
+TERM_COLUMNS = ("doc_length", "terms")
+
 
 def with_split(
     comments: DataFrame, split: Callable[[Column], Column] = stable_split
@@ -47,13 +50,23 @@ def term_rows(documents: DataFrame, *keep: str | Column, wordless: bool = False)
     With `wordless`, a document without tokens gives one row whose token is null, which carries it
     through to a sum per document.
     """
-    entries = F.inline_outer("terms") if wordless else F.inline("terms")
+    # From a plain `inline`, Catalyst infers a filter that repeats the whole tokenizer.
+    terms = documents.select(*keep, F.inline_outer("terms"), "doc_length")
     term_count = F.col("term_count").cast("bigint")
-    return documents.select(*keep, entries, "doc_length").withColumns(
+    return (terms if wordless else terms.where(F.col("token").isNotNull())).withColumns(
         {"term_count": term_count, "tf": F.try_divide(term_count, "doc_length")}
     )
 
 
+def counting_rows(documents: DataFrame, *keep: str) -> DataFrame:
+    """Rows of `token` and `term_count`, and per document one more whose token is null.
+
+    An aggregate by token then counts the documents along with their words.
+    """
+    whole = F.struct(F.lit(None).cast("string").alias("token"), F.lit(0).alias("term_count"))
+    return documents.select(*keep, F.inline(F.concat("terms", F.array(whole))))
+
+
 def document_lengths(comments: DataFrame) -> DataFrame:
     """Each comment's word counts beside the length that its source supplied."""
     doc_length = F.size("tokens").cast("bigint")

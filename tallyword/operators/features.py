@@ -19,7 +19,7 @@ from tallyword.functions.hashing import is_train
 from tallyword.functions.numeric import ratio_or_zero, stable_sum
 from tallyword.functions.text import TOKENIZERS
 from tallyword.operators.categories import CategoryIndex
-from tallyword.operators.documents import stage_documents, term_rows
+from tallyword.operators.documents import TERM_COLUMNS, stage_documents, term_rows
 from tallyword.operators.lookup import broadcast_if_small, hot_key_rule, left_lookup, split_join
 from tallyword.operators.tfidf import inverse_frequency
 from tallyword.settings import FOLDS, FeatureSettings
@@ -68,11 +68,20 @@ class Featurizer:
     def transform(self, comments: DataFrame) -> DataFrame:
         """Replace the text of complete comments with distinct ids by their features."""
         documents = stage_documents(comments, TOKENIZERS[self.settings.tokenizer])
-        terms = term_rows(documents, "id")
+        terms = self.terms_of(documents)
         # A small batch picks its words out of the stored vocabulary without shuffling all of it.
         in_use = broadcast_if_small(materialize(terms.select("token").distinct()))
         terms = left_lookup(terms, self.word_weights.join(in_use, "token", "left_semi"), "token")
-        return self.summarize(documents, self.weigh(terms, F.col("mean_score")))
+        return self.summarize(self.weigh(terms, F.col("mean_score")))
+
+    def terms_of(self, documents: DataFrame) -> DataFrame:
+        """Term rows that each carry their `comment`, so that their sums need no join back to it."""
+        if self.categories:
+            documents = self.categories.apply(documents).drop("is_known")
+        comment = F.struct(*(name for name in documents.columns if name not in TERM_COLUMNS))
+        return term_rows(
+            documents.select(comment.alias("comment"), *TERM_COLUMNS), "comment", wordless=True
+        )
 
     def weigh(self, terms: DataFrame, mean_score: Column) -> DataFrame:
         """Add `tfidf` and `token_score`, a term's parts of the text features; null if unknown."""
@@ -80,26 +89,22 @@ class Featurizer:
         token_score = tfidf * mean_score if self.settings.weight_by_tfidf else mean_score
         return terms.withColumns({"tfidf": tfidf, "token_score": token_score})
 
-    def summarize(self, documents: DataFrame, weighted_terms: DataFrame) -> DataFrame:
-        """One row per document with each feature as a double and all of them as a vector."""
-        sums = weighted_terms.groupBy("id").agg(
+    def summarize(self, weighted_terms: DataFrame) -> DataFrame:
+        """One row per comment with each feature as a double and all of them as a vector."""
+        sums = weighted_terms.groupBy("comment").agg(
             stable_sum(F.col("tfidf")).alias("tfidf_sum"),
             stable_sum(F.col("token_score")).alias("score_sum"),
         )
-        rows = documents.drop("terms", "doc_length")
-        if self.categories:
-            rows = self.categories.apply(rows).drop("is_known")
         local_time = F.convert_timezone(F.lit("UTC"), F.lit(self.settings.time_zone), "date")
         features = {
             **calendar_parts(local_time),
-            "tfidf_sum": F.zeroifnull("tfidf_sum"),
             "score_feature": ratio_or_zero(F.col("score_sum"), F.col("token_count")),
             "token_count": F.col("token_count"),
         }
-        joined = rows.join(sums, "id", "left").withColumns(
+        rows = sums.select("comment.*", "tfidf_sum", "score_sum").withColumns(
             {name: value.cast("double") for name, value in features.items()}
         )
-        return assemble(joined.drop("date", "score_sum"), self.feature_names)
+        return assemble(rows.drop("date", "score_sum"), self.feature_names)
 
     def save(self, path: str) -> None:
         """Write the settings and the fitted tables to a new folder."""
@@ -155,25 +160,32 @@ def fit_features(
     weights = materialize(weights)
 
     categories = CategoryIndex.fit(documents.where(learns)) if settings.with_category else None
-    featurizer = Featurizer(settings, weights.select("token", "idf", "mean_score"), categories)
+    word_weights = weights.dropna(subset="token").select("token", "idf", "mean_score")
+    featurizer = Featurizer(settings, word_weights, categories)
 
     in_use = weights.where(F.col("demand") > 0)
-    terms = split_join(_terms(documents, learns), in_use, ["token"], hot_key_rule(in_use, "demand"))
+    labelled = _folded(documents, learns).withColumn("label", F.col("score").cast("double"))
+    terms = featurizer.terms_of(labelled.drop("score"))
+    terms = split_join(terms, in_use, ["token"], hot_key_rule(in_use, "demand"))
     weighted = featurizer.weigh(terms, _mean_of_others() if out_of_fold else F.col("mean_score"))
-    labelled = documents.withColumn("label", F.col("score").cast("double")).drop("score", "fold")
-    return FittedFeatures(featurizer, weighted, featurizer.summarize(labelled, weighted))
+    words = weighted.dropna(subset="token").select("comment.id", "comment.split", "*")
+    return FittedFeatures(
+        featurizer, words.drop("comment"), featurizer.summarize(weighted).drop("fold")
+    )
 
 
-def _terms(documents: DataFrame, learns: Column) -> DataFrame:
-    """Term rows whose `fold` is null unless the statistics are learned from their document."""
-    folded = documents.withColumn("fold", F.when(learns, F.col("fold")))
-    return term_rows(folded, "id", "split", "score", "fold")
+def _folded(documents: DataFrame, learns: Column) -> DataFrame:
+    """Make `fold` null unless the statistics are learned from the document."""
+    return documents.withColumn("fold", F.when(learns, F.col("fold")))
 
 
 def _fit_word_weights(
     documents: DataFrame, learns: Column, settings: FeatureSettings, out_of_fold: bool
 ) -> DataFrame:
-    """One row per token from one shuffle: `demand`, `idf`, `mean_score` and the means by fold."""
+    """One row per token from one shuffle: `demand`, `idf`, `mean_score` and the means by fold.
+
+    The null token's row stands for the wordless documents, and has no means.
+    """
     fold, uses = F.col("fold"), F.col("term_count")
 
     def mean_over(included: Column) -> Column:
@@ -185,7 +197,7 @@ def _fit_word_weights(
     frequency = F.sum(F.when(fold.isNotNull(), uses if settings.idf_by_occurrence else 1))
     idf = inverse_frequency(documents.where(learns).count(), frequency)
     return (
-        _terms(documents, learns)
+        term_rows(_folded(documents, learns), "score", "fold", wordless=True)
         .groupBy("token")
         .agg(
             F.count("*").alias("demand"),
@@ -196,7 +208,8 @@ def _fit_word_weights(
 
 
 def _mean_of_others() -> Column:
-    mean = F.when(F.col("fold").isNull(), F.col("mean_score"))
+    fold = F.col("comment.fold")
+    mean = F.when(fold.isNull(), F.col("mean_score"))
     for k in range(FOLDS):
-        mean = mean.when(F.col("fold") == k, F.col(f"mean_without_{k}"))
+        mean = mean.when(fold == k, F.col(f"mean_without_{k}"))
     return mean

@@ -1,8 +1,10 @@
 """Numbering and ranking rows without gathering them in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,19 +14,32 @@ from tallyword.sources.scratch import materialize
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], weight: str | None = None
+) -> DataFrame:
     """Add `position`, each row's place from 0 in a total order over the whole table.
 
-    The rows are range-partitioned and numbered inside each partition. Only the size of each
-    partition is collected, to give it its starting position.
+    With a `weight` column, a row takes up that many places and gets the first of them. The rows
+    are range-partitioned and numbered inside each partition. Only the size of each partition is
+    collected, to give it its starting position.
     """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in filter(len, batches):
+            ends = pc.cumulative_sum(batch[weight].cast(pa.int64()), start=total)
+            place = batch.schema.get_field_index("position")
+            yield batch.set_column(place, "position", pc.subtract(ends, batch[weight]))
+            total = ends[-1]
+
     serial = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    numbered = materialize(
+    numbered = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_partition": F.spark_partition_id(), "position": serial})
     )
-    sizes = dict(numbered.groupBy("_partition").count().collect())
+    numbered = materialize(numbered.mapInArrow(add_up, numbered.schema) if weight else numbered)
+    sizes = dict(numbered.groupBy("_partition").agg(F.sum(weight or F.lit(1))).collect())
     earlier_sizes = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
     starts = ", ".join(map(str, accumulate(earlier_sizes, initial=0)))
     position = F.expr(f"position + get(array({starts}), _partition)")

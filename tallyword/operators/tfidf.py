@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.numeric import stable_sum
-from tallyword.operators.documents import term_rows, token_occurrences
+from tallyword.operators.documents import counting_rows, term_rows, to_documents
 from tallyword.operators.lookup import lookup
 from tallyword.operators.ranking import top_per_group, with_position
+from tallyword.sources.scratch import materialize
 
 # Weights that agree to this many decimals tie in a ranking, whatever their rounding errors.
 RANK_DECIMALS = 9
@@ -23,15 +24,29 @@ def inverse_frequency(n_docs: int | Column, frequency: str | Column) -> Column:
 
 def idf_table(terms: DataFrame, n_docs: int) -> DataFrame:
     """Each token's frequencies, and its inverse frequency by documents and by occurrences."""
-    return (
-        terms.groupBy("token")
-        .agg(
-            F.lit(n_docs).cast("bigint").alias("n_docs"),
-            F.sum("term_count").alias("occurrences"),
-            F.count("*").alias("doc_freq"),
-        )
-        .withColumn("idf", inverse_frequency(n_docs, "doc_freq"))
-        .withColumn("idf_by_occurrence", inverse_frequency(n_docs, "occurrences"))
+    return _with_idf(_frequencies(terms), n_docs)
+
+
+def corpus_idf(comments: DataFrame) -> DataFrame:
+    """The `idf_table` of some comments, from one pass that also counts them."""
+    frequencies = materialize(_frequencies(counting_rows(to_documents(comments))))
+    n_docs = frequencies.where(F.isnull("token")).agg(F.sum("doc_freq")).first()[0] or 0
+    return _with_idf(frequencies.dropna(subset="token"), n_docs)
+
+
+def _frequencies(terms: DataFrame) -> DataFrame:
+    sums = F.sum("term_count").alias("occurrences"), F.count("*").alias("doc_freq")
+    return terms.groupBy("token").agg(*sums)
+
+
+def _with_idf(frequencies: DataFrame, n_docs: int) -> DataFrame:
+    return frequencies.select(
+        "token",
+        F.lit(n_docs).cast("bigint").alias("n_docs"),
+        "occurrences",
+        "doc_freq",
+        inverse_frequency(n_docs, "doc_freq").alias("idf"),
+        inverse_frequency(n_docs, "occurrences").alias("idf_by_occurrence"),
     )
 
 
@@ -81,20 +96,27 @@ def top_terms_per_category(documents: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("subreddit", "rank", "token", "n_comments", "mean_tfidf")
 
 
-def inverted_index(comments: DataFrame, block_size: int = 1000) -> DataFrame:
+def inverted_index(documents: DataFrame, block_size: int = 1000) -> DataFrame:
     """Each word's sorted comment ids, one per occurrence, in blocks of `block_size`.
 
     One range sort over (word, id) spreads even the commonest word's list over many tasks. An
-    entry's place in its list is its place in that sort minus the place where the word starts.
+    entry's place in its list is its place in that sort minus the place where the word starts. The
+    occurrences of a word in a comment stay one row with a count until the blocks are complete.
     """
-    postings = with_position(token_occurrences(comments, "id").drop("pos"), ["token", "id"])
+    terms = term_rows(documents, "id").select("token", "id", "term_count")
+    postings = with_position(terms, ["token", "id"], weight="term_count")
     spans = postings.groupBy("token").agg(
-        F.min("position").alias("start"), F.count("*").alias("occurrences")
+        F.min("position").alias("start"), F.sum("term_count").alias("occurrences")
     )
-    block = F.floor((F.col("position") - F.col("start")) / block_size)
+    first, block = F.col("position") - F.col("start"), F.col("block")
+    stop = first + F.col("term_count")
+    blocks = F.sequence(F.floor(first / block_size), F.floor((stop - 1) / block_size))
+    in_block = F.least(stop, (block + 1) * block_size) - F.greatest(first, block * block_size)
+    expanded = F.transform(F.sort_array("runs"), lambda run: F.array_repeat(run["id"], run["n"]))
     return (
         lookup(postings, spans, ["token"], demand="occurrences")
-        .groupBy("token", block.alias("block"), "occurrences")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .select("token", "block", "ids", "occurrences")
+        .withColumn("block", F.explode(blocks))
+        .groupBy("token", "block", "occurrences")
+        .agg(F.collect_list(F.struct("id", in_block.cast("int").alias("n"))).alias("runs"))
+        .select("token", "block", F.flatten(expanded).alias("ids"), "occurrences")
     )

@@ -11,11 +11,16 @@ from tallyword.models.word_weights import fit_word_weights
 from tallyword.operators.documents import stage_documents, with_split
 from tallyword.plans.data_folder import DataFolder
 from tallyword.plans.shared_sql import WITH_COMMENTS, WITH_TERMS
+from tallyword.sources.scratch import materialize
+
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(DataFolder(spark, data_dir).metadata().select("id", "score"))
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the mean training score for every test comment."""
-    comments = with_split(DataFolder(spark, data_dir).metadata())
+    comments = with_split(_scores(spark, data_dir))
     return mean_predictions(comments.where(is_train()), comments.where(~is_train()))
 
 
@@ -29,7 +34,7 @@ WHERE split = 'test'
 
 def baseline_predictions_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal preset's yardstick: the mean of all valid comments, predicted for each one."""
-    comments = DataFolder(spark, data_dir).metadata()
+    comments = _scores(spark, data_dir)
     return mean_predictions(comments, comments)
 
 

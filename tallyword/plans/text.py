@@ -61,7 +61,7 @@ SELECT id, token, term_count, doc_length, tf FROM terms
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word, the comments in which it occurs, in sorted blocks of 1,000 entries."""
-    return weighting.inverted_index(DataFolder(spark, data_dir).comments())
+    return weighting.inverted_index(DataFolder(spark, data_dir).documents("id"))
 
 
 INVERTED_INDEX_SQL = f"""{WITH_TERMS}
@@ -77,8 +77,7 @@ GROUP BY token, block, occurrences
 
 def idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's frequency and inverse document frequency, by comments and by occurrences."""
-    staged = DataFolder(spark, data_dir).documents()
-    return weighting.idf_table(documents.term_rows(staged), staged.count())
+    return weighting.corpus_idf(DataFolder(spark, data_dir).comments())
 
 
 IDF_SQL = f"""{WITH_TERMS}
