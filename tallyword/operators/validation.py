@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.errors import InputError
-from tallyword.functions.hashing import digest
 from tallyword.functions.numeric import is_finite
 from tallyword.operators.copies import drop_copies
 from tallyword.operators.lookup import lookup
@@ -48,56 +47,59 @@ def is_complete(rows: DataFrame) -> Column:
 
 
 def valid_comments(raw: DataFrame) -> DataFrame:
-    """One row per valid comment, at the cost of a single shuffle.
+    """One row per valid comment, at the cost of a single shuffle that carries each text once.
 
-    An id's rows are all copies exactly if the least of them equals the greatest.
+    An id's rows are all copies if the least of their 64-bit digests equals the greatest. Columns
+    that the caller doesn't use, the text above all, stay out of the shuffle.
     """
-    content = F.struct(*(name for name in COMMENTS if name != "id"))
+    others = [name for name in COMMENTS if name != "id"]
     return (
         raw.where(is_complete(raw))
+        .withColumn("digest", _content_digest())
         .groupBy("id")
-        .agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
-        .where(F.col("least") == F.col("greatest"))
-        .select("id", "least.*")
+        .agg(
+            (F.min("digest") == F.max("digest")).alias("is_unanimous"),
+            *(F.any_value(name).alias(name) for name in others),
+        )
+        .where("is_unanimous")
+        .select(*COMMENTS)
     )
 
 
-def valid_metadata(raw: DataFrame) -> DataFrame:
-    """The valid comments without their text, which then stays out of the shuffle."""
-    return valid_comments(_with_digest(raw)).drop("text")
-
-
-def _with_digest(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("text", digest(F.col("text")))
+def _content_digest() -> Column:
+    """Tells the complete rows of one id apart. A hash skips nulls, so null text is marked."""
+    return F.xxhash64(F.isnull("text"), *(name for name in COMMENTS if name != "id"))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """All rows but the valid comments, each with its `reason`.
 
-    Equal rows that are rejected for the same reason are listed once and counted in `n_rows`.
+    Equal rows that are rejected for the same reason are listed once and counted in `n_rows`. Ids
+    are counted without the text, which is read once, and compared for the repeated ids only.
     """
-    complete, n_rows = raw.where(is_complete(raw)), F.col("n_rows")
-
-    def count_copies(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows"))
-
-    incomplete = count_copies(raw.where(~is_complete(raw))).withColumn("reason", first_defect())
-    repeated_ids = complete.groupBy("id").agg(F.count("*").alias("id_rows")).where("id_rows > 1")
-    versions = count_copies(lookup(complete, repeated_ids, ["id"], demand="id_rows"))
+    n_rows, id_rows = F.col("n_rows"), F.col("id_rows")
+    # All incomplete rows share the null key, so one join finds them along with the repeated ids.
+    keyed = raw.withColumn("key", F.when(is_complete(raw), F.col("id")))
+    doubtful = keyed.groupBy("key").agg(F.count("*").alias("id_rows"))
+    versions = (
+        lookup(keyed, doubtful.where(F.isnull("key") | (id_rows > 1)), ["key"], demand="id_rows")
+        .groupBy(*COMMENTS, id_rows)
+        .agg(F.count("*").alias("n_rows"))
+    )
     # One copy of each version is no repeat. It is rejected too if the id has other versions.
-    n_conflicting = (n_rows < F.col("id_rows")).cast("bigint")
-    rejections = F.create_map(F.lit(REPEATED_ROW), n_rows - 1, F.lit(CONFLICTING_ID), n_conflicting)
-    repeated = versions.select(*COMMENTS, F.explode(rejections).alias("reason", "n_rows"))
-    return repeated.where(n_rows > 0).unionByName(incomplete)
+    n_conflicting = (n_rows < id_rows).cast("bigint")
+    repeats = F.create_map(F.lit(REPEATED_ROW), n_rows - 1, F.lit(CONFLICTING_ID), n_conflicting)
+    rejections = F.when(is_complete(raw), repeats).otherwise(F.create_map(first_defect(), n_rows))
+    rejected = versions.select(*COMMENTS, F.explode(rejections).alias("reason", "n_rows"))
+    return rejected.where(n_rows > 0)
 
 
 def count_outcomes(raw: DataFrame) -> DataFrame:
     """The number of rows with each of the nine outcomes; the counts add up to the table's rows."""
     versions = (
-        _with_digest(raw)
-        .select(
+        raw.select(
             first_defect().alias("defect"),
-            F.when(is_complete(raw), F.struct(*COMMENTS)).alias("comment"),
+            F.when(is_complete(raw), F.struct("id", _content_digest())).alias("comment"),
         )
         .groupBy("defect", "comment")
         .count()
@@ -114,15 +116,20 @@ def count_outcomes(raw: DataFrame) -> DataFrame:
     return totals.unpivot([], list(counts), "outcome", "n_rows")
 
 
-def require_all_valid(raw: DataFrame, source: str) -> None:
-    """Raise an error that counts the invalid rows by reason, if there are any."""
+def require_all_valid(raw: DataFrame, source: str) -> int:
+    """Raise an error that counts the invalid rows by reason, or return the number of exact copies.
+
+    Copies are no fault, since they simply count once.
+    """
     counts = dict(count_outcomes(raw).collect())
+    n_copies = counts.pop(REPEATED_ROW)
     problems = [f"{outcome}: {n}" for outcome, n in counts.items() if n and outcome != VALID]
     if problems:
         raise InputError(
             f"{source} has invalid rows ({', '.join(problems)}). "
             "Ingest it first, or ask for invalid rows to be dropped."
         )
+    return n_copies
 
 
 def distinct_comments(new_comments: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyword.functions.text import Tokenizer, words
 from tallyword.models.score_model import build_examples
 from tallyword.operators.documents import stage_documents, with_split
-from tallyword.operators.validation import valid_comments, valid_metadata
+from tallyword.operators.validation import valid_comments
 from tallyword.sources import schemas
 from tallyword.sources.readers import read_table
 
@@ -45,7 +45,7 @@ class DataFolder:
 
     def metadata(self) -> DataFrame:
         """The archive's valid comments without their text."""
-        return valid_metadata(self.raw_archive())
+        return self.comments().drop("text")
 
     def documents(self, *columns: str, tokenizer: Tokenizer = words) -> DataFrame:
         """The valid comments as staged documents with the given columns, `split` or `fold`."""
