@@ -18,8 +18,6 @@ from tallyword.plans.catalog import all_queries
 from tallyword.session import start_session
 from tallyword.settings import PRESETS
 from tallyword.sources import files
-from tallyword.sources.readers import read_table
-from tallyword.sources.schemas import COMMENTS
 from tallyword.streaming.base import StreamJob
 from tallyword.streaming.error_monitor import ErrorMonitor
 from tallyword.streaming.feed import FeedIngestion, LiveLexicon
@@ -45,8 +43,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
 
 
 def _validate(spark: SparkSession, raw_path: str) -> None:
-    """Count the rows of raw comment files by what validation would do with them."""
-    count_outcomes(read_table(spark, raw_path, COMMENTS)).show()
+    """Count the rows of comment files or of a table by what validation would do with them."""
+    count_outcomes(ingest.read_comment_rows(spark, raw_path)).show()
 
 
 def _train(spark: SparkSession, preset: str, **arguments: Any) -> None:

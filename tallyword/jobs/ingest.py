@@ -6,26 +6,36 @@ from tallyword.errors import InputError
 from tallyword.jobs.stores import CommentTable, WordCountTable
 from tallyword.operators import validation
 from tallyword.operators.feed import usable_fetches
-from tallyword.sources.readers import read_table
+from tallyword.sources.readers import conform, read_parquet, read_table
 from tallyword.sources.schemas import COMMENTS, FEED
+from tallyword.sources.scratch import scratch_scope
 from tallyword.sources.tables import StoredTable
 
 QUARANTINE_SCHEMA = {**COMMENTS, "reason": "string", "n_rows": "bigint"}
 
 
+def read_comment_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows at a path that holds either an ingested table or raw Parquet files."""
+    table = CommentTable(spark, path)
+    if table.exists():
+        return table.read().select(*COMMENTS)
+    stored = read_parquet(spark, path)
+    if stored.columns == list(CommentTable.SCHEMA):
+        raise InputError(f"{path} is only a part of an ingested table. Name the table's folder.")
+    return conform(stored, COMMENTS, path)
+
+
 def load_comments(spark: SparkSession, path: str, drop_invalid: bool = False) -> DataFrame:
-    """The valid comments at a path that holds either an ingested table or raw Parquet files.
+    """The valid comments of an ingested table or of raw files.
 
-    An ingested table needs no validation, and so no shuffle. Invalid rows in raw files are an
-    error unless `drop_invalid` is set.
+    Invalid rows in raw files are an error unless `drop_invalid` is set. Neither an ingested table
+    nor files that prove to be valid and free of copies are shuffled.
     """
-    table = CommentTable(spark, path)
-    if table.commits():
-        return table.read().select(*COMMENTS)
-    raw = read_table(spark, path, COMMENTS)
-    if not drop_invalid:
-        validation.require_all_valid(raw, path)
-    return validation.valid_comments(raw)
+    rows = read_comment_rows(spark, path)
+    if CommentTable(spark, path).exists():
+        return rows
+    needs_sifting = drop_invalid or validation.require_all_valid(rows, path) > 0
+    return validation.valid_comments(rows) if needs_sifting else rows
 
 
 def ingest_comments(
@@ -33,19 +43,25 @@ def ingest_comments(
 ) -> tuple[CommentTable, StoredTable]:
     """Store the valid comments of raw files as a table, and all other rows in a quarantine.
 
-    A rerun replaces both. The quarantine comes first, so a new table always has its quarantine.
+    A rerun replaces both. The quarantine comes first, so a new table always has its quarantine. An
+    ingested table is a valid input too; it keeps every row and what it knows of their fetches.
     """
-    raw = read_table(spark, raw_path, COMMENTS)
-    table = CommentTable(spark, table_path)
+    source, table = CommentTable(spark, raw_path), CommentTable(spark, table_path)
     quarantine = StoredTable(spark, quarantine_path, QUARANTINE_SCHEMA)
-    quarantine.replace(validation.rejected_rows(raw))
-    table.load_archive(validation.valid_comments(raw))
+    with scratch_scope(spark):
+        if source.exists():
+            quarantine.replace(quarantine.read_commits([]))
+            table.replace(source.read())
+        else:
+            raw = read_comment_rows(spark, raw_path)
+            quarantine.replace(validation.rejected_rows(raw))
+            table.load_archive(validation.valid_comments(raw))
     return table, quarantine
 
 
 def _ingested(spark: SparkSession, table_path: str) -> CommentTable:
     table = CommentTable(spark, table_path)
-    if not table.commits():
+    if not table.exists():
         raise InputError(f"There is no ingested comment table at {table_path}.")
     return table
 

@@ -1,24 +1,31 @@
 """The two tables that the feed keeps changing: the comments and their word counts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyword.operators.documents import to_documents
+from tallyword.operators.documents import counting_rows, to_documents
 from tallyword.operators.feed import latest_fetches, recency
 from tallyword.operators.lexicon import mean_score
 from tallyword.operators.lookup import broadcast_if_small
 from tallyword.operators.tfidf import inverse_frequency
+from tallyword.sources.buckets import BucketedFolder
 from tallyword.sources.schemas import COMMENTS
-from tallyword.sources.scratch import stage
+from tallyword.sources.scratch import scratch_scope, stage
 from tallyword.sources.tables import BATCH, SNAPSHOT, StoredTable
 
+# Stands for the file that a row is in. Spark skips whole files by a filter on it.
+_FILE = "xxhash64(_metadata.file_name)"
+
 
 class CommentTable(StoredTable):
     """The current version of every comment.
 
     An upsert writes only the comments that changed, and readers lay them over the last snapshot,
-    so merging a day's feed doesn't rewrite the archive. `origin` tells whether an id came from
-    the 'archive', the 'feed' or 'both'. A changed row also records the text and score that it
+    so merging a day's feed doesn't rewrite the archive. The snapshot is bucketed by id, so however
+    many the changes are, they alone are shuffled. `origin` tells whether an id came from the
+    'archive', the 'feed' or 'both'. A changed row also records the text and score that it
     `replaced`, from which the word counts are updated.
     """
 
@@ -42,36 +49,69 @@ class CommentTable(StoredTable):
         self.replace(comments.withColumns({"origin": F.lit("archive"), **never_fetched}))
 
     def read(self) -> DataFrame:
-        """One row per id. The snapshot is not shuffled as long as the changed ids are few."""
-        live = self.live_commits()
-        snapshot = self.read_commits([commit for commit in live if commit.kind == SNAPSHOT])
-        batches = [commit for commit in live if commit.kind == BATCH]
-        if not batches:
-            return snapshot
-        changes = self.read_commits(batches)
-        unchanged = snapshot.join(broadcast_if_small(changes.select("id")), "id", "left_anti")
-        return unchanged.unionByName(latest_fetches(changes) if len(batches) > 1 else changes)
+        """One row per id."""
+        parts = self._parts()
+        if BATCH not in parts:
+            return parts[SNAPSHOT] if parts else self.read_commits([])
+        changed = latest_fetches(parts[BATCH])
+        if SNAPSHOT not in parts:
+            return changed
+        changed_ids = broadcast_if_small(parts[BATCH].select("id").distinct())
+        return parts[SNAPSHOT].join(changed_ids, "id", "left_anti").unionByName(changed)
 
     def upsert(self, fetches: DataFrame, number: int | None = None) -> None:
         """Store each id's latest fetch, unless the table holds that fetch or a later one."""
-        latest = stage(latest_fetches(fetches))
-        stored = (
-            self.read()
-            .join(broadcast_if_small(latest.select("id")), "id", "left_semi")
-            .select(
-                "id",
-                F.struct("origin", "fetched_at", "delivery_id").alias("stored"),
-                F.struct("text", "score").alias("replaced"),
+        with scratch_scope(self.spark):
+            latest = latest_fetches(fetches)
+            if self.exists():
+                changes = self._changes(stage(latest))
+            else:
+                nothing = F.lit(None).cast(self.SCHEMA["replaced"])
+                changes = latest.withColumns({"origin": F.lit("feed"), "replaced": nothing})
+            self.append(changes, number)
+
+    def _changes(self, latest: DataFrame) -> DataFrame:
+        """The fetches that are news, with `origin` and `replaced`.
+
+        The buckets of their ids are probed without the text. That tells which files hold the
+        replaced versions, and only from those is text read.
+        """
+        parts, ids = self._parts(holding=latest), broadcast_if_small(latest.select("id"))
+        probe = ["id", "origin", "fetched_at", "delivery_id", F.expr(_FILE).alias("file")]
+        versions = (part.select(probe).join(ids, "id", "left_semi") for part in parts.values())
+        stored = latest_fetches(reduce(lambda some, more: some.union(more), versions))
+        changes = stage(
+            latest.join(stored.select("id", F.struct("*").alias("stored")), "id", "left").where(
+                F.col("stored.fetched_at").isNull() | (recency() > recency("stored."))
             )
         )
-        in_archive = F.col("stored.origin").isin("archive", "both")
-        changes = (
-            latest.join(stored, "id", "left")
-            .where(F.col("stored.fetched_at").isNull() | (recency() > recency("stored.")))
-            .withColumn("origin", F.when(in_archive, "both").otherwise("feed"))
-        )
-        self.append(changes, number)
-        self.compact()
+        holders = changes.select(F.zeroifnull("stored.file")).distinct().collect()
+        is_holder = f"{_FILE} IN ({', '.join(['0', *(f'{file}L' for (file,) in holders)])})"
+        for kind, part in parts.items():
+            old = part.where(is_holder).select("id", "text", "score", "fetched_at", "delivery_id")
+            old = old.join(ids, "id", "left_semi")
+            current = latest_fetches(old) if kind == BATCH else old
+            texts = current.select("id", F.struct("text", "score").alias(kind))
+            changes = changes.join(texts.hint("merge"), "id", "left")
+        origin = F.when(F.col("stored.origin").isin("archive", "both"), "both").otherwise("feed")
+        return changes.withColumns({"origin": origin, "replaced": F.coalesce(*parts)})
+
+    def _parts(self, holding: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The live batches and the snapshot, if any; of the latter, the buckets `holding` ids."""
+        live, parts = self.live_commits(), {}
+        if batches := [commit for commit in live if commit.kind == BATCH]:
+            parts[BATCH] = self.read_commits(batches)
+        if len(batches) < len(live):
+            folder = BucketedFolder(self.spark, live[0].path, "id")
+            rows = folder.read(self.SCHEMA)
+            parts[SNAPSHOT] = rows if holding is None else rows.where(folder.may_hold(holding))
+        return parts
+
+    def _write(self, kind: str, rows: DataFrame, path: str) -> None:
+        if kind == SNAPSHOT:
+            BucketedFolder(self.spark, path, "id").write(rows)
+        else:
+            rows.write.parquet(path)
 
 
 class WordCountTable(StoredTable):
@@ -88,7 +128,6 @@ class WordCountTable(StoredTable):
     def add(self, comments: DataFrame, number: int | None = None) -> None:
         """Count more rows of (text, score)."""
         self.append(self._count(comments.withColumn("sign", F.lit(1))), number)
-        self.compact()
 
     def follow(self, comments: CommentTable) -> None:
         """Apply the commits of a comment table that these counts don't reflect yet.
@@ -96,8 +135,9 @@ class WordCountTable(StoredTable):
         An upsert costs as much as the comments that it changed. A snapshot is counted afresh only
         if it is a new archive, or if the changes that led to it are no longer kept.
         """
-        done, history = self.last_number(), comments.commits()
-        is_unbroken = done >= 0 and any(commit.number == done + 1 for commit in history)
+        done = self.last_number()
+        history = comments.commits_after(done) if done >= 0 else []
+        is_unbroken = history and history[0].number == done + 1
         for commit in history if is_unbroken else comments.live_commits():
             if commit.number <= done:
                 continue
@@ -109,7 +149,6 @@ class WordCountTable(StoredTable):
                 withdrawn = rows.dropna(subset="replaced").select("replaced.*", F.lit(-1))
                 self.append(self._count(added.union(withdrawn)), commit.number)
             done = commit.number
-        self.compact()
 
     def read(self) -> DataFrame:
         """The summed increments. A word whose last occurrence was withdrawn has no row."""
@@ -128,12 +167,7 @@ class WordCountTable(StoredTable):
 
     @staticmethod
     def _count(signed_comments: DataFrame) -> DataFrame:
-        whole_comment = F.struct(
-            F.lit(None).cast("string").alias("token"), F.lit(0).alias("term_count")
-        )
-        terms = to_documents(signed_comments).select(
-            "sign", "score", F.inline(F.concat("terms", F.array(whole_comment)))
-        )
+        terms = counting_rows(to_documents(signed_comments), "sign", "score")
         uses = F.col("sign") * F.col("term_count")
         return terms.groupBy("token").agg(
             F.sum("sign").alias("doc_freq"),

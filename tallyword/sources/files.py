@@ -33,14 +33,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same everywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_below(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a fully qualified path lies inside a folder, however that is spelled."""
-    file_system, location = _locate(spark, folder)
-    return path.startswith(f"{file_system.makeQualified(location)}/")
+    return path.startswith(f"{qualified(spark, folder)}/")
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, so that it means the same on every machine."""
+    """The qualified path with escapes, as libraries other than Hadoop take it."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
@@ -51,10 +56,12 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names in a folder that match a glob pattern; none if the folder is missing."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.isDirectory(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -54,10 +54,15 @@ def _expecting_files(path: str) -> Iterator[None]:
         raise
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file, folder or glob as it is stored."""
+    with _expecting_files(path):
+        return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     """Read a Parquet file, folder or glob and conform it to the schema."""
-    with _expecting_files(path):
-        return conform(spark.read.parquet(path), schema, path)
+    return conform(read_parquet(spark, path), schema, path)
 
 
 def read_stream(

@@ -3,12 +3,16 @@
     comments/snapshot-000000    all rows as of commit 0
     comments/batch-000001       rows added by commit 1
     comments/snapshot-000001    all rows as of commit 1; readers now skip the two above
+    comments/from-000100/...    commits 100 to 199, and so on, which keeps every listing short
 
 Readers never see half a write, a rerun never destroys the last good output, and a streaming batch
 that is replayed finds its commit and is not written twice. Each output has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,11 @@ from tallyword.sources import files, schemas
 BATCH = "batch"
 SNAPSHOT = "snapshot"
 
+_SERIES = "from"
+# How many commit numbers a series folder spans, at each depth.
+_SERIES_SPANS = (10_000, 100)
+_ENTRY = re.compile(rf"({BATCH}|{SNAPSHOT}|{_SERIES})-(\d{{6,}})")
+
 
 class Commit(NamedTuple):
     """One folder of an output. A snapshot sorts after the batch of the same number."""
@@ -36,36 +45,48 @@ class CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        found = []
-        for name in files.list_names(self.spark, self.path, f"{{{BATCH},{SNAPSHOT}}}-*"):
-            kind, _, number = name.partition("-")
-            if number.isdigit():
-                found.append(Commit(int(number), kind, f"{self.path}/{name}"))
-        return sorted(found)
+    def newest_first(self, folder: str | None = None) -> Iterator[Commit]:
+        """The commits from the latest back. Older series are listed only when they are reached."""
+        folder = folder or self.path
+        found = filter(None, map(_ENTRY.fullmatch, files.list_names(self.spark, folder)))
+        entries = (Commit(int(name[2]), name[1], f"{folder}/{name[0]}") for name in found)
+        for entry in sorted(entries, reverse=True):
+            yield from self.newest_first(entry.path) if entry.kind == _SERIES else [entry]
+
+    def commits_after(self, number: int) -> list[Commit]:
+        """The commits with a higher number, oldest first."""
+        return sorted(takewhile(lambda commit: commit.number > number, self.newest_first()))
 
     def live_commits(self) -> list[Commit]:
         """The latest snapshot, if any, and the batches after it."""
-        commits = self.commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        live = []
+        for commit in self.newest_first():
+            live.append(commit)
+            if commit.kind == SNAPSHOT:
+                break
+        return live[::-1]
 
     def last_number(self) -> int:
         """The number of the latest commit, or -1 if there is none."""
-        return max((commit.number for commit in self.commits()), default=-1)
+        return next((commit.number for commit in self.newest_first()), -1)
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.last_number() >= 0
 
     def latest(self, before: int | None = None) -> Commit:
         """The latest commit, or the latest one numbered below `before`."""
-        commits = [found for found in self.commits() if before is None or found.number < before]
-        if not commits:
-            raise InputError(f"Nothing has been saved at {self.path}.")
-        return commits[-1]
+        for commit in self.newest_first():
+            if before is None or commit.number < before:
+                return commit
+        raise InputError(f"Nothing has been saved at {self.path}.")
 
     def commit(self, kind: str, write: Callable[[str], None], number: int | None = None) -> None:
         """Let `write` fill the next commit, or the numbered one unless it exists already."""
         number = self.last_number() + 1 if number is None else number
-        files.publish_once(self.spark, f"{self.path}/{kind}-{number:06d}", write)
+        firsts = dict.fromkeys(number - number % span for span in _SERIES_SPANS)
+        series = "".join(f"/{_SERIES}-{first:06d}" for first in firsts if first)
+        files.publish_once(self.spark, f"{self.path}{series}/{kind}-{number:06d}", write)
 
 
 class StoredTable(CommitFolder):
@@ -77,11 +98,12 @@ class StoredTable(CommitFolder):
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make these rows the whole table."""
-        self.commit(SNAPSHOT, rows.select(*self.schema).write.parquet, number)
+        self.commit(SNAPSHOT, partial(self._write, SNAPSHOT, rows.select(*self.schema)), number)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add these rows to the table."""
-        self.commit(BATCH, rows.select(*self.schema).write.parquet, number)
+        """Add these rows to the table, and compact it if that is due."""
+        self.commit(BATCH, partial(self._write, BATCH, rows.select(*self.schema)), number)
+        self.compact()
 
     def read(self) -> DataFrame:
         """The table's current rows; none before the first commit."""
@@ -92,19 +114,25 @@ class StoredTable(CommitFolder):
         ddl = schemas.ddl(self.schema)
         if not commits:
             return small_table(self.spark, [], ddl)
-        return self.spark.read.schema(ddl).parquet(*(commit.path for commit in commits))
+        paths = (commit.path for commit in commits)
+        return self.spark.read.schema(ddl).parquet(*paths, recursiveFileLookup=True)
 
     def compact(self, min_batches: int = 20, min_share: float = 0.25) -> None:
-        """Fold the batches into a new snapshot once they are many and `min_share` of its size.
+        """Fold the batches into a new snapshot once they are `min_share` of its size.
 
         Waiting for a share keeps the cost of all rewrites in proportion to what was appended,
-        however large the snapshot is.
+        however large the snapshot is. The sizes are measured after every `min_batches` batches.
         """
         live = self.live_commits()
-        if sum(commit.kind == BATCH for commit in live) < min_batches:
+        n_batches = sum(commit.kind == BATCH for commit in live)
+        if not n_batches or n_batches % min_batches:
             return
         sizes = {BATCH: 0, SNAPSHOT: 0}
         for commit in live:
             sizes[commit.kind] += files.size_in_bytes(self.spark, commit.path)
         if sizes[BATCH] >= min_share * sizes[SNAPSHOT]:
             self.replace(self.read(), live[-1].number)
+
+    def _write(self, kind: str, rows: DataFrame, path: str) -> None:
+        """Fill a new commit's folder. Tables with a layout of their own override this."""
+        rows.write.parquet(path)

@@ -1,13 +1,11 @@
 """The daily error of the subreddit-mean baseline on new comments, as their scores are crawled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyword.functions.numeric import root_mean_square
 from tallyword.jobs.ingest import load_comments
 from tallyword.operators.feed import recency
-from tallyword.operators.lookup import left_lookup
-from tallyword.operators.validation import distinct_comments
+from tallyword.operators.lookup import broadcast_if_small, left_lookup
 from tallyword.sources.readers import read_stream
 from tallyword.sources.schemas import FEED, NEW_COMMENTS
 from tallyword.sources.scratch import materialize
@@ -27,22 +25,50 @@ EVENT_SCHEMA = {
     "subreddit": "string",
     "delivery_id": "bigint",
     "score": "bigint",
+    "batch": "bigint",
 }
-DAILY_SCHEMA = {
-    "post_day": "date",
+# Decimal sums, so that withdrawing an error leaves no rounding behind.
+EXACT = "decimal(38, 12)"
+DAILY_TOTALS = {
     "n_comments": "bigint",
     "n_scored": "bigint",
-    "rmse": "double",
-    "bias": "double",
+    "error_sum": EXACT,
+    "squared_error_sum": EXACT,
 }
+DAILY_SCHEMA = {"post_day": "date", **DAILY_TOTALS, "rmse": "double", "bias": "double"}
+
+
+class EventLog(StoredTable):
+    """Postings and fetches without their text, in one folder per day within each commit."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, EVENT_SCHEMA)
+
+    def around(self, events: DataFrame) -> DataFrame:
+        """The logged events of the same comments, from just the days on which they can matter.
+
+        For a posting that is the week after it. A fetch needs its posting, from the week before
+        it, and the other fetches of the week after that.
+        """
+        day = F.col("day")
+        first = F.when(F.isnull("delivery_id"), day).otherwise(day - OUTCOME_DAYS)
+        spans = events.select(first.alias("first"), (day + OUTCOME_DAYS).alias("last")).distinct()
+        days = spans.select(F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))))
+        numbers = [str(number) for (number,) in days.distinct().collect()]
+        folder_day = F.regexp_extract("_metadata.file_path", r"/unix_day=(-?\d+)/[^/]*$", 1)
+        ids = broadcast_if_small(events.select("id").distinct())
+        return self.read().where(folder_day.isin(numbers)).join(ids, "id", "left_semi")
+
+    def _write(self, kind: str, rows: DataFrame, path: str) -> None:
+        by_day = rows.withColumn("unix_day", F.unix_date("day")).hint("rebalance", "unix_day")
+        by_day.write.partitionBy("unix_day").parquet(path)
 
 
 class ErrorMonitor(StreamJob):
     """Keeps a table of daily errors current: the bar that a live model has to clear.
 
-    Postings and fetches go, without their text, into one log, so either may come first. A batch
-    then recomputes only the posting days that it can have changed, from the log's rows of those
-    days and the week after.
+    Postings and fetches go into one log, so either may come first. A batch looks up only its own
+    comments there, and adds to their days' totals the difference that it makes to them.
     """
 
     def __init__(
@@ -60,11 +86,11 @@ class ErrorMonitor(StreamJob):
         self.feed_path = feed_path
         self.drop_invalid = drop_invalid
         self.means = StoredTable(spark, f"{output_path}/means", MEANS_SCHEMA)
-        self.events = StoredTable(spark, f"{output_path}/events", EVENT_SCHEMA)
+        self.events = EventLog(spark, f"{output_path}/events")
         self.daily = StoredTable(spark, f"{output_path}/daily_errors", DAILY_SCHEMA)
 
     def prepare(self) -> None:
-        if not self.means.commits():
+        if not self.means.exists():
             archive = load_comments(self.spark, self.archive_path, self.drop_invalid)
             self.means.replace(archive.rollup("subreddit").agg(F.avg("score").alias("mean_score")))
 
@@ -83,50 +109,59 @@ class ErrorMonitor(StreamJob):
         return events.withColumn("day", F.col("at").cast("date"))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.events.append(batch.sortWithinPartitions("day"), number)
-        self.events.compact()
-        is_posting, day = F.col("delivery_id").isNull(), F.col("day")
-        earliest_posting = F.when(is_posting, day).otherwise(day - OUTCOME_DAYS)
-        span = batch.agg(F.unix_date(F.min(earliest_posting)), F.unix_date(F.max(day))).first()
-        if span[0] is None:
-            return
-        first, last = (F.date_from_unix_date(F.lit(end)) for end in span)
-        events = self.events.read()
-        recomputed = daily_errors(
-            events.where(is_posting & day.between(first, last)),
-            events.where(~is_posting & day.between(first, last + OUTCOME_DAYS)),
-            self.means.read(),
-        )
-        untouched = self.daily.read().where(~F.col("post_day").between(first, last))
-        self.daily.replace(untouched.unionByName(recomputed).repartition("post_day"), number)
+        self.events.append(batch.withColumn("batch", F.lit(number).cast("bigint")), number)
+        changes = daily_changes(self.events.around(batch), number, self.means.read())
+        totals = self.daily.read().select(changes.columns).union(changes).groupBy("post_day")
+
+        def mean(total: str) -> Column:
+            return F.try_divide(F.col(total).cast("double"), "n_scored")
+
+        daily = totals.agg(*(F.sum(name).alias(name) for name in DAILY_TOTALS))
+        errors = {"rmse": F.sqrt(mean("squared_error_sum")), "bias": mean("error_sum")}
+        self.daily.replace(daily.withColumns(errors), number)
 
     def result(self) -> DataFrame:
-        return self.daily.read()
+        return self.daily.read().drop("error_sum", "squared_error_sum")
+
 
+def daily_changes(events: DataFrame, batch: int, means: DataFrame) -> DataFrame:
+    """What the events of one batch add to the totals of each posting day, given the earlier ones.
 
-def daily_errors(postings: DataFrame, fetches: DataFrame, means: DataFrame) -> DataFrame:
-    """Per posting day, the error of predicting each comment's outcome by its subreddit's mean."""
+    A comment counts once with its outcome now, and is withdrawn with the outcome it had before.
+    """
+    events, is_posting = materialize(events), F.isnull("delivery_id")
+    is_earlier = F.col("batch") < batch
     comments = materialize(
-        distinct_comments(postings.select("id", "day", "subreddit", F.col("at").alias("posted_at")))
+        events.where(is_posting)
+        .groupBy("id", "day", "subreddit", F.col("at").alias("posted_at"))
+        .agg(F.bool_or(is_earlier).alias("was_counted"))
     )
-    fetches = fetches.select("id", F.col("at").alias("fetched_at"), "delivery_id", "score")
+    fetched_at = F.col("at").alias("fetched_at")
+    fetches = events.where(~is_posting).select("id", fetched_at, "delivery_id", "score", "batch")
     deadline = F.col("posted_at") + F.make_dt_interval(F.lit(OUTCOME_DAYS))
     outcomes = (
         left_lookup(fetches, comments.select("id", "posted_at"), "id")
         .where(F.col("fetched_at").between(F.col("posted_at"), deadline))
         .groupBy("id")
-        .agg(F.max_by("score", recency()).alias("outcome"))
+        .agg(
+            F.max_by("score", recency()).alias("now"),
+            F.max_by("score", F.when(is_earlier, recency())).alias("before"),
+        )
     )
     overall_mean = means.where(F.col("subreddit").isNull()).agg(F.max("mean_score")).scalar()
+    signed = F.explode(F.create_map(F.lit(1), "now", F.lit(-1), "before")).alias("sign", "outcome")
+    sign, error = F.col("sign"), F.col("error")
     return (
         left_lookup(comments, means, "subreddit")
         .join(outcomes, "id", "left")
+        .select("*", signed)
+        .where((sign > 0) | F.col("was_counted"))
         .withColumn("error", F.coalesce("mean_score", overall_mean) - F.col("outcome"))
         .groupBy(F.col("day").alias("post_day"))
         .agg(
-            F.count("*").alias("n_comments"),
-            F.count("outcome").alias("n_scored"),
-            root_mean_square(F.col("error")).alias("rmse"),
-            F.avg("error").alias("bias"),
+            F.sum(sign).alias("n_comments"),
+            F.sum(F.nvl2("outcome", sign, F.lit(0))).alias("n_scored"),
+            F.sum((sign * error).cast(EXACT)).alias("error_sum"),
+            F.sum((sign * error * error).cast(EXACT)).alias("squared_error_sum"),
         )
     )

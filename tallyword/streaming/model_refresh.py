@@ -13,6 +13,7 @@ from tallyword.session import small_table
 from tallyword.settings import ForestSettings, JobSettings
 from tallyword.sources.readers import read_stream
 from tallyword.sources.schemas import COMMENTS, FEED, ddl
+from tallyword.sources.scratch import scratch_scope
 from tallyword.sources.tables import BATCH, StoredTable
 from tallyword.streaming.base import StreamJob
 
@@ -31,7 +32,7 @@ class ModelRefresh(StreamJob):
     """Keeps the best model so far at `output_path`/model, and a record of every decision.
 
     Version 0 is trained on the archive. Each batch of the feed is merged into the comments, and
-    once the changes since the last training amount to `min_change` of them, a candidate is trained.
+    if it changed any, a candidate is trained; the trigger's interval sets how often that can be.
     Both models are then evaluated on the same test comments. The split depends on the id alone, so
     neither has ever been trained on one of those.
     """
@@ -43,46 +44,40 @@ class ModelRefresh(StreamJob):
         feed_path: str,
         output_path: str,
         drop_invalid: bool = False,
-        min_change: float = 0.01,
         forest: ForestSettings = ForestSettings(),
     ):
         super().__init__(spark, output_path)
         self.archive_path = archive_path
         self.feed_path = feed_path
         self.drop_invalid = drop_invalid
-        self.min_change = min_change
         self.settings = JobSettings(forest=forest)
         self.comments = CommentTable(spark, f"{output_path}/comments")
         self.models = ModelStore(spark, f"{output_path}/model")
         self.decisions = StoredTable(spark, f"{output_path}/decisions", DECISION_SCHEMA)
 
     def prepare(self) -> None:
-        if not self.comments.commits():
+        if not self.comments.exists():
             archive = load_comments(self.spark, self.archive_path, self.drop_invalid)
             self.comments.load_archive(archive)
-        if not self.decisions.commits():
-            self._train_candidate(version=0)
+        if not self.decisions.exists():
+            with scratch_scope(self.spark):
+                self._train_candidate(version=0)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return usable_fetches(read_stream(self.spark, self.feed_path, FEED, files_per_batch))
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.comments.upsert(batch, number)
-        if self._enough_has_changed():
+        if self._has_changed_since_training():
             self._train_candidate(version=number)
 
     def result(self) -> DataFrame:
         return self.decisions.read()
 
-    def _enough_has_changed(self) -> bool:
-        last = self.decisions.read_commits([self.decisions.latest()]).first()
-        since = [
-            commit
-            for commit in self.comments.commits()
-            if commit.kind == BATCH and commit.number > last.version
-        ]
-        n_changed = self.comments.read_commits(since).count()
-        return n_changed >= max(1, self.min_change * (last.n_train + last.n_test))
+    def _has_changed_since_training(self) -> bool:
+        since = self.comments.commits_after(self.decisions.last_number())
+        changes = self.comments.read_commits([commit for commit in since if commit.kind == BATCH])
+        return not changes.isEmpty()
 
     def _train_candidate(self, version: int) -> None:
         comments = self.comments.read().select(*COMMENTS)
