@@ -8,6 +8,7 @@ from tallyword.jobs.training import Evaluation, train_and_evaluate, tune_forest
 from tallyword.models import diagnostics, selection
 from tallyword.models.explanations import explain_predictions
 from tallyword.models.holdout import Holdout
+from tallyword.models.intervals import predict_with_intervals
 from tallyword.models.score_model import build_examples
 from tallyword.models.trees import ForestRun, fit_boosted_trees
 from tallyword.operators.documents import stage_documents, with_split
@@ -110,6 +111,12 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_predictions(run.forest, run.holdout.test, test_terms)
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test prediction with a range that holds the actual score nine times in ten."""
+    comments = with_split(DataFolder(spark, data_dir).comments())
+    return predict_with_intervals(stage_documents(comments))
+
+
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of eight forest sizes. The best is retrained and its error printed."""
     search, _ = tune_forest(spark, DataFolder(spark, data_dir).archive_path, drop_invalid=True)

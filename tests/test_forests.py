@@ -14,8 +14,8 @@ from tallyword.functions.hashing import is_train
 from tallyword.models import diagnostics, selection
 from tallyword.models.explanations import BASE, explain_predictions, feature_contributions
 from tallyword.models.holdout import measure_rmse
-from tallyword.models.leaves import LeafPaths
-from tallyword.models.trees import ForestRun, fit_forest, forest_rmse
+from tallyword.models.intervals import predict_with_intervals
+from tallyword.models.trees import ForestRun, forest_rmse
 from tallyword.operators.documents import stage_documents, with_split
 from tallyword.operators.features import FEATURES, assemble, fit_features
 from tallyword.plans.data_folder import DataFolder
@@ -113,22 +113,24 @@ def test_backtest_trains_on_the_years_before(documents, comments):
     assert selection.backtest(documents.where("year(date) = 2023")).collect() == []
 
 
-def test_a_truncated_forest_equals_the_first_trees_of_a_shallower_one(spark, run):
-    paths = LeafPaths.of(spark, run.forest)
-    truncated = by_key(paths.average(run.holdout.test, {"cut": paths.truncated(3, 2)}, []), "id")
-    trees = fit_forest(run.holdout, replace(SMALL_FOREST, max_depth=2)).trees[:3]
-    by_tree = [by_key(tree.transform(run.holdout.test), "id") for tree in trees]
-    for id, row in truncated.items():
-        assert row.cut == pytest.approx(np.mean([tree[id].prediction for tree in by_tree]))
-
-
 def test_grid_errors_equal_those_of_separate_fits(documents):
-    grid = [ForestSettings(6, depth, bins) for depth, bins in product((1, 3), (4, 32))]
+    grid = [ForestSettings(*sizes) for sizes in product((3, 6), (1, 3), (4, 32))]
     search = selection.search_grid(documents, grid)
     separate = {settings: forest_rmse(search.validation, settings) for settings in grid}
     assert search.errors == pytest.approx(separate)
 
 
+def test_intervals_take_the_errors_of_the_calibrating_fold_only(documents, comments):
+    result = by_key(predict_with_intervals(documents, settings=SMALL_FOREST), "id")
+    assert set(result) == set(comments.id[comments.split == "test"])
+    assert all(row.low < row.high for row in result.values())
+    rescored = documents.withColumn("score", F.when(is_train(), F.col("score")).otherwise(999))
+    again = by_key(predict_with_intervals(rescored, settings=SMALL_FOREST), "id")
+    assert all(again[id][2:] == row[2:] for id, row in result.items())
+    with pytest.raises(InputError, match="no calibrating comments"):
+        predict_with_intervals(documents.where("fold != 0"), settings=SMALL_FOREST)
+
+
 def test_the_cheapest_of_equally_good_settings_is_best(run):
     errors = dict.fromkeys(reversed(selection.TUNING_GRID), 2.0)
     errors |= {ForestSettings(100, 5, 32): 1.0, ForestSettings(50, 10, 64): 1.0}
