@@ -1,25 +1,29 @@
 """Comparing Spark's results with DuckDB's and with expected rows."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
-TABLES = ("scored_comments", "lexicon_corpus", "new_comments", "comment_feed")
+from tallyword.sources import files
+from tallyword.sources.scratch import shared_folder
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -60,6 +64,49 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_steps() -> Iterator[list[DataFrame]]:
+    """Collect, already planned, every DataFrame that the block writes or checkpoints."""
+    steps, write, checkpoint = [], ClassicFrame.write.fget, ClassicFrame.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        steps.append(rows.select("*"))
+        physical_plan(steps[-1])
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicFrame, "write", property(lambda rows: write(record(rows))))
+        patch.setattr(ClassicFrame, "checkpoint", lambda rows: checkpoint(record(rows)))
+        yield steps
+
+
+def plan_nodes(rows: DataFrame) -> Iterator[tuple[JavaObject, list[str]]]:
+    """Each node of the plan, with the names of the nodes above it, nearest first."""
+    waiting = [(rows._jdf.queryExecution().executedPlan(), [])]
+    while waiting:
+        node, above = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        yield node, above
+        children = node.children()
+        waiting += [(children.apply(k), [node.nodeName(), *above]) for k in range(children.size())]
+
+
+def scanned_files(rows: DataFrame, path_part: str) -> int:
+    """How many files the plan opens in the folders that have this in their path."""
+    return sum(
+        node.selectedPartitions().totalNumberOfFiles()
+        for node, _ in plan_nodes(rows)
+        if node.nodeName().startswith("Scan parquet")
+        and path_part in node.relation().location().rootPaths().toString()
+    )
+
+
+def scratch_entries(spark: SparkSession) -> set[str]:
+    """The tables and checkpoints in the session's scratch folder."""
+    return {name for name in files.list_names(spark, shared_folder(spark)) if "." not in name}
+
+
 def rank_correlation(x: pd.Series, y: pd.Series) -> float:
     """Spearman's correlation."""
     return x.rank().corr(y.rank())

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyword.plans import baselines, comments, features, streams, text, word_scores
-from tests.comparing import assert_same_rows, physical_plan, run_sql
+from tests.comparing import assert_same_rows, physical_plan, recorded_steps, run_sql
 
 QUERIES_WITH_SQL = [
     (comments.ingest_comments, comments.VALID_COMMENTS_SQL),
@@ -65,10 +65,11 @@ each_query = pytest.mark.parametrize(
 
 
 def check(spark, data_dir, query, sql):
-    result = query(spark, data_dir)
+    with recorded_steps() as steps:
+        result = query(spark, data_dir)
     assert_same_rows(result, run_sql(sql, data_dir))
-    plan = physical_plan(result)
-    assert not [name for name in UNSCALABLE if name in plan]
+    plans = "".join(map(physical_plan, [*steps, result]))
+    assert not [name for name in UNSCALABLE if name in plans]
 
 
 @each_query

@@ -1,6 +1,6 @@
 """Streams give the batch result whatever the batching, the arrival order and the crashes."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -19,7 +19,14 @@ from tallyword.streaming.feed import FeedIngestion, LiveLexicon
 from tallyword.streaming.model_refresh import ModelRefresh
 from tallyword.streaming.new_comments import LiveFeatures, LiveIdf, LiveScoring
 from tests import made_up
-from tests.comparing import assert_same_rows, by_key, run_sql
+from tests.comparing import (
+    assert_same_rows,
+    by_key,
+    recorded_steps,
+    run_sql,
+    scanned_files,
+    scratch_entries,
+)
 from tests.made_up import JULY, comment, fetch, in_training
 
 
@@ -72,14 +79,21 @@ def crash_before(commit: str, job) -> None:
 
 
 def run_with_a_crash(make_job, commit, *inboxes):
-    """A first run, a second that crashes in its first batch, and a third that finishes."""
+    """A first run, a second that crashes in its first batch, and a third that finishes.
+
+    None of them may leave scratch data behind.
+    """
+    spark = make_job().spark
+    before = scratch_entries(spark)
     for inbox in inboxes:
         inbox.deliver(inbox.thirds[0])
     make_job().catch_up()
     for inbox in inboxes:
         inbox.deliver(inbox.thirds[1], inbox.thirds[2] + inbox.thirds[0][:9])
     crash_before(commit, make_job())
-    return make_job().catch_up(files_per_batch=1)
+    result = make_job().catch_up(files_per_batch=1)
+    assert scratch_entries(spark) <= before
+    return result
 
 
 def test_feed_ingestion(spark, odd_dir, feed, tmp_path):
@@ -181,6 +195,25 @@ def test_error_monitor_matches_early_scores_and_keeps_untouched_days(spark, new,
     assert sorted(map(tuple, job.catch_up().collect())) == expected
 
 
+def test_error_monitor_reads_only_the_days_that_a_batch_touches(spark, new, feed, tmp_path):
+    archive = made_up.write(tmp_path / "archive", [comment("old", score=5)])
+    job = ErrorMonitor(spark, archive, new.path, feed.path, f"{tmp_path}/out")
+    new.deliver([comment(f"n{k}", date=JULY - timedelta(days=k)) for k in range(1, 31)])
+    job.catch_up()
+    new.deliver([comment("lost date", date=datetime(1970, 1, 1)), comment("current")])
+    with recorded_steps() as steps:
+        result = job.catch_up()
+    assert sum(scanned_files(step, "/events/") for step in steps) == 2
+    assert [row.n_comments for row in result.collect()] == [1] * 32
+
+
+def test_one_changed_comment_is_enough_to_train_a_candidate(spark, feed, tmp_path):
+    archive = made_up.write(tmp_path / "archive", made_up.plain_comments(150))
+    feed.deliver([fetch(1, 1, "c0", "edited", 3)])
+    job = ModelRefresh(spark, archive, feed.path, f"{tmp_path}/out", forest=ForestSettings(2, 2))
+    assert sorted(row.version for row in job.catch_up().collect()) == [0, 1]
+
+
 def test_the_model_is_replaced_only_by_a_better_one(spark, feed, tmp_path):
     def verdict(number):
         return ("good", 50) if number % 2 else ("bad", 0)
