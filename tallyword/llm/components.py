@@ -3,29 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.sources.scratch import materialize, stage
+from tallyword.sources.scratch import RollingStage, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The `root`, the smallest node reachable, of each `node` of the links (`high`, `low`).
+    """The `root`, the smallest node reachable, of each `node` of the links (`high` > `low`).
 
-    In every pass each node picks its smallest neighbour as parent. The link to the parent moves on
-    to the grandparent and any other link moves to the parents of its ends, so paths halve until
-    only stars are left. Each pass is written to shared storage. Both sides of its joins are plain
-    shuffles, which lets adaptive execution split the partition of a hub.
+    Paths are halved until only stars are left, and each pass is written to shared storage.
     """
-    links = stage(links.where("high > low").select("high", "low").distinct())
-    while True:
-        parents = materialize(links.groupBy("high").agg(F.min("low").alias("parent")))
-        ends = links.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
-        one = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
-        other = F.coalesce("low_parent", "low")
-        moved = ends.where(one != other).select(
-            F.greatest(one, other).alias("high"),
-            F.least(one, other).alias("low"),
-            ((one != F.col("high")) | (other != F.col("low"))).alias("moved"),
-        )
-        links = stage(moved.groupBy("high", "low").agg(F.max("moved").alias("moved")))
-        if links.where("moved").isEmpty():
-            roots = links.select("low", "low").distinct()
-            return links.drop("moved").union(roots).toDF("node", "root")
+    passes = RollingStage(links.sparkSession)
+    links = passes.advance(links.distinct)
+    while not _are_stars(links):
+        links = passes.advance(_shorten_paths, links)
+    roots = links.select("low", "low").distinct()
+    return links.union(roots).toDF("node", "root")
+
+
+def _shorten_paths(links: DataFrame) -> DataFrame:
+    """Let each node pick its smallest neighbour as parent, and move the links up.
+
+    The link to the parent moves on to the grandparent, and any other link to the parents of its
+    ends. Both sides of the joins are plain shuffles, so adaptive execution can split up a hub.
+    """
+    parents = materialize(links.groupBy("high").agg(F.min("low").alias("parent")))
+    ends = links.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
+    one = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
+    other = F.coalesce("low_parent", "low")
+    moved = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return ends.where(one != other).select(*moved).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has any link besides the one to its parent."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("has_parent", "node"))
+    is_inner = (F.max("has_parent") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
