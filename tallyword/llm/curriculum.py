@@ -65,8 +65,8 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     a source ends within half a document of its target.
 
     A null source is a source of its own. A null, empty or blank text has size 0 and is never taken.
-    Every row is returned and queues on its own, repeated rows and null ids too. Neither partitioning
-    nor a rerun changes the result. Other columns are ignored, and an empty table gives no rows.
+    Every row is returned and queues on its own, repeated rows and null ids too. Partitioning and
+    reruns don't change the result. Other columns are ignored, and an empty table gives no rows.
     """
     planned = _with_positions(stage(docs.select(*_queue_columns(curriculum))), curriculum)
     taken = (F.col("size") * F.size("positions")).alias("taken")
@@ -100,8 +100,8 @@ def _queue_columns(curriculum: Curriculum) -> list[Column]:
 def _with_positions(queued: DataFrame, curriculum: Curriculum) -> DataFrame:
     """Add `source_size`, `target` and `positions`.
 
-    A source's queue is cut into stretches by the leading bits of the draws. Running totals are taken
-    over the sums of the stretches, and then inside each, so no task sees a whole source.
+    A source's queue is cut into stretches by the leading bits of the draws. Running totals are
+    taken over the sums of the stretches, and then inside each, so no task sees a whole source.
     """
     stretch = F.shiftright("draw", 62 - shuffle_partitions(queued).bit_length())
     queued = queued.withColumn("stretch", stretch)

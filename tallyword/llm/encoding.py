@@ -98,9 +98,9 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        added = tokenizer.get_added_tokens_decoder().values()
         self._opens_word = np.arange(256) > ord(" ")
-        self._opens_word[_WIDE_SPACE_LEADS + added] = False
+        self._opens_word[_WIDE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset in them."""

@@ -53,8 +53,8 @@ class _Visit(NamedTuple):
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """From `page_id`, `url` and `html` to `page_id`, `url`, `text` and `n_chars`.
 
-    The text is the article's blocks, joined by blank lines. `partner_id` is the page it was compared
-    with, and `n_shared_lines` the length of their longest common subsequence of lines.
+    The text is the article's blocks, joined by blank lines. `partner_id` is the page it was
+    compared with, and `n_shared_lines` the length of their longest common subsequence of lines.
 
     Null or empty HTML gives an empty text, and long pages are read whole. A page that has no usable
     URL, is alone on its host or has only copies nearby gets no partner and is cleaned by its markup

@@ -39,7 +39,7 @@ def near_duplicate_groups(
 
     A null, empty or blank text has no shingles and is linked with nothing. Every row is returned:
     rows that share an id are judged by their own texts, and repeated rows get the same answer. A
-    null id counts as larger than any other. Other columns are ignored; an empty table gives no rows.
+    null id counts as the largest. Other columns are ignored, and an empty table gives no rows.
     """
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return _grouped(docs, minhash, block_size).select("doc_id", "n_shingles", "component_id", kept)

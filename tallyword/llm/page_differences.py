@@ -33,7 +33,8 @@ def common_subsequence(own: Sequence[Hashable], other: Sequence[Hashable]) -> se
     stripes = [(start, row) for start, row in rows if start % _ROWS_PER_STRIPE == 0]
     aligned, remaining = set(), full
     for start, first_row in reversed(stripes):
-        stripe = list(accumulate(other[start : start + _ROWS_PER_STRIPE], advance, initial=first_row))
+        items = other[start : start + _ROWS_PER_STRIPE]
+        stripe = list(accumulate(items, advance, initial=first_row))
         for row, row_before in zip(stripe[:0:-1], stripe[-2::-1], strict=True):
             rises = ~row & remaining
             if rises.bit_count() > (~row_before & remaining).bit_count():
@@ -121,7 +122,8 @@ def _article_region(page: Page, remaining: list[int]) -> Region:
     whole = Region(0, len(page.lines), Kind.PLAIN)
     if headline is None:
         marked = [region for region in page.regions if region.kind is Kind.ARTICLE]
-        return max((one for one in marked if 3 * inside(one) >= size[-1]), key=inside, default=whole)
+        large = [region for region in marked if 3 * inside(region) >= size[-1]]
+        return max(large, key=inside, default=whole)
     around = (region for region in page.regions if region.start <= headline < region.stop)
     fitting = (one for one in around if one.kind is Kind.ARTICLE or 3 * inside(one) >= size[-1])
     return next(fitting, whole)

@@ -50,7 +50,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def with_text_columns(
     docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
-    """Add the columns that `compute` derives from a slice of texts. Only the text leaves the JVM."""
+    """Add the columns that `compute` derives from slices of text. Only the text leaves the JVM."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

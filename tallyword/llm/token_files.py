@@ -7,7 +7,8 @@ A chunk holds a fixed number of ids, or fewer at the end of a shard. Its ids are
 planes, the lowest bit or byte of every id first, and each plane is one Zstandard frame. Planes
 above the chunk's largest id are left out. All numbers are little-endian:
 
-    "TWP1" | u32 ids | u32 CRC-32 of the ids | u8 bits per plane | u8 planes | u32 frame sizes | frames
+    "TWP1" | u32 ids | u32 CRC-32 of the ids | u8 bits per plane | u8 planes
+    u32 size of each frame | the frames
 
 Every task attempt writes a shard under a name of its own, and the index, which appears last and at
 once, names those of the attempts that succeeded. What a lost executor leaves is never read.

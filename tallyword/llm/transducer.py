@@ -127,8 +127,8 @@ def running_counts(transducer: Transducer, chunks: np.ndarray) -> np.ndarray:
     exits, emitted = _state_maps(transducer, chunks)
     distance = 1
     while distance < len(chunks):
-        entered = exits[:-distance]
-        emitted[distance:] = emitted[:-distance] + np.take_along_axis(emitted[distance:], entered, 1)
+        entered, before = exits[:-distance], emitted[:-distance]
+        emitted[distance:] = before + np.take_along_axis(emitted[distance:], entered, 1)
         exits[distance:] = np.take_along_axis(exits[distance:], entered, 1)
         distance *= 2
     return emitted[:, 0]
