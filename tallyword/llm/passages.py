@@ -1,5 +1,6 @@
 """Texts as bags of passages, and each passage as a vector."""
 
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -7,15 +8,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyword.llm.tasks import offsets_of, places_within, to_bytes
-from tallyword.llm.words import Words, in_repeated_window, split_words
+from tallyword.llm.words import Words, in_repeated_window, split_words, string_hashes
 
 PASSAGE_WORDS = 48
 # A very long text gets longer passages instead of more, which bounds a bag and loses no word.
 MOST_PASSAGES = 64
 
-# The ways in which a word is classified, and how many classes each has.
-_N_CLASSES = {"first": 8, "last": 8, "length": 12, "case": 4, "repeat": 8, "word": 32}
-N_FEATURES = sum(_N_CLASSES.values()) + 1
+WORD_BUCKETS = 2**18
+
+# The ways in which a word is classified by its form, and how many classes each has.
+_N_CLASSES = {"first": 8, "last": 8, "length": 12, "case": 4, "repeat": 8}
+N_FEATURES = sum(_N_CLASSES.values()) + 4
 
 
 class Bags(NamedTuple):
@@ -25,17 +28,28 @@ class Bags(NamedTuple):
     sizes: np.ndarray
 
 
-def encode_passages(texts: pa.Array) -> Bags:
+def word_buckets(words: Words) -> np.ndarray:
+    """Each word's hash bucket, whatever its case and the punctuation around it."""
+    bare = pc.utf8_lower(pc.ascii_trim(words.vocabulary, punctuation))
+    return (string_hashes(bare) % WORD_BUCKETS).astype(np.int64)[words.entries]
+
+
+def encode_passages(texts: pa.Array, evidence: np.ndarray) -> Bags:
     """Cut each text into passages of equal word count; a text without words is one zero vector.
 
-    A vector holds the roots of the shares of its words in each class, and its logarithmic length.
+    A vector holds the passage's logarithmic length, the mean and both extremes of its words'
+    `evidence`, which is looked up by bucket, and the root of their share in each class of form.
     """
     words = split_words(texts)
     sizes = np.clip(-(-words.per_text // PASSAGE_WORDS), 1, MOST_PASSAGES)
     in_text = places_within(words.per_text) * sizes[words.owners] // words.per_text[words.owners]
     passages, n_passages = offsets_of(sizes)[words.owners] + in_text, int(sizes.sum())
     n_words = np.bincount(passages, minlength=n_passages)[:, None]
-    features = [np.log1p(n_words)]
+    of_words, wording = evidence[word_buckets(words)], np.zeros((3, n_passages), evidence.dtype)
+    for row, combine in zip(wording, (np.add, np.minimum, np.maximum), strict=True):
+        combine.at(row, passages, of_words)
+    wording[0] /= np.maximum(n_words[:, 0], 1)
+    features = [np.log1p(n_words), wording.T]
     for name, classes in _classify(words, passages).items():
         width = _N_CLASSES[name]
         counts = np.bincount(passages * width + classes, minlength=n_passages * width)
@@ -58,7 +72,6 @@ def _classify(words: Words, passages: np.ndarray) -> dict[str, np.ndarray]:
         "length": length[entries],
         "case": (2 * np.asarray(is_upper) + np.asarray(is_lower))[entries],
         "repeat": 4 * in_repeated_window(words, 4) + 2 * recurs + echoes,
-        "word": (words.hashes % _N_CLASSES["word"]).astype(np.int64),
     }
 
 

@@ -1,10 +1,12 @@
 """A quality score learned from document labels, by attention over each document's passages.
 
 Labels say nothing about single passages. The attention weights learn which of them decide, so a
-stretch of junk is not averaged away by the prose around it.
+stretch of junk is not averaged away by the prose around it. A passage is described by the form of
+its words and by what each word says about the label.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.llm.attention import AttentionModel, Training, fit_attention
-from tallyword.llm.passages import N_FEATURES, Bags, encode_passages
+from tallyword.llm.passages import N_FEATURES, WORD_BUCKETS, Bags, encode_passages, word_buckets
 from tallyword.llm.tasks import (
     Columns,
     document_id,
@@ -24,63 +26,120 @@ from tallyword.llm.tasks import (
     whole_text,
     with_text_columns,
 )
+from tallyword.llm.words import split_words
+from tallyword.sources.scratch import scratch_scope, stage
 
+# A word's evidence is made of labels, so a training document takes it from the other folds only.
+_FOLDS = 5
+# Each word starts out with this many documents of average quality, which tames the rare ones.
+_PRIOR_DOCUMENTS = 8
 _VECTOR_BYTES = N_FEATURES * np.dtype(np.float16).itemsize
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """The network, and each word bucket's evidence: its log odds of label 1 against the average."""
+
+    evidence: np.ndarray
+    network: AttentionModel
+
+
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, training: Training = Training()
-) -> AttentionModel:
+) -> QualityModel:
     """Learn from the `labels` (`doc_id`, `quality` 0 or 1) of at most `max_documents` documents.
 
-    The sample is fixed by a hash of the id. Executors encode its whole texts, and only the vectors,
-    at most 10 KB per document, are collected. Labels with a null in either column or without a
-    document are ignored, an id's labels are averaged, and of its texts the first in order is used.
+    The sample is fixed by a hash of the id. Executors count and encode its whole texts, and only
+    the counts per bucket and the vectors, at most 6 KB per document, are collected. Labels with a
+    null in either column or without a document are ignored, an id's labels are averaged, and of its
+    texts the first in order is used.
+    """
+    with scratch_scope(docs.sparkSession):
+        examples = stage(_sample(docs, labels, max_documents, training.seed))
+        by_fold = _count_words(examples)
+        totals = by_fold.sum(axis=0)
+        bags, targets = _encode(examples, [_evidence(totals - counts) for counts in by_fold])
+    return QualityModel(_evidence(totals), fit_attention(bags, targets, training))
+
+
+def with_quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Add `score`, the chance of label 1, and `attention`, the weights of the passages in order.
+
+    Both come from the whole text alone, without a shuffle. A null or empty text is scored as one
+    empty passage, and a model trained on nothing gives 0.5. Every row is kept, whatever its id, so
+    repeated rows stay repeated and an empty table stays empty. Input columns of those two names
+    are replaced.
     """
-    draw = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
-    sample = (
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(texts: pa.Array) -> Columns:
+        bags = encode_passages(texts, shared.value.evidence)
+        result = shared.value.network.forward(bags)
+        weights = pa.ListArray.from_arrays(offsets_of(bags.sizes), result.weights[:, 0])
+        # The last bits of a matrix product depend on the rows that it is computed with.
+        return {"score": result.scores.round(9), "attention": weights}
+
+    return with_text_columns(docs, score, "score double, attention array<double>")
+
+
+def _sample(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
+    chosen = (
         labels.select(document_id(), "quality")
         .dropna()
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(docs.select(document_id()).distinct(), "doc_id", "left_semi")
-        .orderBy(*draw)
-        .limit(max_documents)
+        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+        .limit(size)
     )
-    examples = (
+    return (
         docs.select(document_id(), whole_text())
-        .join(F.broadcast(sample), "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
+        .withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
     )
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+
+def _count_words(examples: DataFrame) -> np.ndarray:
+    """How many documents use each word bucket, as an array by fold, label and bucket."""
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches):
-            vectors, sizes = encode_passages(batch["text"])
-            bags = from_bytes(vectors, offsets_of(sizes) * _VECTOR_BYTES)
-            yield {"doc_id": batch["doc_id"], "label": batch["label"], "bag": bags}
+            words = split_words(batch["text"])
+            uses = pa.array(words.owners * WORD_BUCKETS + word_buckets(words)).unique().to_numpy()
+            owners, buckets = np.divmod(uses, WORD_BUCKETS)
+            folds, labels = batch["fold"].take(owners), batch["label"].take(owners)
+            yield {"fold": folds, "label": labels, "bucket": buckets}
 
-    encoded = map_batches(examples, encode, "doc_id bigint, label double, bag binary")
-    table = encoded.toArrow().sort_by("doc_id")
-    data, bounds = to_bytes(table["bag"].combine_chunks())
-    bags = Bags(data.view(np.float16).reshape(-1, N_FEATURES), np.diff(bounds) // _VECTOR_BYTES)
-    return fit_attention(bags, table["label"].to_numpy(), training)
+    uses = map_batches(examples, list_words, "fold int, label double, bucket int")
+    sums = uses.groupBy("fold", "bucket").agg(F.sum(1 - F.col("label")), F.sum("label")).toArrow()
+    folds, buckets, *by_label = (column.to_numpy() for column in sums.columns)
+    counts = np.zeros((_FOLDS, 2, WORD_BUCKETS), np.float32)
+    counts[folds, :, buckets] = np.column_stack(by_label)
+    return counts
 
 
-def with_quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """Add `score`, the chance of label 1, and `attention`, the weights of the passages in order.
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    bad, good = np.log1p(counts / (_PRIOR_DOCUMENTS * totals / totals.sum()))
+    return good - bad
 
-    Both come from the whole text alone, without a shuffle. A null or empty text is scored as one
-    empty passage, and a model trained on nothing gives 0.5. Every row is kept, whatever its id, so
-    repeated rows stay repeated and an empty table stays empty. Input columns of those two names
-    are replaced.
-    """
 
-    def score(texts: pa.Array) -> Columns:
-        bags = encode_passages(texts)
-        result = model.forward(bags)
-        weights = pa.ListArray.from_arrays(offsets_of(bags.sizes), result.weights[:, 0])
-        # The last bits of a matrix product depend on the rows that it is computed with.
-        return {"score": result.scores.round(9), "attention": weights}
+def _encode(examples: DataFrame, evidence_by_fold: list[np.ndarray]) -> tuple[Bags, np.ndarray]:
+    shared = examples.sparkSession.sparkContext.broadcast(evidence_by_fold)
 
-    return with_text_columns(docs, score, "score double, attention array<double>")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches):
+            folds = batch["fold"].to_numpy()
+            for fold in np.unique(folds):
+                rows = batch.filter(folds == fold)
+                vectors, sizes = encode_passages(rows["text"], shared.value[fold])
+                bags = from_bytes(vectors, offsets_of(sizes) * _VECTOR_BYTES)
+                yield {"doc_id": rows["doc_id"], "label": rows["label"], "bag": bags}
+
+    encoded = map_batches(examples, encode, "doc_id bigint, label double, bag binary")
+    table = encoded.toArrow().sort_by("doc_id")
+    data, bounds = to_bytes(table["bag"].combine_chunks())
+    bags = Bags(data.view(np.float16).reshape(-1, N_FEATURES), np.diff(bounds) // _VECTOR_BYTES)
+    return bags, table["label"].to_numpy()

@@ -36,10 +36,15 @@ def split_words(texts: pa.Array) -> Words:
     owners = pc.list_parent_indices(lists).to_numpy()[is_word]
     encoded = parts.dictionary_encode()
     entries = encoded.indices.to_numpy()[is_word]
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    hashes = string_hashes(encoded.dictionary)[entries]
     per_text = np.bincount(owners, minlength=len(texts))
-    return Words(encoded.dictionary, entries, hashes[entries], owners, per_text)
+    return Words(encoded.dictionary, entries, hashes, owners, per_text)
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

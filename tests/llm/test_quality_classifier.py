@@ -1,6 +1,7 @@
 """The attention model's gradients, what it attends to, and its held-out accuracy."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from tallyword.llm import queries
 from tallyword.llm.attention import Training, fit_attention
-from tallyword.llm.passages import MOST_PASSAGES, PASSAGE_WORDS, Bags, encode_passages
+from tallyword.llm.passages import MOST_PASSAGES, PASSAGE_WORDS, WORD_BUCKETS, Bags, encode_passages
 from tallyword.llm.quality_classifier import train_quality_model, with_quality_scores
 from tallyword.session import small_table
 from tests.llm.made_up import document, frame, prose
@@ -34,14 +35,21 @@ def test_gradients_equal_finite_differences():
             model.layers[name][cell] -= 1e-7
 
 
-def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
+# Made-up junk: a passage is shouted, or has one telltale word of an ordinary form.
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        pytest.param(lambda text: text.upper().replace(" ", "!! "), id="form"),
+        pytest.param(lambda text: re.sub(r" \w+", " spam", text, count=1), id="wording"),
+    ],
+)
+def test_attention_finds_the_one_bad_passage_from_document_labels(spark, spoil):
     rng, rows, spoiled = random.Random(0), [], {}
     for doc_id in range(300):
         passages = [prose(rng, PASSAGE_WORDS) for _ in range(8)]
         if doc_id % 2:
-            # Made-up junk: one passage is shouted.
             place = spoiled[doc_id] = rng.randrange(8)
-            passages[place] = passages[place].upper().replace(" ", "!! ")
+            passages[place] = spoil(passages[place])
         rows.append(document(doc_id, " ".join(passages)))
     docs, labels = frame(spark, rows), [(doc_id, 1 - doc_id % 2) for doc_id in range(200)]
     model = train_quality_model(docs, small_table(spark, labels, LABELS), max_documents=150)
@@ -52,7 +60,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
 
 
 def test_passages_cover_every_word_of_a_long_text():
-    vectors, sizes = encode_passages(pa.array(["", "w " * 49, "w " * 6_399 + "END"]))
+    texts = pa.array(["", "w " * 49, "w " * 6_399 + "END"])
+    vectors, sizes = encode_passages(texts, np.ones(WORD_BUCKETS))
     assert sizes.tolist() == [1, 2, MOST_PASSAGES] and not vectors[0].any()
     assert np.expm1(vectors[:, 0].astype(float)).round().tolist() == [0, 25, 24, *[100] * 64]
     assert (vectors[-2] == vectors[-3]).all() and (vectors[-1] != vectors[-2]).any()
@@ -63,7 +72,7 @@ def test_odd_rows_and_labels(spark, odd_docs, odd_rows):
     table, training = small_table(spark, labels, LABELS), Training(steps=20)
     layouts = odd_docs, odd_docs.coalesce(1)
     models = [train_quality_model(docs, table, 10, training) for docs in layouts]
-    assert (models[0].layers["encoder"] == models[1].layers["encoder"]).all()
+    assert (models[0].network.layers["encoder"] == models[1].network.layers["encoder"]).all()
     scores = [row.score for row in with_quality_scores(odd_docs, models[0]).drop("text").collect()]
     assert len(scores) == len(odd_rows) and all(0 <= score <= 1 for score in scores)
 
