@@ -1,6 +1,6 @@
 """The main text of a page: what remains when it is compared with a page of the same template."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Sequence
 from itertools import accumulate
 
@@ -47,16 +47,17 @@ def common_subsequence(own: Sequence[Hashable], other: Sequence[Hashable]) -> se
 def shared_lines(page: Page, partner: Page) -> set[int] | None:
     """The page's lines that align with the partner's, or None if the partner is a copy of it.
 
-    A copy would take the article away with the template. It leaves the page no text of its own,
-    or has the same title and headline and most of the text.
+    A copy would take the article away with the template. It has the very same content, or the same
+    title and headline and most of the text.
     """
     shared = common_subsequence(*([line.text for line in one.lines] for one in (page, partner)))
     content = _content(page)
     own_size = sum(len(page.lines[place].text) for place in content if place not in shared)
     is_mostly_shared = 2 * own_size < sum(len(page.lines[place].text) for place in content)
-    headlines = [place for place in content if page.lines[place].tag == "h1"]
+    headlines = _headlines(page, content)
     is_namesake = headlines and shared.issuperset(headlines) and page.title == partner.title
-    return None if own_size == 0 or (is_namesake and is_mostly_shared) else shared
+    is_twin = own_size == 0 and len(_content(partner)) == len(content)
+    return None if is_twin or (is_namesake and is_mostly_shared) else shared
 
 
 def main_text(page: Page, shared: set[int]) -> str:
@@ -71,7 +72,7 @@ def main_text(page: Page, shared: set[int]) -> str:
         for place in _content(page)
         if place not in shared or (in_article[place] and page.lines[place].tag in PROSE)
     ]
-    start, stop, _ = _article_region(page, remaining)
+    start, stop, *_ = _article_region(page, remaining)
     return "\n\n".join(page.lines[place].text for place in remaining if start <= place < stop)
 
 
@@ -94,44 +95,57 @@ def _content(page: Page) -> list[int]:
     in_header, in_suspect = covered_by(Kind.HEADER, True), covered_by(Kind.SUSPECT, True)
 
     def is_content(place: int) -> bool:
-        _, tag, is_linked = lines[place]
+        text, tag, is_linked, _ = lines[place]
         if in_furniture[place] or in_suspect[place]:
             return False
         if in_header[place]:
-            is_titled = tag == "h1" and page.title.startswith(lines[place].text)
+            is_titled = tag == "h1" and page.title.startswith(text)
             return is_titled or (in_article[place] and tag in HEADINGS)
         return not is_linked or (in_article[place] and (tag == "p" or tag in HEADINGS))
 
     return list(filter(is_content, range(len(lines))))
 
 
+def _headlines(page: Page, places: list[int]) -> list[int]:
+    """The lines that are top-level headings, or else lesser ones that the title repeats."""
+    headings = [place for place in places if page.lines[place].tag in HEADINGS]
+    top_level = [place for place in headings if page.lines[place].tag == "h1"]
+    return top_level or [place for place in headings if page.lines[place].text in page.title]
+
+
 def _article_region(page: Page, remaining: list[int]) -> Region:
     """The element that holds the article, which leaves out unmarked comments and teasers.
 
-    It is the innermost one around the headline that is marked as an article or holds a third of the
-    remaining text. Without a headline it is the largest such marked element, or the whole page.
+    It is the innermost one around the headline that is marked as an article, or else that has
+    enough text and is not continued by another of its style. Enough is a third of what remains, or
+    as much as the fullest container. Without a headline it is the largest marked element with
+    enough text. Failing all that, it is the whole page.
     """
-    headline = next((place for place in remaining if page.lines[place].tag == "h1"), None)
+    headline = min(_headlines(page, remaining), default=None)
     body = set(remaining) - {headline}
     lines = enumerate(page.lines)
     size = [0, *accumulate(len(line.text) * (place in body) for place, line in lines)]
+    by_container: Counter[int] = Counter()
+    for place in body:
+        by_container[page.lines[place].container] += len(page.lines[place].text)
+    enough = min(size[-1] / 3, max(by_container.values(), default=0))
 
     def inside(region: Region) -> int:
         return size[region.stop] - size[region.start]
 
-    whole = Region(0, len(page.lines), Kind.PLAIN)
+    whole = Region(0, len(page.lines))
+    large = [region for region in page.regions if inside(region) >= enough]
     if headline is None:
-        marked = [region for region in page.regions if region.kind is Kind.ARTICLE]
-        large = [region for region in marked if 3 * inside(region) >= size[-1]]
-        return max(large, key=inside, default=whole)
-    around = (region for region in page.regions if region.start <= headline < region.stop)
-    fitting = (one for one in around if one.kind is Kind.ARTICLE or 3 * inside(one) >= size[-1])
-    return next(fitting, whole)
+        return max((one for one in large if one.kind is Kind.ARTICLE), key=inside, default=whole)
+    last_start = {one.style: one.start for one in page.regions if one.style and inside(one)}
+    marked = [region for region in page.regions if region.kind is Kind.ARTICLE]
+    complete = [region for region in large if last_start.get(region.style, 0) < region.stop]
+    return next((one for one in marked + complete if one.start <= headline < one.stop), whole)
 
 
 def _covered(page: Page, regions: Iterable[Region]) -> list[bool]:
     changes = [0] * (len(page.lines) + 1)
-    for start, stop, _ in regions:
+    for start, stop, *_ in regions:
         changes[start] += 1
         changes[stop] -= 1
     return [depth > 0 for depth in accumulate(changes)]

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from enum import Enum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements, by what they mean for a page's text.
@@ -32,6 +33,8 @@ _FURNITURE_WORDS = set(
     " popup modal newsletter subscribe signup ad ads advert adverts advertisement advertising"
     " sponsor sponsored promo comment comments replies disqus".split()
 )
+# Words by which a name tells of something else, as in "has-sidebar" or "tag-cookies".
+_QUALIFIERS = {"has", "with", "no", "tag", "category"}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -40,19 +43,24 @@ Kind = Enum("Kind", "PLAIN ARTICLE HEADER FURNITURE SUSPECT")
 
 
 class Line(NamedTuple):
-    """The text of one block, the block's tag, and whether nearly all of the text is links."""
+    """The text of one block, the block's tag, and whether most of the text is links.
+
+    Paragraphs that stand side by side in one element have the same `container`.
+    """
 
     text: str
     tag: str
     is_linked: bool
+    container: int
 
 
 class Region(NamedTuple):
-    """An element, as the range of the lines inside it."""
+    """An element, as the range of the lines inside it. Elements of one sort have one `style`."""
 
     start: int
     stop: int
-    kind: Kind
+    kind: Kind = Kind.PLAIN
+    style: str = ""
 
 
 @dataclass
@@ -79,7 +87,8 @@ def _kind(tag: str, attributes: dict[str, str]) -> Kind:
         return Kind.FURNITURE
     # The id of a heading is usually made from its wording, and says nothing of its purpose.
     names = attributes.get("class", "") + " " + attributes.get("id", "") * (tag not in HEADINGS)
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    by_name = (set(map(str.lower, _NAME_WORD.findall(name))) for name in names.split())
+    words = set().union(*filter(_QUALIFIERS.isdisjoint, by_name))
     if tag == "form" or words & _FURNITURE_WORDS:
         return Kind.SUSPECT
     if tag == "header" or "header" in words:
@@ -88,11 +97,20 @@ def _kind(tag: str, attributes: dict[str, str]) -> Kind:
     return Kind.ARTICLE if is_article or attributes.get("itemprop") == "articleBody" else Kind.PLAIN
 
 
+class _Element(NamedTuple):
+    tag: str
+    first_line: int
+    kind: Kind
+    style: str
+    container: int
+
+
 class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.page = Page()
-        self._open: list[tuple[str, int, Kind]] = []
+        self._open = [_Element("body", 0, Kind.PLAIN, "", 0)]
+        self._containers = count(1)
         self._n_open: Counter[str] = Counter()
         self._n_unread = 0
         self._link_depth: int | None = None
@@ -105,9 +123,11 @@ class _PageReader(HTMLParser):
             self._end_line()
             if self._innermost() == "p" or (tag in _SELF_ENDING and self._innermost() == tag):
                 self._close_element()
-            self._open_element(tag, _kind(tag, {name: value or "" for name, value in attrs}))
+            attributes = {name: value or "" for name, value in attrs}
+            style = attributes.get("class", tag if tag == "section" else "")
+            self._open_element(tag, _kind(tag, attributes), style)
         elif tag in _UNREAD:
-            self._open_element(tag, Kind.PLAIN)
+            self._open_element(tag, Kind.PLAIN, "")
         elif tag == "a" and any(name == "href" for name, _ in attrs):
             self._link_depth = len(self._open)
         elif tag == "hr" or (tag == "br" and self._after_break):
@@ -135,27 +155,29 @@ class _PageReader(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        while self._open:
+        while len(self._open) > 1:
             self._close_element()
         self._end_line()
 
     def _innermost(self) -> str:
-        return self._open[-1][0] if self._open else "body"
+        return self._open[-1].tag
 
-    def _open_element(self, tag: str, kind: Kind) -> None:
-        self._open.append((tag, len(self.page.lines), kind))
+    def _open_element(self, tag: str, kind: Kind, style: str) -> None:
+        is_paragraph = tag in PROSE and tag not in ("article", "li", "td")
+        container = self._open[-1].container if is_paragraph else next(self._containers)
+        self._open.append(_Element(tag, len(self.page.lines), kind, style, container))
         self._n_open[tag] += 1
         self._n_unread += tag in _UNREAD
 
     def _close_element(self) -> str:
         self._end_line()
-        tag, start, kind = self._open.pop()
+        tag, start, kind, style, _ = self._open.pop()
         self._n_open[tag] -= 1
         self._n_unread -= tag in _UNREAD
         if self._link_depth is not None and self._link_depth > len(self._open):
             self._link_depth = None
         if start < len(self.page.lines):
-            self.page.regions.append(Region(start, len(self.page.lines), kind))
+            self.page.regions.append(Region(start, len(self.page.lines), kind, style))
         return tag
 
     def _end_line(self) -> None:
@@ -163,5 +185,6 @@ class _PageReader(HTMLParser):
             return
         if text := " ".join("".join(self._parts).split()):
             is_linked = 3 * self._linked_chars >= 2 * len(text)
-            self.page.lines.append(Line(text, self._innermost(), is_linked))
+            block = self._open[-1]
+            self.page.lines.append(Line(text, block.tag, is_linked, block.container))
         self._parts, self._linked_chars = [], 0

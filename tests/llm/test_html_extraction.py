@@ -58,6 +58,11 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other, stripe):
         ("<form class=has-sidebar><h1>T</h1><p>the story</p></form>", "T\n\nthe story"),
         ("<article><header><h1>T</h1></header><ul><li>a<li>b</ul></article><p>c", "T\n\na\n\nb"),
         ("<div><h1>T</h1><p>the story</p></div><div><p>a reply</p></div>", "T\n\nthe story"),
+        ("<title>T</title><div><h2>T</h2><p>story</div>" + "<div><p>ok</div>" * 9, "T\n\nstory"),
+        ("<div><div><h1>T</h1><p>Me</div><div><p>the story</div></div>", "T\n\nMe\n\nthe story"),
+        ("<section><h1>T</h1><p>most</section><section><p>end</section>", "T\n\nmost\n\nend"),
+        ("<article><div><h1>T</h1><p>most</div><p>end</article>", "T\n\nmost\n\nend"),
+        ("<div class='post has-comments tag-cookies'><p>x</p></div>", "x"),
         ("<p>x</p><section id=comments><article><p>a long reply</article></section>", "x"),
         ("<![if x]></div></p><p>x<button>b</button>y", "xy"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
@@ -73,6 +78,12 @@ def test_shared_prose_stays_only_inside_a_marked_article():
     assert main_text(one, page_differences.shared_lines(one, other)) == "First.\n\nA common quote."
 
 
+def test_a_page_that_is_all_template_has_no_text():
+    empty, full = (parse_page(unmarked_page("a.test", blocks)) for blocks in ([], ["A story."]))
+    assert main_text(empty, page_differences.shared_lines(empty, full)) == ""
+    assert page_differences.shared_lines(full, full) is None
+
+
 def test_templates_go_whatever_the_partitioning(spark, monkeypatch):
     rng, rows, expected = random.Random(0), [], {}
     for page_id in range(60):
