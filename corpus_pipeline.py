@@ -5,6 +5,8 @@ last return the columns they were given. Nulls, empty texts, repeated rows and e
 treated as the operators in `tallyword.llm` describe, and no documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tallyword.llm.near_duplicates import drop_near_duplicates
 from tallyword.llm.packing import pack_documents
 from tallyword.llm.queries import LEVELLING_CURRICULUM, SEQUENCE_TOKENS, read_corpus_table
 from tallyword.llm.tasks import unused_name
+from tallyword.session import start_session
+from tallyword.sources import files
 from tallyword.sources.scratch import scratch_path, scratch_scope
 
 
@@ -63,6 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     new folder `output` if one is named.
     """
     output = output or scratch_path(spark, "pieces")
+    files.require_unused(spark, output)
     docs = read_corpus_table(spark, sf_dir)
     with scratch_scope(spark):
         paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), output]
@@ -71,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 apply_stage(spark, docs, sf_dir).write.parquet(path)
             docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(start_session("corpus_pipeline"), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
