@@ -56,10 +56,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The text is the article's blocks, joined by blank lines. `partner_id` is the page it was
     compared with, and `n_shared_lines` the length of their longest common subsequence of lines.
 
-    Null or empty HTML gives an empty text, and long pages are read whole. A page that has no usable
-    URL, is alone on its host or has only copies nearby gets no partner and is cleaned by its markup
-    alone. Equally near URLs are ordered by id. Every row is returned, repeated rows and null ids
-    too. Other columns are ignored, and an empty table gives no rows.
+    Null or empty HTML gives an empty text, and long pages are read whole. A page without a usable
+    URL, or whose neighbours on its host are copies or share nothing, gets no partner and is cleaned
+    by its markup alone. Equal URLs are ordered by id. Every row is returned, repeated rows and null
+    ids too. Other columns are ignored, and an empty table gives no rows.
     """
     host, path, rest = (F.regexp_extract(whole_text("url"), _URL_PARTS, part) for part in (1, 2, 3))
     keyed = pages.select(
@@ -136,7 +136,10 @@ def _with_neighbours(visits: Iterable[_Visit]) -> Iterator[tuple[_Visit, list[_V
 
 
 def _nearest_partner(visit: _Visit, neighbours: Sequence[_Visit]) -> tuple[int | None, set[int]]:
-    """The neighbour with the longest common path that is no copy, and the lines shared with it."""
+    """The id of the page's partner, and the lines shared with it.
+
+    Of the neighbours that share a line but are no copy, it has the longest path in common.
+    """
 
     def common_length(other: _Visit) -> int:
         return len(os.path.commonprefix([visit.key, other.key]))

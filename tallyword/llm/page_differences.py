@@ -80,27 +80,30 @@ def _content(page: Page) -> list[int]:
     """The lines that neither the markup nor their links give away as furniture."""
     lines = page.lines
     size = [0, *accumulate(len(line.text) for line in lines)]
+    is_titled = [line.tag == "h1" and page.title.startswith(line.text) for line in lines]
     headlines = [0, *accumulate(line.tag == "h1" for line in lines)]
+    titles = [0, *accumulate(is_titled)]
 
-    def wraps_page(region: Region) -> bool:
-        inside = size[region.stop] - size[region.start]
-        has_headline = headlines[region.stop] > headlines[region.start]
-        return has_headline and 2 * inside > size[-1]
+    def is_wrapper(start: int, stop: int, kind: Kind) -> bool:
+        """Whether an element that is named like furniture holds the article after all."""
+        has_bulk = headlines[stop] > headlines[start] and 2 * (size[stop] - size[start]) > size[-1]
+        if kind is Kind.SUSPECT:
+            return has_bulk or titles[stop] > titles[start]
+        return has_bulk and kind is Kind.HEADER
 
-    def covered_by(kind: Kind, may_wrap: bool = False) -> list[bool]:
+    def covered_by(kind: Kind) -> list[bool]:
         regions = (region for region in page.regions if region.kind is kind)
-        return _covered(page, (one for one in regions if not (may_wrap and wraps_page(one))))
+        return _covered(page, (one for one in regions if not is_wrapper(one.start, one.stop, kind)))
 
     in_article, in_furniture = covered_by(Kind.ARTICLE), covered_by(Kind.FURNITURE)
-    in_header, in_suspect = covered_by(Kind.HEADER, True), covered_by(Kind.SUSPECT, True)
+    in_header, in_suspect = covered_by(Kind.HEADER), covered_by(Kind.SUSPECT)
 
     def is_content(place: int) -> bool:
-        text, tag, is_linked, _ = lines[place]
+        _, tag, is_linked, _ = lines[place]
         if in_furniture[place] or in_suspect[place]:
             return False
         if in_header[place]:
-            is_titled = tag == "h1" and page.title.startswith(text)
-            return is_titled or (in_article[place] and tag in HEADINGS)
+            return is_titled[place] or (in_article[place] and tag in HEADINGS)
         return not is_linked or (in_article[place] and (tag == "p" or tag in HEADINGS))
 
     return list(filter(is_content, range(len(lines))))

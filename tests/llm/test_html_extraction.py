@@ -62,6 +62,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other, stripe):
         ("<div><div><h1>T</h1><p>Me</div><div><p>the story</div></div>", "T\n\nMe\n\nthe story"),
         ("<section><h1>T</h1><p>most</section><section><p>end</section>", "T\n\nmost\n\nend"),
         ("<article><div><h1>T</h1><p>most</div><p>end</article>", "T\n\nmost\n\nend"),
+        ("<title>T</title><nav>a long menu</nav><div id=share><h1>T</h1>x</div>", "T\n\nx"),
         ("<div class='post has-comments tag-cookies'><p>x</p></div>", "x"),
         ("<p>x</p><section id=comments><article><p>a long reply</article></section>", "x"),
         ("<![if x]></div></p><p>x<button>b</button>y", "xy"),
