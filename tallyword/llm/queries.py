@@ -44,6 +44,34 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir), MinHash(threshold=0.85))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+  SELECT doc_id, regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x20\x09-\x0D]+') AS words
+  FROM documents
+), sets AS (
+  SELECT doc_id, list_distinct([array_to_string(words[i:i + 4], ' ')
+                                FOR i IN range(1, greatest(len(words) - 3, sign(len(words)) + 1))
+                               ]) AS shingles
+  FROM worded
+), members AS MATERIALIZED (
+  SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+  SELECT a.doc_id, b.doc_id AS other
+  FROM members a JOIN members b USING (shingle)
+  GROUP BY a.doc_id, b.doc_id, a.size, b.size
+  HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reachable AS (
+  SELECT doc_id, doc_id AS other FROM documents
+  UNION
+  SELECT reachable.doc_id, links.other FROM reachable JOIN links ON links.doc_id = reachable.other
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY 1) USING (doc_id)
+"""
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's verdict under line-first cleaning, with the figures behind it."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
@@ -97,8 +125,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document the levelling curriculum takes, and when."""
-    return plan_mix(read_corpus_table(spark, data_dir), LEVELLING_CURRICULUM)
+    """How much of each document the levelling curriculum takes, and when it is first due."""
+    plan = plan_mix(read_corpus_table(spark, data_dir), LEVELLING_CURRICULUM)
+    return plan.withColumn("first_position", F.get("positions", 0)).drop("positions")
 
 
 SOURCE_TARGETS_SQL = r"""

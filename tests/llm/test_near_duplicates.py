@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyword.llm import queries
 from tallyword.llm.components import connected_components
 from tallyword.llm.minhash import MinHash
 from tallyword.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallyword.session import small_table
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.made_up import document, edited, frame, prose, with_clashing_columns
 from tests.test_executor_loss import lose_executor
 
@@ -73,6 +75,11 @@ def test_one_row_of_each_group_stays(odd_docs, odd_rows):
     assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter(firsts)
 
 
+def test_sample_documents_equal_sql(spark, medium_dir):
+    expected = run_sql(queries.NEAR_DUPLICATE_GROUPS_SQL, medium_dir)
+    assert_same_rows(queries.near_duplicates(spark, medium_dir), expected)
+
+
 def test_no_documents(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 
