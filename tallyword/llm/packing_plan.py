@@ -6,13 +6,15 @@ speaks of runs of both, so its size depends on the capacity and never on the num
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 # The linear program stops when it is proven to be this close to its optimum.
 _OPTIMALITY_GAP = 1e-4
+# A plan whose sequences are this full leaves nothing worth trying for.
+_TIGHT = 0.9995
 
 
 class Slot(NamedTuple):
@@ -38,20 +40,29 @@ class _Run(NamedTuple):
 
 
 def plan_packing(
-    counts: Mapping[int, int], capacity: int, n_groups: int = 128, small_share: float = 1 / 4
+    counts: Mapping[int, int],
+    capacity: int,
+    n_groups: int = 128,
+    small_shares: Sequence[float] = (1 / 4, 1 / 8),
 ) -> list[Slot]:
     """Place `counts[length]` pieces of each length into few sequences.
 
-    Lengths above `small_share` of the capacity are rounded up to `n_groups` sizes, the best mix of
+    Lengths above a share of the capacity are rounded up to `n_groups` sizes, the best mix of
     configurations of those sizes is found, and actual lengths take the places of the rounded ones.
-    The small pieces, and what fractions of configurations leave over, follow by best fit.
+    The small pieces, and what fractions of configurations leave over, follow by best fit. Which of
+    the `small_shares` does best depends on the lengths, so they are tried until a plan is tight.
     """
-    plan = _Plan(counts, capacity)
-    large = {size: n for size, n in counts.items() if small_share * capacity < size < capacity}
-    for sizes, n_sequences in optimal_configurations(round_up(large, n_groups), capacity):
-        plan.substitute(sizes, n_sequences)
-    plan.best_fit_rest()
-    return plan.slots
+    n_tokens, plans = sum(length * n for length, n in counts.items()), []
+    for share in small_shares:
+        plan = _Plan(counts, capacity)
+        large = {size: n for size, n in counts.items() if share * capacity < size < capacity}
+        for sizes, n_sequences in optimal_configurations(round_up(large, n_groups), capacity):
+            plan.substitute(sizes, n_sequences)
+        plan.best_fit_rest()
+        plans.append(plan)
+        if n_tokens >= _TIGHT * capacity * (plan.n_sequences - 1):
+            break
+    return min(plans, key=lambda plan: plan.n_sequences).slots
 
 
 def round_up(counts: Mapping[int, int], n_groups: int) -> Counter[int]:
@@ -121,7 +132,7 @@ class _Plan:
         self._left = +Counter(counts)
         self._lengths = sorted(self._left)
         self._runs: list[_Run] = []
-        self._n_sequences = 0
+        self.n_sequences = 0
 
     def substitute(self, sizes: list[int], n_sequences: int) -> None:
         """Fill sequences of one configuration with actual lengths."""
@@ -166,8 +177,8 @@ class _Plan:
         return contents
 
     def _open(self, count: int) -> _Run:
-        self._n_sequences += count
-        return _Run(self._capacity, self._n_sequences - count, count)
+        self.n_sequences += count
+        return _Run(self._capacity, self.n_sequences - count, count)
 
     def _put(self, run: _Run, length: int, per_sequence: int) -> _Run:
         first_rank, n_pieces = self._counts[length] - self._left[length], run.count * per_sequence

@@ -51,8 +51,8 @@ def test_configurations_beat_best_fit_on_its_worst_case():
     counts = {510: 60, 270: 60, 260: 60, 230: 120}
     best = [([510, 260, 230], 60), ([270, 270, 230, 230], 30)]
     assert optimal_configurations(counts, 1000) == best
-    assert planned_sequences(counts, 1000, n_groups=5, small_share=0.2) == 90
-    assert planned_sequences(counts, 1000, small_share=1) == 110
+    assert planned_sequences(counts, 1000, n_groups=5) == 90
+    assert planned_sequences(counts, 1000, small_shares=[1]) == 110
 
 
 def test_plans_are_tight_and_do_not_grow_with_the_corpus():
