@@ -3,7 +3,8 @@
 A group is dealt into blocks, and each block gets a copy of the group's most central member, its
 pivot. Members that their block connects to the pivot are *settled*: they are all in one component,
 so links among them no longer matter. A huge group of near copies thus costs linear work. Only
-blocks of unsettled members then meet every other block, so no connection is lost.
+blocks of unsettled members then meet every other block, so no connection is lost. That second part
+grows with the product of the unsettled members and the group's size, but is spread over all tasks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
