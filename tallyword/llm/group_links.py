@@ -22,7 +22,11 @@ from tallyword.sources.scratch import stage
 
 # From the payloads of some members to the square matrix that says which of them are linked.
 Matcher = Callable[[Sequence[bytes]], np.ndarray]
+# From members to a table of those `node`s among which every link has at least one of its ends.
+Cover = Callable[[DataFrame], DataFrame]
 
+# Finding a cover costs about as much as letting this many blocks meet all others.
+_BLOCKS_WORTH_A_COVER = 8
 _TILE = ("group", "block", "other_block")
 _OUTCOME = {
     "group": "bigint",
@@ -34,11 +38,12 @@ _OUTCOME = {
 }
 
 
-def link_groups(members: DataFrame, match: Matcher) -> DataFrame:
+def link_groups(members: DataFrame, match: Matcher, cover: Cover | None = None) -> DataFrame:
     """Links (`high`, `low`) that connect what all matching pairs within the groups would connect.
 
     A member has `group`, `node`, `centrality`, a binary `payload`, its `load` as a share of one
-    block, and `group_load`, the sum of its group's loads. The members are read twice.
+    block, and `group_load`, the sum of its group's loads. The members are read twice. A `cover`
+    saves work where many members are unsettled, and never changes the result.
     """
     members = members.withColumn("n_blocks", F.ceil("group_load"))
     pivots = (
@@ -51,14 +56,26 @@ def link_groups(members: DataFrame, match: Matcher) -> DataFrame:
     blocks = members.withColumn("block", _dealt_into(F.col("n_blocks")))
     tiles = blocks.unionByName(pivots, allowMissingColumns=True)
     outcomes = stage(_compare(tiles.withColumn("other_block", F.col("block")), match))
-    if not outcomes.where("NOT settled").isEmpty():
-        outcomes = outcomes.union(_compare(_unsettled_tiles(outcomes), match))
+    split = outcomes.where("settled IS NOT NULL")
+    open_loads = split.where("NOT settled").groupBy("group").agg(F.sum("load").alias("load"))
+    if most_open := open_loads.agg(F.max("load")).first()[0]:
+        if cover and most_open > _BLOCKS_WORTH_A_COVER:
+            split = _settle_outside(split, cover(split))
+        outcomes = outcomes.union(_compare(_unsettled_tiles(split), match))
     return outcomes.where("node > root").selectExpr("node AS high", "root AS low")
 
 
-def _unsettled_tiles(outcomes: DataFrame) -> DataFrame:
+def _settle_outside(members: DataFrame, cover: DataFrame) -> DataFrame:
+    """Members outside a cover needn't meet either. Go by it where that leaves fewer open."""
+    marked = stage(members.join(cover.withColumn("in_cover", F.lit(True)), "node", "left"))
+    is_better = (F.count("in_cover") < F.count_if(~F.col("settled"))).alias("is_better")
+    groups = marked.groupBy("group").agg(is_better, F.count("*").alias("size"))
+    settled = F.when(F.col("is_better"), F.isnull("in_cover")).otherwise(F.col("settled"))
+    return lookup(marked, groups, ["group"], demand="size").withColumn("settled", settled)
+
+
+def _unsettled_tiles(members: DataFrame) -> DataFrame:
     """Deal split groups into blocks anew, the unsettled first, and pair those blocks with all."""
-    members = outcomes.where("settled IS NOT NULL")
     settled, block, partner = F.col("settled"), F.col("block"), F.col("partner")
     n_open, n_settled = F.col("n_open"), F.col("n_settled")
     groups = members.groupBy("group").agg(

@@ -9,6 +9,7 @@ Steps 2 and 3 go through `group_links`, so no bucket or cluster is capped or gat
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -78,7 +79,8 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     buckets = _bucket_members(candidates, block_size)
     clusters = connected_components(link_groups(buckets, minhash.may_match))
     suspects = stage(_cluster_members(candidates.join(clusters, "node"), texts, block_size))
-    components = connected_components(link_groups(suspects, minhash.match))
+    cover = partial(_mostly_shared, sizes=candidates.select("node", "n_shingles"), minhash=minhash)
+    components = connected_components(link_groups(suspects, minhash.match, cover))
     return sketches.join(_leaders(nodes, components), "digest", "left").selectExpr(
         "doc_id",
         "n_shingles",
@@ -148,6 +150,34 @@ def _cluster_members(clustered: DataFrame, texts: DataFrame, block_size: int) ->
     return payloads.join(broadcast_if_small(members), "row_key").dropDuplicates(["row_key"])
 
 
+def _mostly_shared(members: DataFrame, sizes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that have few shingles to themselves, as the smaller set of any link must.
+
+    At similarity t, it shares at least 2t / (1 + t) of its shingles. That rules out the many texts
+    of one template, which are alike but each have a part of their own.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches):
+            shingles, bounds = minhash.shingle_sets(batch["text"])
+            distinct, first, uses = np.unique(shingles, return_index=True, return_counts=True)
+            owners = batch["node"].take(np.searchsorted(bounds, first, "right") - 1)
+            yield {"shingle": distinct.view(np.int64), "node": owners, "uses": uses}
+
+    texts = members.select("node", F.col("payload").cast("string").alias("text"))
+    private = (
+        map_batches(texts, list_shingles, "shingle bigint, node bigint, uses bigint")
+        .groupBy("shingle")
+        .agg(F.sum("uses").alias("uses"), F.min("node").alias("node"))
+        .where("uses = 1")
+        .groupBy("node")
+        .count()
+    )
+    most_private = F.ceil(F.col("n_shingles") * (1 - minhash.threshold) / (1 + minhash.threshold))
+    counted = sizes.join(private, "node", "left")
+    return counted.where(F.zeroifnull("count") <= most_private).select("node")
+
+
 def _leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """For each set in a group of several rows, the id and row key of the group's first row."""
     members = materialize(

@@ -13,7 +13,7 @@ from tallyword.llm.components import connected_components
 from tallyword.llm.minhash import MinHash
 from tallyword.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallyword.session import small_table
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, recorded_steps, run_sql
 from tests.llm.made_up import document, edited, frame, prose, with_clashing_columns
 from tests.test_executor_loss import lose_executor
 
@@ -67,6 +67,18 @@ def test_groups_are_exact_although_split_into_blocks(spark, odd_rows, tight_budg
     assert Counter(map(tuple, result.collect())) == expected_rows(rows, 85)
 
 
+def test_links_are_found_among_many_texts_of_one_template(spark):
+    rng = random.Random(4)
+    template = prose(rng, 200)
+    texts = [f"{template} {prose(rng, rng.randint(30, 45))}" for _ in range(120)]
+    texts += [edited(rng, text, 1) for text in texts[:5]] + [f"{template} {prose(rng, 3)}"]
+    rows = [document(doc_id, text) for doc_id, text in enumerate(texts)]
+    with recorded_steps() as steps:
+        result = near_duplicate_groups(frame(spark, rows), MinHash(threshold=0.85), block_size=4)
+    assert Counter(map(tuple, result.collect())) == expected_rows(rows, 85)
+    assert any("in_cover" in step.columns for step in steps)
+
+
 def test_one_row_of_each_group_stays(odd_docs, odd_rows):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
