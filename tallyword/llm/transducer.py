@@ -138,8 +138,8 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray) -> tuple[np.ndarray,
     """For each chunk and each state it may be entered in: the way out, and the tokens emitted.
 
     All chunks are first read from the start state, then from the states in which that left their
-    predecessors, and so on until no chunk gets a new one; two rounds are usual. Column k is the
-    entry state of round k, and the way out is the column by which the next chunk is entered.
+    predecessors, and so on until no chunk gets a new one; two passes are usual. Column k is the
+    entry state of pass k, and the way out is the column by which the next chunk is entered.
     """
     n_chunks = len(chunks)
     entries, exits, emitted = [np.full(n_chunks + 1, START, np.int32)], [], []
