@@ -19,6 +19,9 @@ from tallyword.sources.scratch import shared_folder
 
 # NumPy needs tens of bytes per byte of text, so Spark's batches are worked on in slices this large.
 SLICE_BYTES = 2**20
+# A batch is held several times over, outside the JVM's heap and in Python. Spark's limit is 64 MB.
+BATCH_BYTES = 3 * SLICE_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Values by column name, each an Arrow array, a NumPy array or a list.
 Columns = dict[str, pa.Array | np.ndarray | list]
@@ -58,7 +61,7 @@ def with_text_columns(
         parts = [pa.record_batch(compute(texts[span]), arrow_schema) for span in slices(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    supply_library(docs.sparkSession)
+    _prepare_workers(docs.sparkSession)
     # Catalyst would copy a deterministic function into any later filter, and so run it twice.
     once = F.arrow_udf(from_texts, fields).asNondeterministic()
     result = unused_name()
@@ -78,9 +81,12 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(columns, arrow_schema)
+        # Workers outlive their tasks, and would otherwise keep the peak of every operator they ran.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     typed.__name__ = work.__name__
-    supply_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(typed, schema)
 
 
@@ -136,7 +142,14 @@ def to_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
 
 
-def supply_library(spark: SparkSession) -> None:
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ask for small batches, unless the session has chosen a size, and supply the package."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, unless it came as an archive."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
