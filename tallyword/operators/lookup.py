@@ -11,6 +11,7 @@ it cannot simply be broadcast either. These joins measure the table first:
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,19 @@ from tallyword.sources.scratch import materialize
 BUDGET_SETTING = "spark.tallyword.broadcastBytes"
 DEFAULT_BUDGET = 64 * 2**20
 
+JoinKind = Literal["inner", "left"]
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], demand: str) -> DataFrame:
-    """Inner-join the rows to a table whose `demand` column counts the rows that have each key.
 
-    Null keys match each other. `rows` may be read twice, so it should be cheap to read.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], demand: str, how: JoinKind = "inner"
+) -> DataFrame:
+    """Join the rows to a table whose `demand` column counts the rows that have each key.
+
+    Null keys match each other. `rows` may be read twice, so it should be cheap to read. A key that
+    the table lacks is taken to be rare.
     """
     table = materialize(table)
-    return split_join(rows, table, keys, hot_key_rule(table, demand))
+    return split_join(rows, table, keys, hot_key_rule(table, demand), how)
 
 
 def left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -51,19 +57,23 @@ def hot_key_rule(table: DataFrame, demand: str) -> Column | None:
 
 
 def split_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column | None,
+    how: JoinKind = "inner",
 ) -> DataFrame:
     """Join by broadcast for the table rows that `hot_key_rule` chose, by shuffle for the rest."""
     table_keys = {key: f"_table_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in table_keys.items()]
     if is_hot is None:
-        joined = rows.join(F.broadcast(table.withColumnsRenamed(table_keys)), same_key)
+        joined = rows.join(F.broadcast(table.withColumnsRenamed(table_keys)), same_key, how)
     else:
         hot = table.where(is_hot).withColumnsRenamed(table_keys)
         cold = table.where(~is_hot).withColumnsRenamed(table_keys)
         cold_rows = rows.join(F.broadcast(hot.select(*table_keys.values())), same_key, "left_anti")
         joined = rows.join(F.broadcast(hot), same_key).unionByName(
-            cold_rows.join(cold.hint("merge"), same_key)
+            cold_rows.join(cold.hint("merge"), same_key, how)
         )
     return joined.drop(*table_keys.values())
 
@@ -79,10 +89,10 @@ def _budget(table: DataFrame) -> int:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """The size of a row in memory: eight bytes per column and header, and its padded strings."""
+    """The size of a row in memory: eight bytes per column and header, and its padded values."""
     fields = table.schema.fields
     if not all(isinstance(field.dataType, T.AtomicType) for field in fields):
         raise TypeError("Only a table without nested columns can be measured for broadcast.")
-    strings = [field.name for field in fields if isinstance(field.dataType, T.StringType)]
-    fixed = F.lit(8 * (1 + len(fields) + len(strings)))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in strings), fixed)
+    varying = [one.name for one in fields if isinstance(one.dataType, T.StringType | T.BinaryType)]
+    fixed = F.lit(8 * (1 + len(fields) + len(varying)))
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), fixed)

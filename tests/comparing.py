@@ -92,6 +92,20 @@ def plan_nodes(rows: DataFrame) -> Iterator[tuple[JavaObject, list[str]]]:
         waiting += [(children.apply(k), [node.nodeName(), *above]) for k in range(children.size())]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows were written to shuffles when these rows were collected."""
+    waiting, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        waiting += [children.apply(k) for k in range(children.size())]
+    return total
+
+
 def scanned_files(rows: DataFrame, path_part: str) -> int:
     """How many files the plan opens in the folders that have this in their path."""
     return sum(

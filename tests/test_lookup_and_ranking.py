@@ -45,6 +45,18 @@ def test_left_lookup_of_a_table_that_lacks_the_hot_key(spark, skewed_rows, tight
     assert_same_rows(left_lookup(skewed_rows, table, "key"), expected)
 
 
+@pytest.mark.parametrize("least_count", [5, 100])
+def test_a_left_join_keeps_the_rows_of_missing_keys(skewed_rows, tight_budget, least_count):
+    table = skewed_rows.groupBy("key").count().dropna().where(F.col("count") >= least_count)
+    joined = lookup(skewed_rows, table, ["key"], demand="count", how="left")
+    assert_same_rows(joined, skewed_rows.join(table, "key", "left").select(joined.columns))
+
+
+def test_binary_values_count_against_the_budget(spark, tight_budget):
+    table = spark.range(3).withColumn("payload", F.lit(bytes(tight_budget)))
+    assert "Broadcast" not in physical_plan(spark.range(999).join(broadcast_if_small(table), "id"))
+
+
 def test_a_measured_table_is_broadcast_only_within_the_budget(spark, tight_budget):
     rows = spark.range(10_000)
     assert "Broadcast" in physical_plan(rows.join(broadcast_if_small(spark.range(10)), "id"))
