@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyword.operators.lookup import hot_key_rule, split_join
 from tallyword.sources.scratch import RollingStage, materialize
 
 
@@ -20,17 +21,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _shorten_paths(links: DataFrame) -> DataFrame:
-    """Let each node pick its smallest neighbour as parent, and move the links up.
+    """Let each node pick the smallest of itself and its neighbours as parent, and move links up.
 
     The link to the parent moves on to the grandparent, and any other link to the parents of its
-    ends. Both sides of the joins are plain shuffles, so adaptive execution can split up a hub.
+    ends. The parents of hubs are broadcast, so the links of a hub never meet in one task.
     """
-    parents = materialize(links.groupBy("high").agg(F.min("low").alias("parent")))
-    ends = links.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
-    one = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
-    other = F.coalesce("low_parent", "low")
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    parents = materialize(
+        ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
+    )
+    is_hub = hot_key_rule(parents, "degree")
+    for end in ("high", "low"):
+        of_end = parents.toDF(end, f"{end}_parent", "degree")
+        links = split_join(links, of_end, [end], is_hub).drop("degree")
+    one, other = F.expr("IF(low = high_parent, high, high_parent)"), F.col("low_parent")
     moved = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    return ends.where(one != other).select(*moved).distinct()
+    return links.where(one != other).select(*moved).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

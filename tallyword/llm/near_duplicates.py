@@ -81,12 +81,7 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     suspects = stage(_cluster_members(candidates.join(clusters, "node"), texts, block_size))
     cover = partial(_mostly_shared, sizes=candidates.select("node", "n_shingles"), minhash=minhash)
     components = connected_components(link_groups(suspects, minhash.match, cover))
-    return sketches.join(_leaders(nodes, components), "digest", "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "IF(leader_key IS NULL, doc_id, leader_id) AS component_id",
-        "coalesce(leader_key, row_key) AS leader_key",
-    )
+    return _with_leaders(sketches, _leaders(nodes, components))
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -183,8 +178,27 @@ def _leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
     members = materialize(
         nodes.join(components, "node", "left")
         .where("root IS NOT NULL OR n_rows > 1")
-        .select("digest", "leader", F.coalesce("root", "node").alias("root"))
+        .select("digest", "n_rows", "leader", F.coalesce("root", "node").alias("root"))
+    )
+    leaders = (
+        members.groupBy("root")
+        .agg(F.min("leader").alias("first"), F.count("*").alias("n_sets"))
+        .selectExpr("root", "n_sets", "first.doc_id AS leader_id", "first.row_key AS leader_key")
+    )
+    led = lookup(members, leaders, ["root"], demand="n_sets")
+    return led.select("digest", "n_rows", "leader_id", "leader_key")
+
+
+def _with_leaders(sketches: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Give each row its group's first row, or else itself.
+
+    Neither a flood of copies nor the empty texts, which all have one digest, are shuffled by it.
+    """
+    is_empty = F.col("n_shingles") == 0
+    led = lookup(sketches.where(~is_empty), leaders, ["digest"], demand="n_rows", how="left")
+    return led.unionByName(sketches.where(is_empty), allowMissingColumns=True).selectExpr(
+        "doc_id",
+        "n_shingles",
+        "IF(leader_key IS NULL, doc_id, leader_id) AS component_id",
+        "coalesce(leader_key, row_key) AS leader_key",
     )
-    leaders = materialize(members.groupBy("root").agg(F.min("leader").alias("first")))
-    led = members.join(leaders, "root")
-    return led.selectExpr("digest", "first.doc_id AS leader_id", "first.row_key AS leader_key")

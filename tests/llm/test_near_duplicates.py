@@ -13,7 +13,7 @@ from tallyword.llm.components import connected_components
 from tallyword.llm.minhash import MinHash
 from tallyword.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallyword.session import small_table
-from tests.comparing import assert_same_rows, recorded_steps, run_sql
+from tests.comparing import assert_same_rows, recorded_steps, run_sql, shuffled_rows
 from tests.llm.made_up import document, edited, frame, prose, with_clashing_columns
 from tests.test_executor_loss import lose_executor
 
@@ -79,6 +79,16 @@ def test_links_are_found_among_many_texts_of_one_template(spark):
     assert any("in_cover" in step.columns for step in steps)
 
 
+def test_floods_of_copies_and_empty_texts_are_labelled_without_a_shuffle(spark, tight_budget):
+    rng = random.Random(6)
+    texts = [prose(rng, 20)] * 500 + [None, ""] * 250 + [prose(rng, 20) for _ in range(30)] * 2
+    rows = [document(doc_id, text) for doc_id, text in enumerate(texts)]
+    result = near_duplicate_groups(frame(spark, rows))
+    expected = {k: texts.index(text) if text else k for k, text in enumerate(texts)}
+    assert {row.doc_id: row.component_id for row in result.collect()} == expected
+    assert 0 < shuffled_rows(result) < 100
+
+
 def test_one_row_of_each_group_stays(odd_docs, odd_rows):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
@@ -117,7 +127,7 @@ def test_pairs_exactly_at_the_threshold_are_not_missed():
     assert all(minhash.may_match([one.tobytes(), other.tobytes()]).all() for one, other in pairs)
 
 
-def test_components_of_a_shuffled_path_and_a_hub(spark):
+def test_components_of_a_shuffled_path_and_a_hub(spark, tight_budget):
     path = random.Random(0).sample(range(40), 40)
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
     links += [(999, spoke) for spoke in range(100, 160)] * 2
