@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tallyword.sources.scratch import stage
 from tests.comparing import scratch_entries
-from tests.llm.made_up import document, edited, frame, prose
+from tests.llm.made_up import document, edited, frame, prose, with_clashing_columns
 
 
 def test_stage_by_stage(spark, library_ids):
@@ -35,6 +36,26 @@ def test_stage_by_stage(spark, library_ids):
     assert packed == Counter((row.doc_id, *library_ids(row.text), 0) for row in mixed)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected_ids"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("quality_rules", [None, 3, 3, 4]),
+        ("near_dedup", [None, 1, 2, 3, 4]),
+        ("source_mix", [None, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, name, expected_ids):
+    rng = random.Random(7)
+    rows = [document(None, prose(rng, 30)), document(1, None), document(2, "")]
+    rows += [document(3, prose(rng, 30))] * 2 + [document(4, prose(rng, 30), None, None)]
+    docs = with_clashing_columns(frame(spark, rows))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected_ids)
+    assert name == "packing" or result.dtypes == docs.dtypes
+
+
 def test_odd_rows_pass_through_and_leave_no_scratch_data(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
     before = scratch_entries(spark)
