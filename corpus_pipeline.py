@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, its predecessor's documents and the folder of the tables. All but the
-last return the columns they were given. Nulls, empty texts, repeated rows and extra columns are
-treated as the operators in `tallyword.llm` describe, and no documents give no pieces.
+last return the columns they were given, extra ones too, whatever their names. Every stage reads
+long texts whole and turns an empty table into an empty one.
 """
 
 import argparse
@@ -24,28 +24,49 @@ from tallyword.sources.scratch import scratch_path, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' `lang`, and drop texts that are in none of them."""
+    """Learn the languages from the documents' `lang`, and drop texts that none clearly claims.
+
+    A text goes if it is null, has no letter, or no language has half of the probability. A null
+    `lang` teaches nothing, but its text is judged like any other, and if nothing can be learned,
+    all rows stay. Ids play no part, so repeated rows stay repeated.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, drop rejected documents, and bring `n_chars` up to date."""
+    """Remove failing lines, drop rejected documents, and bring `n_chars` up to date.
+
+    Null and empty texts go, and a figure exactly at its limit passes. Each row is judged by its
+    text alone, so other nulls don't matter and repeated rows stay repeated.
+    """
     return clean_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose links share 80% of their five-word shingles."""
+    """Keep one document of each group whose links share 80% of their five-word shingles.
+
+    The smallest id stays, with null as the largest and ties broken by a hash of the text. Repeated
+    rows become one. A null, empty or blank text is a group of its own.
+    """
     return drop_near_duplicates(docs, MinHash(threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet their sources' targets, in the order of training."""
+    """Repeat or leave out documents to meet their sources' targets, in the order of training.
+
+    A null source is a source of its own, and a text without words is left out. Repeated rows and
+    null ids queue like any other, and ties are broken by a hash of the id and the text.
+    """
     position = unused_name()
     return mix_documents(docs, LEVELLING_CURRICULUM, position).drop(position)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every copy of every document, and place its pieces in sequences."""
+    """Encode every copy of every document, and place its pieces in sequences.
+
+    A null or empty text is a piece of just the end id. Null ids are packed too, pieces of equal
+    length take their places in the order in which they are read, and other columns are ignored.
+    """
     pieces = pack_documents(docs, SEQUENCE_TOKENS, end_id=0)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
