@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,17 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyword.errors import InputError
 from tallyword.llm.tasks import from_bytes, offsets_of, to_bytes
+from tallyword.llm.word_cache import WordCache
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 # Larger slices repeat more of their words, and the encoder needs little memory per byte.
 ENCODER_SLICE_BYTES = 2**22
 
-_REMEMBERED_WORDS = 2**19
 _WORDS_PER_CALL = 256
 # UTF-8 lead bytes of the white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 on, U+3000.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 def default_vocabulary() -> str:
@@ -85,22 +87,24 @@ def document_encoder(
 
 
 class Encoder:
-    """Gives the library's ids, asking it only once about each word where that is exact.
+    """Gives the library's ids, remembering those of single words where that is exact.
 
-    Byte-level BPE always starts a token at the last white space before a word, so a text can be
-    cut there and its ids joined from those of the parts. Other tokenizers get whole texts.
+    Byte-level BPE always starts a token at the last white space before a word, and at a full stop
+    or comma after a letter. A text can be cut there and its ids joined from those of the parts.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = load_tokenizer(definition)
         self._by_word = is_plain_byte_bpe(tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = WordCache()
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         added = tokenizer.get_added_tokens_decoder().values()
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
+        self._marks = set(b".,").difference(*(token.content.encode() for token in added))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset in them."""
@@ -112,30 +116,20 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
-        ids, bounds = to_bytes(self._recall(words.dictionary).take(words.indices))
+        of_words = self._known.recall(words.dictionary, self._encode_words)
+        ids, bounds = to_bytes(of_words.take(words.indices))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         starts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         starts[spaces] = self._opens_word[data[spaces + 1]]
+        for mark in self._marks:
+            before = np.flatnonzero(data[1:] == mark)
+            starts[before + 1] = _IS_LETTER[data[before]]
         return starts
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words as bytes, from memory where possible."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met first, so the older half is the one worth keeping.
-            for _ in range(len(self._known) - _REMEMBERED_WORDS // 2):
-                self._known.popitem()
-        keys = words.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, keys))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if missing:
-            for place, ids in zip(missing, self._encode_words(words.take(missing)), strict=True):
-                found[place] = self._known[keys[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: pa.Array) -> np.ndarray:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words many at a call, and tell their ids apart by the bytes they stand for."""
         data, bounds = to_bytes(words)
         opens_call = ~self._word_starts(data)[bounds]
@@ -143,7 +137,7 @@ class Encoder:
         opens_call[::_WORDS_PER_CALL] = True
         ids, _ = self._ask_library(from_bytes(data, bounds[opens_call]).cast(pa.large_string()))
         id_bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
-        return from_bytes(ids, id_bounds * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
+        return from_bytes(ids, id_bounds * ID_TYPE.itemsize)
 
     def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)

@@ -132,7 +132,8 @@ def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The binary array whose values lie between the byte offsets `bounds` of the data."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data.ravel())]
+    offsets = np.ascontiguousarray(bounds, np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.ravel())]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

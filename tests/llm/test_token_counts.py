@@ -20,7 +20,7 @@ from tallyword.llm.transducer import BREAK, START, Transducer, running_counts
 
 # Made-up fragments that meet every branch of the split pattern when they are strung together.
 FRAGMENTS = [
-    *" \n\t\r\u00a0\u3000\x85\x1c\x00'stdmaé1½!<=日😀\u0301",
+    *" \n\t\r\u00a0\u3000\x85\x1c\x00'stdmaé1½!.,<=日😀\u0301",
     *["  ", "re", "ll", "ve", " the", "ing", "<|endoftext|>"],
 ]
 awkward_texts = st.lists(
@@ -79,6 +79,13 @@ def test_the_scan_equals_reading_chunk_after_chunk(definition):
     assert running_counts(transducer, chunks).tolist() == totals[1:]
 
 
+def test_a_special_string_is_not_cut_at_its_full_stop(definition):
+    tokenizer, texts = load_tokenizer(definition), ["one, two.<end.of,text> three."]
+    tokenizer.add_special_tokens(["<end.of,text>"])
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encode(Encoder(tokenizer.to_str()), texts) == expected
+
+
 def test_other_vocabularies_are_encoded_whole_and_not_compiled(no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     definition, texts = Path(path).read_text("utf-8"), ["Two  WORDS\nmore", ""]
