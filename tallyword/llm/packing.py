@@ -4,12 +4,14 @@ The texts are encoded and cut once. Only the number of pieces of each length rea
 which says where the n-th piece of a length goes, and each piece then looks up its own place.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyword.llm.encoding import ENCODER_SLICE_BYTES, ID_TYPE, document_encoder
@@ -30,7 +32,12 @@ from tallyword.sources.scratch import materialize, stage
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int, end_id: int, vocabulary: str | None = None
+    docs: DataFrame,
+    capacity: int,
+    end_id: int,
+    vocabulary: str | None = None,
+    progress: Column | None = None,
+    n_phases: int = 8,
 ) -> DataFrame:
     """One row per piece: `doc_id`, `piece`, `start`, `length`, `sequence_id`, `offset` and `ids`.
 
@@ -38,22 +45,27 @@ def pack_documents(
     after a first one that may be shorter. `ids` are little-endian unsigned 32-bit integers.
     Sequences are numbered from 0, and the pieces of each adjoin from offset 0.
 
+    `progress` keeps a curriculum: it says when a document is due, from 0 to 1. That range is cut
+    into `n_phases` equal phases, each packed on its own and numbered after the one before. Null
+    counts as 0, and a value outside the range as the nearer end.
+
     A null or empty text is a piece of one id. Every row is packed, repeated rows and null ids too,
     and pieces of equal length take their places in the order of the input. Other columns are
     ignored, and an empty table gives no rows.
     """
-    if capacity < 1:
-        raise ValueError("A sequence holds at least one token.")
-    pieces = stage(_cut_pieces(docs, capacity, end_id, vocabulary))
-    # One row per task and length, so the window over a length is bounded by the number of tasks.
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    shares = materialize(pieces.groupBy("length", "task").count().withColumn("earlier", earlier))
-    plan = plan_packing(dict(shares.groupBy("length").sum("count").collect()), capacity)
-    schema = ", ".join(f"{name} bigint" for name in Slot._fields)
-    slots = small_table(docs.sparkSession, plan, schema)
+    if capacity < 1 or n_phases < 1:
+        raise ValueError("A sequence holds at least one token, and there is at least one phase.")
+    phase = F.lit(0) if progress is None else F.floor(F.zeroifnull(progress) * n_phases)
+    phase = F.least(F.greatest(phase, F.lit(0)), F.lit(n_phases - 1)).alias("phase")
+    texts = docs.select(document_id(), whole_text(), phase)
+    pieces = stage(_cut_pieces(texts, capacity, end_id, vocabulary))
+    # One row per task and kind of piece, so the window is bounded by the number of tasks.
+    kind = ["phase", "length"]
+    earlier = F.sum("count").over(Window.partitionBy(kind).orderBy("task")) - F.col("count")
+    shares = materialize(pieces.groupBy(*kind, "task").count().withColumn("earlier", earlier))
     return (
-        pieces.join(broadcast_if_small(shares.drop("count")), ["length", "task"])
-        .join(F.broadcast(slots), "length")
+        pieces.join(broadcast_if_small(shares.drop("count")), [*kind, "task"])
+        .join(F.broadcast(_plan_slots(shares, capacity)), kind)
         .where("earlier + rank_in_task BETWEEN first_rank AND stop_rank - 1")
         .withColumn("turn", F.expr("earlier + rank_in_task - first_rank"))
         .selectExpr(
@@ -84,26 +96,41 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | None) -> DataFrame:
-    """The pieces with their ids, numbered among the pieces of the same task and length."""
-    encode = document_encoder(docs.sparkSession, vocabulary, end_id)
+def _plan_slots(shares: DataFrame, capacity: int) -> DataFrame:
+    """The slots of all phases. At most `capacity` counts are collected for each."""
+    counts: dict[int, dict[int, int]] = defaultdict(dict)
+    for phase, length, count in shares.groupBy("phase", "length").sum("count").collect():
+        counts[phase][length] = count
+    rows, n_sequences = [], 0
+    for phase in sorted(counts):
+        slots = [slot.after(n_sequences) for slot in plan_packing(counts[phase], capacity)]
+        rows += [(phase, *slot) for slot in slots]
+        n_sequences = max(slot.stop_sequence for slot in slots)
+    schema = ", ".join(f"{name} bigint" for name in ("phase", *Slot._fields))
+    return small_table(shares.sparkSession, rows, schema)
+
+
+def _cut_pieces(texts: DataFrame, capacity: int, end_id: int, vocabulary: str | None) -> DataFrame:
+    """The pieces with their ids, numbered among the pieces of the same task, phase and length."""
+    encode = document_encoder(texts.sparkSession, vocabulary, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        seen = np.zeros(capacity + 1, np.int64)
-        for batch in sliced(batches, ENCODER_SLICE_BYTES):
+        seen = defaultdict(lambda: np.zeros(capacity + 1, np.int64))
+        for phase, batch in _by_phase(sliced(batches, ENCODER_SLICE_BYTES)):
             ids, sizes = encode(batch["text"])
             n_pieces = -(-sizes // capacity)
             owners, piece = np.repeat(np.arange(len(sizes)), n_pieces), places_within(n_pieces)
             stop = sizes[owners] - (n_pieces[owners] - 1 - piece) * capacity
             length = np.minimum(stop, capacity)
-            per_length, rank = np.bincount(length, minlength=capacity + 1), seen[length]
+            per_length, rank = np.bincount(length, minlength=capacity + 1), seen[phase][length]
             rank[np.argsort(length, kind="stable")] += places_within(per_length)
-            seen += per_length
+            seen[phase] += per_length
             yield {
                 "doc_id": batch["doc_id"].take(owners),
                 "piece": piece,
                 "start": stop - length,
                 "length": length,
+                "phase": np.full(len(piece), phase),
                 "task": np.full(len(piece), TaskContext.get().partitionId()),
                 "rank_in_task": rank,
                 "ids": from_bytes(ids, offsets_of(length) * ID_TYPE.itemsize),
@@ -111,6 +138,12 @@ def _cut_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | N
 
     schema = (
         "doc_id bigint, piece int, start bigint, length bigint,"
-        " task int, rank_in_task bigint, ids binary"
+        " phase bigint, task int, rank_in_task bigint, ids binary"
     )
-    return map_batches(docs.select(document_id(), whole_text()), cut, schema)
+    return map_batches(texts, cut, schema)
+
+
+def _by_phase(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for phase in batch["phase"].unique().to_pylist():
+            yield phase, batch.filter(pc.equal(batch["phase"], phase))

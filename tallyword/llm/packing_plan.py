@@ -30,6 +30,15 @@ class Slot(NamedTuple):
     per_sequence: int
     first_offset: int
 
+    @property
+    def stop_sequence(self) -> int:
+        """The number after that of the slot's last sequence."""
+        return self.first_sequence + (self.stop_rank - self.first_rank) // self.per_sequence
+
+    def after(self, n_sequences: int) -> "Slot":
+        """The same slot when `n_sequences` others come before its plan."""
+        return self._replace(first_sequence=self.first_sequence + n_sequences)
+
 
 class _Run(NamedTuple):
     """Consecutive sequences with equal contents."""

@@ -8,10 +8,12 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyword.llm import queries
 from tallyword.llm.packing import assemble_sequences, pack_documents
 from tallyword.llm.packing_plan import optimal_configurations, plan_packing, round_up
+from tallyword.session import small_table
 
 
 def count_sequences(places, capacity):
@@ -93,3 +95,17 @@ def test_sample_documents(spark, small_dir, library_ids):
         assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length])
     places = [(row.sequence_id, row.offset, row.length) for row in pieces]
     assert count_sequences(places, 2048) <= math.ceil(1.02 * n_ids / 2048)
+
+
+def test_phases_get_sequences_of_their_own_in_order(spark):
+    phase_at = {None: 0, -1.0: 0, 0.1: 0, 0.5: 2, 0.7: 2, 0.75: 3, 1.0: 3, 9.0: 3}
+    moments = list(phase_at) * 10
+    rows = [(k, " word" * (k % 23), due) for k, due in enumerate(moments)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, phase double").repartition(3)
+    pieces = pack_documents(docs, 16, end_id=0, progress=F.col("phase"), n_phases=4).collect()
+
+    uses = sorted({(phase_at[moments[row.doc_id]], row.sequence_id) for row in pieces})
+    assert [sequence for _, sequence in uses] == list(range(len(uses)))
+    assert sum(row.length for row in pieces) == sum(k % 23 + 1 for k in range(len(rows)))
+    places = [(row.sequence_id, row.offset, row.length) for row in pieces]
+    assert count_sequences(places, 16) == len(uses)
