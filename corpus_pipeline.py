@@ -7,7 +7,7 @@ long texts whole and turns an empty table into an empty one.
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.llm.curriculum import mix_documents
@@ -64,13 +64,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every copy of every document, and place its pieces in sequences.
 
+    The sequences follow the mix in up to eight phases, each made of consecutive files of its table.
     A null or empty text is a piece of just the end id. Null ids are packed too, pieces of equal
     length take their places in the order in which they are read, and other columns are ignored.
     """
-    pieces = pack_documents(docs, SEQUENCE_TOKENS, end_id=0)
+    pieces = pack_documents(docs, SEQUENCE_TOKENS, end_id=0, progress=_progress_by_file(docs))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _progress_by_file(docs: DataFrame) -> Column:
+    """How far into a sorted table a row lies, by its part file's number; null without one."""
+    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("int")
+    last = docs.select(part.alias("part")).agg(F.max("part")).first()[0] or 0
+    return part / (last + 1)
+
+
 STAGES = [
     ("language_id", identify_language),
     ("quality_rules", apply_quality_rules),
