@@ -36,6 +36,16 @@ def test_stage_by_stage(spark, library_ids):
     assert packed == Counter((row.doc_id, *library_ids(row.text), 0) for row in mixed)
 
 
+def test_the_sequences_follow_the_order_of_the_mix(spark, many_partitions):
+    rng = random.Random(8)
+    docs = frame(spark, [document(k, prose(rng, rng.randint(20, 200))) for k in range(160)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "unused")
+    pieces = corpus_pipeline.pack_sequences(spark, stage(mixed), "unused")
+    sequence_of = dict(pieces.select("doc_id", "sequence_id").collect())
+    sequences = [sequence_of[row.doc_id] for row in mixed.collect()]
+    assert all(max(sequences[:k]) < min(sequences[k + 40 :]) for k in range(1, 120))
+
+
 @pytest.mark.parametrize(
     ("name", "expected_ids"),
     [
