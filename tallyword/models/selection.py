@@ -1,10 +1,12 @@
 """Experiments that fit several forests: tuning, cross-validation, backtesting and ablation.
 
 Word statistics are part of the model. Whenever an experiment holds out other comments, it fits
-them again without those comments; otherwise their scores would leak into the features.
+them again without those comments; otherwise their scores would leak into the features. Each such
+fit can shuffle more than the size of the comments, so they take turns, and only the forests grow
+side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
@@ -17,12 +19,16 @@ from tallyword.functions.hashing import is_train, split_name
 from tallyword.models.holdout import Holdout
 from tallyword.models.trees import forest_rmse
 from tallyword.operators.features import FEATURE_GROUPS, FEATURES, assemble, fit_features
-from tallyword.session import run_concurrently, small_table
+from tallyword.session import default_setting, run_concurrently, small_table
 from tallyword.settings import FOLDS, ForestSettings
+from tallyword.sources.scratch import scratch_scope
 
 TUNING_GRID = tuple(ForestSettings(*sizes) for sizes in product((50, 100), (5, 10), (32, 64)))
 VALIDATION_FOLD = 0
 
+# Spark otherwise keeps a query's shuffle files until some later garbage collection.
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _hold_out(documents: DataFrame, held_out: Column) -> Holdout:
     resplit = documents.withColumn("split", split_name(~held_out))
@@ -85,17 +91,25 @@ def _errors(holdout: Holdout, settings: ForestSettings) -> tuple:
     return holdout.n_train, holdout.n_test, forest_rmse(holdout, settings), holdout.baseline_rmse
 
 
+def _errors_by_part(
+    documents: DataFrame,
+    hold_out: Callable[[DataFrame, int], Holdout],
+    parts: Sequence[int],
+    settings: ForestSettings,
+) -> list[tuple]:
+    """Hold out each part in turn, and give its number with its counts and errors."""
+    spark = documents.sparkSession
+    with scratch_scope(spark):
+        with default_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            held = {part: hold_out(documents, part) for part in parts}
+        return run_concurrently(spark, lambda part: (part, *_errors(held[part], settings)), parts)
+
+
 def cross_validate(documents: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The error on each fold of the training comments, of a forest fitted on the other folds."""
-    spark = documents.sparkSession
-    rows = run_concurrently(
-        spark,
-        lambda fold: (fold, *_errors(_hold_out_fold(documents, fold), settings)),
-        range(FOLDS),
-    )
     return small_table(
-        spark,
-        rows,
+        documents.sparkSession,
+        _errors_by_part(documents, _hold_out_fold, range(FOLDS), settings),
         "fold int, n_fit bigint, n_validation bigint, model_rmse double, baseline_rmse double",
     )
 

@@ -1,4 +1,4 @@
-"""Random forests and boosted trees, fitted by MLlib so that a rerun gives the same model."""
+"""Random forests and boosted trees as MLlib models, fitted so that a rerun gives the same one."""
 
 import math
 from dataclasses import dataclass
@@ -13,14 +13,23 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyword.errors import InputError
+from tallyword.models.histograms import grow_forest
 from tallyword.models.holdout import Holdout, measure_rmse
+from tallyword.models.saved_forest import write_forest
 from tallyword.settings import SEED, ForestSettings
+from tallyword.sources.scratch import scratch_path, scratch_scope
 
 # Every partition ships a histogram per tree node, so their number grows only with the square root
 # of the training rows, counted in this unit.
 ROWS_FOR_ONE_PARTITION = 1_000
 # MLlib caches about a kilobyte per row while it grows a hundred trees.
 MAX_ROWS_PER_PARTITION = 200_000
+# Beyond this many training rows, MLlib's cache and histograms far outgrow the comments themselves.
+MAX_ROWS_FOR_MLLIB = 100_000
+# Growing in blocks keeps a cell for every tree, possible leaf and bin. Very deep trees fill few of
+# them, so they are left to MLlib.
+MAX_HISTOGRAM_CELLS = 2**24
 
 
 class Forest(RandomForestRegressionModel):
@@ -62,6 +71,9 @@ def _training_rows(holdout: Holdout) -> DataFrame:
 
 def fit_forest(holdout: Holdout, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit a regression forest to the untransformed label of all training rows."""
+    n_cells = settings.num_trees * 2**settings.max_depth * settings.max_bins
+    if holdout.n_train > MAX_ROWS_FOR_MLLIB and n_cells <= MAX_HISTOGRAM_CELLS:
+        return fit_forest_in_blocks(holdout, settings)
     forest = _ForestTrainer(
         numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
@@ -72,6 +84,19 @@ def fit_forest(holdout: Holdout, settings: ForestSettings = ForestSettings()) ->
     return forest.fit(_training_rows(holdout))
 
 
+def fit_forest_in_blocks(holdout: Holdout, settings: ForestSettings) -> Forest:
+    """Fit a forest by MLlib's method, with other random draws and far less time and space."""
+    holdout.require_training_rows()
+    if settings.num_trees < 1 or settings.max_depth < 0 or settings.max_bins < 2:
+        raise InputError(f"A forest needs a tree, two bins and no negative depth, not {settings}.")
+    spark = holdout.examples.sparkSession
+    grown = grow_forest(holdout.train, holdout.n_train, settings)
+    with scratch_scope(spark):
+        path = scratch_path(spark, "forest")
+        write_forest(spark, path, grown, settings)
+        return Forest.read_from(spark, path)
+
+
 def fit_boosted_trees(
     holdout: Holdout, iterations: int = 20, max_depth: int = 5, max_bins: int = 32
 ) -> GBTRegressionModel:
