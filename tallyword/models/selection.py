@@ -39,6 +39,10 @@ def _hold_out_fold(documents: DataFrame, fold: int) -> Holdout:
     return _hold_out(documents.where(is_train()), F.col("fold") == fold)
 
 
+def _hold_out_year(documents: DataFrame, year: int) -> Holdout:
+    return _hold_out(documents.where(F.year("date") <= year), F.year("date") == year)
+
+
 @dataclass(frozen=True)
 class GridSearch:
     """The validation error of each forest setting."""
@@ -118,16 +122,10 @@ def backtest(
     documents: DataFrame, n_years: int = 2, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """The error in each of the latest years, of a forest fitted on all the years before it."""
-    spark, year = documents.sparkSession, F.year("date")
-    years = sorted(row[0] for row in documents.select(year).distinct().collect())
-
-    def evaluate(test_year: int) -> tuple:
-        holdout = _hold_out(documents.where(year <= test_year), year == test_year)
-        return test_year, *_errors(holdout, settings)
-
+    years = sorted(row[0] for row in documents.select(F.year("date")).distinct().collect())
     return small_table(
-        spark,
-        run_concurrently(spark, evaluate, years[1:][-n_years:]),
+        documents.sparkSession,
+        _errors_by_part(documents, _hold_out_year, years[1:][-n_years:], settings),
         "test_year int, n_train bigint, n_test bigint, model_rmse double, baseline_rmse double",
     )
 

@@ -113,3 +113,9 @@ def test_cross_validation_gives_back_the_space_of_its_folds(spark, documents):
     selection.cross_validate(documents, ForestSettings(num_trees=2, max_depth=1))
     assert all(path.name.startswith("shuffle_") for path in working_files(spark) - before)
     assert spark.conf.get(selection.SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_the_backtest_gives_back_the_space_of_its_years(spark, documents):
+    before = working_files(spark)
+    selection.backtest(documents, settings=ForestSettings(num_trees=2, max_depth=1))
+    assert all(path.name.startswith("shuffle_") for path in working_files(spark) - before)
