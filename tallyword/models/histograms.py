@@ -157,6 +157,12 @@ class GrownForest:
     levels: tuple[np.ndarray, ...]
     moments: np.ndarray
 
+    def cut_to(self, n_trees: int, depth: int) -> "GrownForest":
+        """The first trees down to a depth. No draw depends on later trees or on deeper levels."""
+        levels = tuple(level[:n_trees] for level in self.levels[:depth])
+        moments = self.moments[:n_trees].reshape(n_trees, 3, 2**depth, -1).sum(axis=3)
+        return GrownForest(self.edges, levels, moments)
+
 
 def grow_forest(rows: DataFrame, n_rows: int, settings: ForestSettings) -> GrownForest:
     """Grow every tree from all `n_rows` rows of `id`, `label` and `features`."""

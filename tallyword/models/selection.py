@@ -8,7 +8,6 @@ side by side.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyword.errors import InputError
 from tallyword.functions.hashing import is_train, split_name
 from tallyword.models.holdout import Holdout
-from tallyword.models.trees import forest_rmse
+from tallyword.models.trees import forest_rmse, grid_rmse
 from tallyword.operators.features import FEATURE_GROUPS, FEATURES, assemble, fit_features
 from tallyword.session import default_setting, run_concurrently, small_table
 from tallyword.settings import FOLDS, ForestSettings
@@ -87,7 +86,7 @@ def search_grid(documents: DataFrame, grid: Sequence[ForestSettings] = TUNING_GR
             "Tuning needs both fitting and validation comments, "
             f"but there are {validation.n_train} and {validation.n_test}."
         )
-    errors = run_concurrently(documents.sparkSession, partial(forest_rmse, validation), grid)
+    errors = grid_rmse(validation, grid)
     return GridSearch(validation, dict(sorted(zip(grid, errors, strict=True))))
 
 

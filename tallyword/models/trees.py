@@ -1,6 +1,7 @@
 """Random forests and boosted trees as MLlib models, fitted so that a rerun gives the same one."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -14,9 +15,10 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyword.errors import InputError
-from tallyword.models.histograms import grow_forest
+from tallyword.models.histograms import GrownForest, grow_forest
 from tallyword.models.holdout import Holdout, measure_rmse
 from tallyword.models.saved_forest import write_forest
+from tallyword.session import run_concurrently
 from tallyword.settings import SEED, ForestSettings
 from tallyword.sources.scratch import scratch_path, scratch_scope
 
@@ -69,10 +71,14 @@ def _training_rows(holdout: Holdout) -> DataFrame:
     return rows.repartition(partitions, "id").sortWithinPartitions("token_count", "hour", "id")
 
 
+def _grows_in_blocks(holdout: Holdout, settings: ForestSettings) -> bool:
+    n_cells = settings.num_trees * 2**settings.max_depth * settings.max_bins
+    return holdout.n_train > MAX_ROWS_FOR_MLLIB and n_cells <= MAX_HISTOGRAM_CELLS
+
+
 def fit_forest(holdout: Holdout, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit a regression forest to the untransformed label of all training rows."""
-    n_cells = settings.num_trees * 2**settings.max_depth * settings.max_bins
-    if holdout.n_train > MAX_ROWS_FOR_MLLIB and n_cells <= MAX_HISTOGRAM_CELLS:
+    if _grows_in_blocks(holdout, settings):
         return fit_forest_in_blocks(holdout, settings)
     forest = _ForestTrainer(
         numTrees=settings.num_trees,
@@ -87,10 +93,47 @@ def fit_forest(holdout: Holdout, settings: ForestSettings = ForestSettings()) ->
 def fit_forest_in_blocks(holdout: Holdout, settings: ForestSettings) -> Forest:
     """Fit a forest by MLlib's method, with other random draws and far less time and space."""
     holdout.require_training_rows()
+    _require_valid(settings)
+    grown = grow_forest(holdout.train, holdout.n_train, settings)
+    return _as_model(holdout.examples.sparkSession, grown, settings)
+
+
+def grid_rmse(holdout: Holdout, grid: Sequence[ForestSettings]) -> list[float | None]:
+    """The test error of each setting's forest. Trees that several of them share grow once."""
+    spark = holdout.examples.sparkSession
+    in_blocks = [settings for settings in grid if _grows_in_blocks(holdout, settings)]
+    wholes = {}
+    for settings in in_blocks:
+        _require_valid(settings)
+        wholes[settings] = max(whole for whole in in_blocks if _is_part(settings, whole))
+
+    def grow(settings: ForestSettings) -> tuple[ForestSettings, GrownForest]:
+        return settings, grow_forest(holdout.train, holdout.n_train, settings)
+
+    grown = dict(run_concurrently(spark, grow, sorted(set(wholes.values()))))
+
+    def error(settings: ForestSettings) -> float | None:
+        if settings not in wholes:
+            return measure_rmse(fit_forest(holdout, settings).transform(holdout.test))
+        part = grown[wholes[settings]].cut_to(settings.num_trees, settings.max_depth)
+        return measure_rmse(_as_model(spark, part, settings).transform(holdout.test))
+
+    return run_concurrently(spark, error, grid)
+
+
+def _is_part(part: ForestSettings, whole: ForestSettings) -> bool:
+    """Whether one forest grows on the way to the other. A lone tree is offered other features."""
+    draws = {(one.max_bins, one.seed, one.num_trees > 1) for one in (part, whole)}
+    fits = part.num_trees <= whole.num_trees and part.max_depth <= whole.max_depth
+    return fits and len(draws) == 1
+
+
+def _require_valid(settings: ForestSettings) -> None:
     if settings.num_trees < 1 or settings.max_depth < 0 or settings.max_bins < 2:
         raise InputError(f"A forest needs a tree, two bins and no negative depth, not {settings}.")
-    spark = holdout.examples.sparkSession
-    grown = grow_forest(holdout.train, holdout.n_train, settings)
+
+
+def _as_model(spark: SparkSession, grown: GrownForest, settings: ForestSettings) -> Forest:
     with scratch_scope(spark):
         path = scratch_path(spark, "forest")
         write_forest(spark, path, grown, settings)

@@ -1,7 +1,9 @@
 """Forests grown in blocks: that they follow MLlib's method, and what they leave on disk."""
 
 from dataclasses import replace
+from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tallyword.functions.hashing import split_name, uniform_draw
-from tallyword.models import histograms, selection
+from tallyword.models import histograms, selection, trees
 from tallyword.models.holdout import Holdout, measure_rmse
 from tallyword.models.trees import fit_forest, fit_forest_in_blocks
 from tallyword.operators.documents import stage_documents, with_split
@@ -119,3 +121,16 @@ def test_the_backtest_gives_back_the_space_of_its_years(spark, documents):
     before = working_files(spark)
     selection.backtest(documents, settings=ForestSettings(num_trees=2, max_depth=1))
     assert all(path.name.startswith("shuffle_") for path in working_files(spark) - before)
+
+
+def test_a_grid_grows_shared_trees_once_with_the_errors_of_separate_fits(documents, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_ROWS_FOR_MLLIB", 0)
+    monkeypatch.setattr(trees, "grow_forest", Mock(wraps=trees.grow_forest))
+    nested = [ForestSettings(*sizes) for sizes in product((2, 4), (1, 3))]
+    others = [ForestSettings(1, 1), ForestSettings(2, 1, max_bins=4)]
+    search = selection.search_grid(documents, nested + others)
+    grown = sorted(call.args[-1] for call in trees.grow_forest.call_args_list)
+    assert grown == [*others, nested[-1]]
+    for settings in nested[:-1]:
+        alone = fit_forest(search.validation, settings).transform(search.validation.test)
+        assert search.errors[settings] == pytest.approx(measure_rmse(alone), rel=1e-12)
