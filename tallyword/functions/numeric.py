@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COARSE_GRID = 2.0**20
-_FINE_GRID = 2.0**32
+COARSE_GRID = 2.0**20
+FINE_GRID = 2.0**32
 
 
 def is_finite(value: Column) -> Column:
@@ -27,10 +27,19 @@ def stable_sum(value: Column) -> Column:
     grids, which add up without rounding (pre-rounding, after Demmel and Nguyen, 2013). That holds
     for totals below 2^33 over up to 2^22 values; beyond, this is as good as an ordinary sum.
     """
-    scaled = value * _COARSE_GRID
+    return from_grid_parts(*map(F.sum, grid_parts(value)))
+
+
+def grid_parts(value: Column) -> tuple[Column, Column]:
+    """The two whole numbers that `stable_sum` cuts a value into."""
+    scaled = value * COARSE_GRID
     coarse = F.rint(scaled)
-    fine = F.rint((scaled - coarse) * _FINE_GRID)
-    return F.coalesce((F.sum(coarse) + F.sum(fine) / _FINE_GRID) / _COARSE_GRID, F.lit(0.0))
+    return coarse, F.rint((scaled - coarse) * FINE_GRID)
+
+
+def from_grid_parts(coarse: Column, fine: Column) -> Column:
+    """The total that the sums of `grid_parts` stand for; 0 if they are null."""
+    return F.coalesce((coarse + fine / FINE_GRID) / COARSE_GRID, F.lit(0.0))
 
 
 def root_mean_square(error: Column) -> Column:

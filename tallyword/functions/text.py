@@ -31,7 +31,12 @@ def clean_spaced(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The text's ASCII words in order, case kept: "Don't re-read" gives Dont, reread."""
-    return F.array_remove(F.split(clean_spaced(text), r"\s"), "")
+    return split_spaced(clean_spaced(text))
+
+
+def split_spaced(text: Column) -> Column:
+    """The pieces of a text between its ASCII white space."""
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def unicode_words(text: Column) -> Column:
@@ -65,6 +70,11 @@ TOKENIZERS: dict[str, Tokenizer] = {
 }
 
 
+def spaced_tokens(text: Column, tokenizer: Tokenizer) -> Column:
+    """The tokens that one of `TOKENIZERS` finds, as one string with white space between them."""
+    return clean_spaced(text) if tokenizer is words else F.array_join(tokenizer(text), " ")
+
+
 def count_terms(tokens: Column) -> Column:
     """An array of (token, term_count) with one entry per distinct element of `tokens`.
 

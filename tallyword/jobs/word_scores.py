@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyword.functions.numeric import stable_sum
 from tallyword.jobs.ingest import load_comments
 from tallyword.models.score_model import build_examples
-from tallyword.operators.documents import stage_documents
+from tallyword.operators.documents import stage_terms
 from tallyword.operators.lexicon import fit_lexicon, token_scores
 from tallyword.settings import FeatureSettings, JobSettings
 from tallyword.sources import files
@@ -59,7 +59,7 @@ def export_word_scores(
 
     def write(draft: str) -> None:
         comments = load_comments(spark, comments_path, drop_invalid)
-        documents = stage_documents(comments.select("id", "text", "score"))
+        documents = stage_terms(comments.select("id", "text", "score"))
         scores = stage(token_scores(documents).where(fits_a_line).drop("mean_score"))
         wordless = documents.where(fits_a_line & (F.col("doc_length") == 0)).select("id")
         by_comment = scores.unionByName(wordless, allowMissingColumns=True).groupBy("id")

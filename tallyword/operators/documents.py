@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.hashing import stable_fold, stable_split
-from tallyword.functions.text import Tokenizer, count_terms, words
+from tallyword.functions.text import Tokenizer, count_terms, spaced_tokens, split_spaced, words
 from tallyword.sources.scratch import stage
 
 # What a document has in place of its text.
 TERM_COLUMNS = ("doc_length", "terms")
+# The column in which `stage_documents` keeps a document's tokens.
+SPACED_TOKENS = "spaced_tokens"
 
 
 def with_split(
@@ -40,7 +42,18 @@ def to_documents(comments: DataFrame, tokenizer: Tokenizer = words) -> DataFrame
 
 
 def stage_documents(comments: DataFrame, tokenizer: Tokenizer = words) -> DataFrame:
-    """Documents for work of several passes, so that validating and tokenizing happen once."""
+    """Documents to build features from, so that validating and cleaning happen once.
+
+    The tokens are stored as one string, which is far cheaper to write and to read than an array.
+    `doc_length` and `terms` are worked out from it by the passes that use them.
+    """
+    spaced = comments.withColumn(SPACED_TOKENS, spaced_tokens(F.col("text"), tokenizer))
+    staged = stage(spaced.drop("text"))
+    return to_documents(staged.withColumn("text", F.col(SPACED_TOKENS)), split_spaced)
+
+
+def stage_terms(comments: DataFrame, tokenizer: Tokenizer = words) -> DataFrame:
+    """Documents for several passes over their term rows, so that terms are counted once."""
     return stage(to_documents(comments, tokenizer))
 
 

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.dates import CALENDAR_PARTS, calendar_parts
 from tallyword.functions.hashing import is_train
-from tallyword.functions.numeric import ratio_or_zero, stable_sum
+from tallyword.functions.numeric import from_grid_parts, grid_parts, ratio_or_zero
 from tallyword.functions.text import TOKENIZERS
 from tallyword.operators.categories import CategoryIndex
-from tallyword.operators.documents import TERM_COLUMNS, stage_documents, term_rows
-from tallyword.operators.lookup import broadcast_if_small, hot_key_rule, left_lookup, split_join
+from tallyword.operators.documents import SPACED_TOKENS, TERM_COLUMNS, stage_documents, term_rows
+from tallyword.operators.lookup import broadcast_if_small, hot_key_rule, split_join
+from tallyword.operators.term_batches import sum_known_terms, totals_by_fold
 from tallyword.operators.tfidf import inverse_frequency
 from tallyword.settings import FOLDS, FeatureSettings
 from tallyword.sources import files
@@ -68,20 +69,21 @@ class Featurizer:
     def transform(self, comments: DataFrame) -> DataFrame:
         """Replace the text of complete comments with distinct ids by their features."""
         documents = stage_documents(comments, TOKENIZERS[self.settings.tokenizer])
-        terms = self.terms_of(documents)
+        unscored = dict.fromkeys(("score", "fold"), F.lit(None).cast("bigint"))
+        wanted = materialize(
+            totals_by_fold(documents.withColumns(unscored)).select("token", "demand")
+        )
         # A small batch picks its words out of the stored vocabulary without shuffling all of it.
-        in_use = broadcast_if_small(materialize(terms.select("token").distinct()))
-        terms = left_lookup(terms, self.word_weights.join(in_use, "token", "left_semi"), "token")
-        return self.summarize(self.weigh(terms, F.col("mean_score")))
+        weights = materialize(self.word_weights.join(broadcast_if_small(wanted), "token"))
+        return self.summarize(self.pack(documents), weights, ["mean_score"], F.lit(0))
 
-    def terms_of(self, documents: DataFrame) -> DataFrame:
-        """Term rows that each carry their `comment`, so that their sums need no join back to it."""
+    def pack(self, documents: DataFrame) -> DataFrame:
+        """Gather all but the tokens in `comment`, so that sums of terms need no join back to it."""
         if self.categories:
             documents = self.categories.apply(documents).drop("is_known")
-        comment = F.struct(*(name for name in documents.columns if name not in TERM_COLUMNS))
-        return term_rows(
-            documents.select(comment.alias("comment"), *TERM_COLUMNS), "comment", wordless=True
-        )
+        tokens = (SPACED_TOKENS, *TERM_COLUMNS)
+        comment = F.struct(*(name for name in documents.columns if name not in tokens))
+        return documents.select(comment.alias("comment"), *tokens)
 
     def weigh(self, terms: DataFrame, mean_score: Column) -> DataFrame:
         """Add `tfidf` and `token_score`, a term's parts of the text features; null if unknown."""
@@ -89,12 +91,16 @@ class Featurizer:
         token_score = tfidf * mean_score if self.settings.weight_by_tfidf else mean_score
         return terms.withColumns({"tfidf": tfidf, "token_score": token_score})
 
-    def summarize(self, weighted_terms: DataFrame) -> DataFrame:
-        """One row per comment with each feature as a double and all of them as a vector."""
-        sums = weighted_terms.groupBy("comment").agg(
-            stable_sum(F.col("tfidf")).alias("tfidf_sum"),
-            stable_sum(F.col("token_score")).alias("score_sum"),
-        )
+    def summarize(
+        self, packed: DataFrame, weights: DataFrame, means: Sequence[str], choice: Column
+    ) -> DataFrame:
+        """One row per comment with each feature as a double and all of them as a vector.
+
+        Args:
+            weights: A materialized table of `token`, `demand`, `idf` and the columns of `means`.
+            choice: The place in `means` of the column that a comment's words are scored by.
+        """
+        sums = self._sums(packed, weights, means, choice)
         local_time = F.convert_timezone(F.lit("UTC"), F.lit(self.settings.time_zone), "date")
         features = {
             **calendar_parts(local_time),
@@ -106,6 +112,39 @@ class Featurizer:
         )
         return assemble(rows.drop("date", "score_sum"), self.feature_names)
 
+    def _sums(
+        self, packed: DataFrame, weights: DataFrame, means: Sequence[str], choice: Column
+    ) -> DataFrame:
+        """Hot words are added up inside their document. Only the others become rows to join."""
+        is_hot = hot_key_rule(weights, "demand")
+        hot = weights if is_hot is None else weights.where(is_hot)
+        documents = sum_known_terms(
+            packed.select("comment", SPACED_TOKENS, choice.alias("mean")),
+            hot.select("token", "idf", *means),
+            self.settings.weight_by_tfidf,
+        )
+        if is_hot is None:
+            terms = documents.withColumns({"tfidf": F.lit(0.0), "token_score": F.lit(0.0)})
+        else:
+            # Rows without a token get keys that match no word, or they would meet in one task.
+            spread = F.concat(F.lit(" "), F.xxhash64("comment"))
+            terms = (
+                term_rows(documents, "comment", "known", wordless=True)
+                .withColumn("token", F.coalesce("token", spread))
+                .join(weights.where(~is_hot).hint("merge"), "token", "left")
+            )
+            terms = self.weigh(terms, _chosen(means, choice))
+
+        def total(name: str) -> Column:
+            coarse, fine = (F.zeroifnull(F.sum(part)) for part in grid_parts(F.col(name)))
+            return from_grid_parts(
+                coarse + F.first(f"known.{name}_coarse"), fine + F.first(f"known.{name}_fine")
+            )
+
+        return terms.groupBy("comment").agg(
+            total("tfidf").alias("tfidf_sum"), total("token_score").alias("score_sum")
+        )
+
     def save(self, path: str) -> None:
         """Write the settings and the fitted tables to a new folder."""
         spark = self.word_weights.sparkSession
@@ -160,17 +199,22 @@ def fit_features(
     weights = materialize(weights)
 
     categories = CategoryIndex.fit(documents.where(learns)) if settings.with_category else None
-    word_weights = weights.dropna(subset="token").select("token", "idf", "mean_score")
-    featurizer = Featurizer(settings, word_weights, categories)
+    featurizer = Featurizer(settings, weights.select("token", "idf", "mean_score"), categories)
 
     in_use = weights.where(F.col("demand") > 0)
     labelled = _folded(documents, learns).withColumn("label", F.col("score").cast("double"))
-    terms = featurizer.terms_of(labelled.drop("score"))
+    packed = featurizer.pack(labelled.drop("score"))
+    means, choice = ["mean_score"], F.lit(0)
+    if out_of_fold:
+        means += [f"mean_without_{k}" for k in range(FOLDS)]
+        choice = F.zeroifnull(F.col("comment.fold") + 1)
+    examples = featurizer.summarize(packed, in_use, means, choice).drop("fold")
+
+    terms = term_rows(packed, "comment")
     terms = split_join(terms, in_use, ["token"], hot_key_rule(in_use, "demand"))
-    weighted = featurizer.weigh(terms, _mean_of_others() if out_of_fold else F.col("mean_score"))
-    words = weighted.dropna(subset="token").select("comment.id", "comment.split", "*")
+    words = featurizer.weigh(terms, _chosen(means, choice))
     return FittedFeatures(
-        featurizer, words.drop("comment"), featurizer.summarize(weighted).drop("fold")
+        featurizer, words.select("comment.id", "comment.split", "*").drop("comment"), examples
     )
 
 
@@ -182,34 +226,24 @@ def _folded(documents: DataFrame, learns: Column) -> DataFrame:
 def _fit_word_weights(
     documents: DataFrame, learns: Column, settings: FeatureSettings, out_of_fold: bool
 ) -> DataFrame:
-    """One row per token from one shuffle: `demand`, `idf`, `mean_score` and the means by fold.
+    """One row per token from one shuffle: `demand`, `idf`, `mean_score` and the means by fold."""
 
-    The null token's row stands for the wordless documents, and has no means.
-    """
-    fold, uses = F.col("fold"), F.col("term_count")
+    def total(name: str, without: int | None = None) -> Column:
+        return sum(F.col(f"{name}_{k}") for k in range(FOLDS) if k != without)
 
-    def mean_over(included: Column) -> Column:
-        return F.sum(F.when(included, uses * F.col("score"))) / F.sum(F.when(included, uses))
+    def mean(without: int | None = None) -> Column:
+        return F.try_divide(total("total", without), total("uses", without))
 
-    means = {"mean_score": mean_over(fold.isNotNull())}
-    if out_of_fold:
-        means |= {f"mean_without_{k}": mean_over(fold != k) for k in range(FOLDS)}
-    frequency = F.sum(F.when(fold.isNotNull(), uses if settings.idf_by_occurrence else 1))
+    frequency = total("uses") if settings.idf_by_occurrence else F.col("doc_freq")
     idf = inverse_frequency(documents.where(learns).count(), frequency)
-    return (
-        term_rows(_folded(documents, learns), "score", "fold", wordless=True)
-        .groupBy("token")
-        .agg(
-            F.count("*").alias("demand"),
-            (idf / math.log(settings.idf_log_base)).alias("idf"),
-            *(mean.alias(name) for name, mean in means.items()),
-        )
+    return totals_by_fold(_folded(documents, learns)).select(
+        "token",
+        "demand",
+        (idf / math.log(settings.idf_log_base)).alias("idf"),
+        mean().alias("mean_score"),
+        *(mean(k).alias(f"mean_without_{k}") for k in range(FOLDS) if out_of_fold),
     )
 
 
-def _mean_of_others() -> Column:
-    fold = F.col("comment.fold")
-    mean = F.when(fold.isNull(), F.col("mean_score"))
-    for k in range(FOLDS):
-        mean = mean.when(fold == k, F.col(f"mean_without_{k}"))
-    return mean
+def _chosen(columns: Sequence[str], place: Column) -> Column:
+    return F.coalesce(*(F.when(place == k, F.col(name)) for k, name in enumerate(columns)))

@@ -1,7 +1,7 @@
 """Inverse document frequencies, the TF-IDF matrix and the inverted index.
 
 Nothing is smoothed and the vocabulary has no limit: it stays a distributed table throughout.
-Functions that take `documents` read them more than once and expect `stage_documents`.
+Functions that take `documents` read them more than once and expect `stage_terms`.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -8,7 +8,7 @@ from tallyword.models.baselines import compare_predictors, mean_predictions, sim
 from tallyword.models.bootstrap import rmse_gain_interval
 from tallyword.models.linear import ridge_report
 from tallyword.models.word_weights import fit_word_weights
-from tallyword.operators.documents import stage_documents, with_split
+from tallyword.operators.documents import stage_terms, with_split
 from tallyword.plans.data_folder import DataFolder
 from tallyword.plans.shared_sql import WITH_COMMENTS, WITH_TERMS
 from tallyword.sources.scratch import materialize
@@ -100,4 +100,4 @@ def linear_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_weight_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's effect on the score, learned jointly from the training TF-IDF matrix."""
     train = with_split(DataFolder(spark, data_dir).comments()).where(is_train())
-    return fit_word_weights(stage_documents(train.select("id", "score", "text")))
+    return fit_word_weights(stage_terms(train.select("id", "score", "text")))

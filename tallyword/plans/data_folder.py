@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyword.functions.text import Tokenizer, words
 from tallyword.models.score_model import build_examples
-from tallyword.operators.documents import stage_documents, with_split
+from tallyword.operators.documents import stage_terms, with_split
 from tallyword.operators.validation import valid_comments
 from tallyword.sources import schemas
 from tallyword.sources.readers import read_table
@@ -49,7 +49,7 @@ class DataFolder:
 
     def documents(self, *columns: str, tokenizer: Tokenizer = words) -> DataFrame:
         """The valid comments as staged documents with the given columns, `split` or `fold`."""
-        return stage_documents(with_split(self.comments()).select(*columns, "text"), tokenizer)
+        return stage_terms(with_split(self.comments()).select(*columns, "text"), tokenizer)
 
     def examples(self) -> DataFrame:
         """The valid comments as labelled examples with leak-free features."""
