@@ -36,7 +36,7 @@ EDGE_SAMPLE_ROWS = 10_000
 
 NO_SPLIT = -1
 
-# A block's number, with the bins of one row after the other and the rows' labels.
+# A block's number, with each row's bins packed into 64-bit words, and the rows' labels.
 Block = tuple[int, tuple[np.ndarray, np.ndarray]]
 
 
@@ -74,13 +74,15 @@ class Growth:
 
     def histograms(self, tree: int, blocks: list[Block]) -> np.ndarray:
         """Totals by offered feature, node and bin: weights as real, labels as imaginary parts."""
-        offered = self.offered_slots(tree)
+        offered = self.offered_slots(tree) * self._bin_bits
         totals = np.zeros((len(offered), self.n_nodes * self.n_bins), complex)
-        for bins, start, node, weight, label in self._samples(tree, blocks):
+        for words, node, weight, label in self._samples(tree, blocks):
             amount, first_cell = np.empty(len(node), complex), node * self.n_bins
             amount.real, amount.imag = weight, weight * label
-            for cells, slot in zip(totals, offered, strict=True):
-                np.add.at(cells, first_cell + _pick(bins, start + _pick(slot, node)), amount)
+            for cells, first_bit in zip(totals, offered, strict=True):
+                cell = self._bins(words, _pick(first_bit, node))
+                cell += first_cell
+                np.add.at(cells, cell, amount)
         return totals.reshape(len(offered), self.n_nodes, self.n_bins)
 
     def best_splits(self, tree: int, histograms: np.ndarray) -> np.ndarray:
@@ -99,29 +101,42 @@ class Growth:
     def moments(self, tree: int, blocks: list[Block]) -> np.ndarray:
         """The weighted count, sum and sum of squares of the labels, in one column per node."""
         totals = np.zeros((3, self.n_nodes))
-        for _, _, node, weight, label in self._samples(tree, blocks):
+        for _, node, weight, label in self._samples(tree, blocks):
             amounts = weight, weight * label, weight * label * label
             totals += [np.bincount(node, amount, self.n_nodes) for amount in amounts]
         return totals
 
+    @property
+    def _bin_bits(self) -> int:
+        return 8 * np.min_scalar_type(self.n_bins).itemsize
+
+    def _bins(self, words: np.ndarray, first_bit: np.ndarray) -> np.ndarray:
+        """Overwrite each row's `first_bit` by the bin that starts there. A shift beats a lookup."""
+        n_words, word = words.shape[1], words.ravel()
+        if n_words > 1:
+            word = _pick(word, np.arange(0, len(word), n_words) + (first_bit >> 6))
+            first_bit &= 63
+        bins = np.right_shift(word, first_bit, out=first_bit)
+        bins &= 2**self._bin_bits - 1
+        return bins
+
     def _samples(self, tree: int, blocks: list[Block]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each block's bins, and its drawn rows' starts in them, nodes, weights and labels."""
-        bin_type = np.min_scalar_type(self.n_bins)
-        splits = [
-            (level[tree, 0].clip(0).astype(np.intp), level[tree, 1].astype(bin_type))
-            for level in self.levels
-        ]
-        for block, (bins, labels) in blocks:
+        """The packed bins, nodes, weights and labels of each block's drawn rows."""
+        bits, splits = self._bin_bits, []
+        for level in self.levels:
+            slot, last_bin = level[tree].astype(np.int64)
+            # The left child stands above the bits of a bin. A bin beyond the last carries into it.
+            left = 2 * np.arange(len(slot)) << bits
+            splits.append((slot.clip(0) * bits, left + 2**bits - 1 - last_bin))
+        for block, (words, labels) in blocks:
             weights = self.weights(tree, block, len(labels))
             drawn = np.flatnonzero(weights > 0)
-            start, node = drawn * self.n_features, np.zeros_like(drawn)
-            for slot, last_bin in splits:
-                place = _pick(slot, node)
-                place += start
-                goes_right = _pick(bins, place) > _pick(last_bin, node)
-                node += node
-                node += goes_right
-            yield bins, start, node, _pick(weights, drawn).astype(float), _pick(labels, drawn)
+            words, node = _pick(words, drawn), np.zeros_like(drawn)
+            for first_bit, headroom in splits:
+                child = self._bins(words, _pick(first_bit, node))
+                child += _pick(headroom, node)
+                node = np.right_shift(child, bits, out=child)
+            yield words, node, _pick(weights, drawn).astype(float), _pick(labels, drawn)
 
 
 _POISSON_QUANTILES = np.searchsorted(
@@ -132,7 +147,7 @@ _POISSON_QUANTILES = np.searchsorted(
 
 def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """`values[places]` for places that are known to be in range, which is faster."""
-    return values.take(places, mode="wrap")
+    return values.take(places, axis=0, mode="wrap")
 
 
 def variance_removed(
@@ -206,18 +221,21 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 def _blocks(rows: DataFrame, n_rows: int, edges: np.ndarray) -> RDD[Block]:
     """The binned rows in blocks. Every task ships a set of histograms, so tasks are few."""
-    bin_type = np.min_scalar_type(edges.shape[1] + 1)
+    bin_type = np.min_scalar_type(edges.shape[1] + 1).newbyteorder("<")
+    padding = -len(edges) % (8 // bin_type.itemsize)
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("key")
         bins = np.column_stack(list(map(np.searchsorted, edges, _matrix(table).T)))
-        arrays = {"bins": bins.astype(bin_type), "labels": table["label"].to_numpy()}
+        bins = np.pad(bins.astype(bin_type), [(0, 0), (0, padding)])
+        arrays = {"bins": bins, "labels": table["label"].to_numpy()}
         packed = {name: [array.tobytes()] for name, array in arrays.items()}
         return pa.table({"block": table["block"][:1], **packed})
 
     def unpack(row: tuple) -> Block:
         block, bins, labels = row
-        return block, (np.frombuffer(bins, bin_type), np.frombuffer(labels))
+        labels = np.frombuffer(labels)
+        return block, (np.frombuffer(bins, "<i8").reshape(len(labels), -1), labels)
 
     n_blocks = math.ceil(n_rows / BLOCK_ROWS)
     cores = rows.sparkSession.sparkContext.defaultParallelism

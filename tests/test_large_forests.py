@@ -134,3 +134,21 @@ def test_a_grid_grows_shared_trees_once_with_the_errors_of_separate_fits(documen
     for settings in nested[:-1]:
         alone = fit_forest(search.validation, settings).transform(search.validation.test)
         assert search.errors[settings] == pytest.approx(measure_rmse(alone), rel=1e-12)
+
+
+@pytest.mark.parametrize(("n_features", "n_bins"), [(8, 32), (8, 255), (16, 32), (8, 300)])
+def test_packed_rows_reach_the_nodes_of_a_plain_walk(n_features, n_bins):
+    draws, n_rows = np.random.default_rng(0), 2_000
+    bins = draws.integers(n_bins, size=(n_rows, n_features)).astype(np.min_scalar_type(n_bins))
+    levels, node = [], np.zeros(n_rows, int)
+    for depth in range(6):
+        slot = draws.integers(histograms.NO_SPLIT, n_features, 2**depth)
+        last_bin = np.where(slot < 0, n_bins, draws.integers(n_bins - 1, size=2**depth))
+        levels.append(np.array([[slot, last_bin]]))
+        node = 2 * node + (bins[np.arange(n_rows), slot[node]] > last_bin[node])
+    growth = histograms.Growth(1, n_features, n_bins, 0, tuple(levels))
+    found = growth.histograms(0, [(0, (bins.view(np.int64), np.ones(n_rows)))])
+    for cells, slot in zip(found, growth.offered_slots(0), strict=True):
+        expected, offered = np.zeros(cells.shape), bins[np.arange(n_rows), slot[node]]
+        np.add.at(expected, (node, offered), growth.weights(0, 0, n_rows))
+        np.testing.assert_array_equal(cells.real, expected)
