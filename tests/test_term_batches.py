@@ -70,3 +70,13 @@ def test_features_ignore_batches_and_which_words_are_hot(spark, comments, budget
     monkeypatch.setattr(term_batches, "BATCH_BYTES", 1_000)
     with default_setting(spark, BUDGET_SETTING, str(budget)):
         assert vectors(build_examples(comments).examples) == expected
+
+
+def test_new_comments_are_read_twice_even_beyond_the_budget(comments, tight_budget):
+    fitted = build_examples(comments)
+    with recorded_steps() as steps:
+        steps.append(fitted.featurizer.transform(comments))
+    lines = (line for step in steps for line in physical_plan(step).splitlines())
+    assert sum("FileScan" in line and "spaced_tokens#" in line for line in lines) == 2
+    made, expected = vectors(steps[-1]), vectors(fitted.examples.where("split = 'test'"))
+    assert expected and {id: made[id] for id in expected} == expected
