@@ -2,20 +2,19 @@
 
 A row's leaf fixes its whole path through the tree. Anything that depends on the path can therefore
 be worked out once per leaf, in a table whose size is set by the forest and not by the data, and
-then be joined to the rows.
+then be looked up for each row.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyword.models.trees import Forest
-from tallyword.operators.lookup import broadcast_if_small
 from tallyword.sources.scratch import scratch_path
 
 
@@ -68,14 +67,19 @@ class LeafPaths:
 
         The forest's `prediction` can be kept too.
         """
-        leaf_in_tree = np.arange(len(self.tree)) - np.searchsorted(self.tree, self.tree)
-        table = pa.table({"tree": self.tree, "leaf": leaf_in_tree.astype("int32"), **per_leaf})
-        leaves = broadcast_if_small(examples.sparkSession.createDataFrame(table))
-        return (
-            self.forest.transform(examples, {self.forest.leafCol: "leaves"})
-            .select("id", *keep, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-            .withColumn("leaf", F.col("leaf").cast("int"))
-            .join(leaves, ["tree", "leaf"])
-            .groupBy("id", *keep)
-            .agg(*(F.avg(name).alias(name) for name in per_leaf))
+        table = np.column_stack(list(per_leaf.values()))
+        by_tree = np.split(table, np.flatnonzero(np.diff(self.tree)) + 1)
+        shared = examples.sparkSession.sparkContext.broadcast(by_tree)
+        reached = self.forest.transform(examples, {self.forest.leafCol: "leaves"}).select(
+            "id", *keep, vector_to_array("leaves").alias("leaves")
         )
+        averages = [StructField(name, DoubleType()) for name in per_leaf]
+        schema = StructType([*reached.schema.toNullable().fields[:-1], *averages])
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                leaves = batch["leaves"].flatten().to_numpy().reshape(len(batch), -1).T.astype(int)
+                total = sum(values[leaf] for values, leaf in zip(shared.value, leaves, strict=True))
+                yield pa.record_batch([*batch.columns[:-1], *total.T / len(leaves)], schema.names)
+
+        return reached.mapInArrow(look_up, schema)

@@ -20,7 +20,7 @@ from tallyword.operators.documents import stage_documents, with_split
 from tallyword.operators.features import FEATURES, assemble, fit_features
 from tallyword.plans.data_folder import DataFolder
 from tallyword.settings import ForestSettings
-from tests.comparing import assert_same_rows, by_key, root_mean_square
+from tests.comparing import assert_same_rows, by_key, physical_plan, root_mean_square
 
 SMALL_FOREST = ForestSettings(num_trees=8, max_depth=4)
 
@@ -211,3 +211,8 @@ def test_explanations_credit_the_feature_that_matters(hour_run):
     for row in feature_contributions(hour_run.forest, hour_run.holdout.test).collect():
         assert row.from_hour == pytest.approx(row.prediction - row.base)
         assert {row[f"from_{name}"] for name in FEATURES if name != "hour"} == {0}
+
+
+def test_contributions_need_no_row_per_tree_and_no_shuffle(run):
+    plan = physical_plan(feature_contributions(run.forest, run.holdout.test))
+    assert "Generate" not in plan and "Exchange" not in plan
