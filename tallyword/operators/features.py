@@ -20,7 +20,12 @@ from tallyword.functions.numeric import from_grid_parts, grid_parts, ratio_or_ze
 from tallyword.functions.text import TOKENIZERS
 from tallyword.operators.categories import CategoryIndex
 from tallyword.operators.documents import SPACED_TOKENS, TERM_COLUMNS, stage_documents, term_rows
-from tallyword.operators.lookup import broadcast_if_small, hot_key_rule, split_join
+from tallyword.operators.lookup import (
+    broadcast_if_small,
+    hot_key_rule,
+    split_join,
+    widest_hot_key_rule,
+)
 from tallyword.operators.term_batches import sum_known_terms, totals_by_fold
 from tallyword.operators.tfidf import inverse_frequency
 from tallyword.settings import FOLDS, FeatureSettings
@@ -116,7 +121,7 @@ class Featurizer:
         self, packed: DataFrame, weights: DataFrame, means: Sequence[str], choice: Column
     ) -> DataFrame:
         """Hot words are added up inside their document. Only the others become rows to join."""
-        is_hot = hot_key_rule(weights, "demand")
+        is_hot = widest_hot_key_rule(weights, "demand")
         hot = weights if is_hot is None else weights.where(is_hot)
         documents = sum_known_terms(
             packed.select("comment", SPACED_TOKENS, choice.alias("mean")),

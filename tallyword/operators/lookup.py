@@ -56,6 +56,20 @@ def hot_key_rule(table: DataFrame, demand: str) -> Column | None:
     return F.col(demand) / max(total_demand, 1) >= size / budget
 
 
+def widest_hot_key_rule(table: DataFrame, demand: str) -> Column | None:
+    """Like `hot_key_rule`, but fills the budget, for joins in which a shuffled row costs much.
+
+    Keys are taken by their demand per byte, which must be positive, in steps of a power of two.
+    """
+    size, room = _row_bytes(table), _budget(table)
+    heat = F.floor(F.log2(F.col(demand) / size))
+    for step, step_size in sorted(table.groupBy(heat).agg(F.sum(size)).collect(), reverse=True):
+        room -= step_size
+        if room < 0:
+            return heat > step
+    return None
+
+
 def split_join(
     rows: DataFrame,
     table: DataFrame,

@@ -7,7 +7,7 @@ import pytest
 from tallyword.models.score_model import build_examples
 from tallyword.operators import term_batches
 from tallyword.operators.documents import stage_documents
-from tallyword.operators.lookup import BUDGET_SETTING
+from tallyword.operators.lookup import BUDGET_SETTING, hot_key_rule, widest_hot_key_rule
 from tallyword.session import default_setting
 from tallyword.settings import FOLDS
 from tests import made_up
@@ -80,3 +80,14 @@ def test_new_comments_are_read_twice_even_beyond_the_budget(comments, tight_budg
     assert sum("FileScan" in line and "spaced_tokens#" in line for line in lines) == 2
     made, expected = vectors(steps[-1]), vectors(fitted.examples.where("split = 'test'"))
     assert expected and {id: made[id] for id in expected} == expected
+
+
+def test_the_commonest_words_fill_the_broadcast_budget(spark, tight_budget):
+    words = spark.range(1, 2_000).selectExpr("id", "100000 div id AS demand")
+    narrow, wide = (
+        {row.id for row in words.where(rule(words, "demand")).collect()}
+        for rule in (hot_key_rule, widest_hot_key_rule)
+    )
+    assert narrow < wide == set(range(1, len(wide) + 1))
+    assert tight_budget / 2 < 24 * len(wide) <= tight_budget
+    assert widest_hot_key_rule(words.where("id < 40"), "demand") is None
