@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.settings import ForestSettings
@@ -120,23 +120,33 @@ class Growth:
         bins &= 2**self._bin_bits - 1
         return bins
 
-    def _samples(self, tree: int, blocks: list[Block]) -> Iterator[tuple[np.ndarray, ...]]:
-        """The packed bins, nodes, weights and labels of each block's drawn rows."""
+    def router(self, tree: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from rows of packed bins to their nodes below the tree's last level."""
         bits, splits = self._bin_bits, []
         for level in self.levels:
             slot, last_bin = level[tree].astype(np.int64)
             # The left child stands above the bits of a bin. A bin beyond the last carries into it.
             left = 2 * np.arange(len(slot)) << bits
             splits.append((slot.clip(0) * bits, left + 2**bits - 1 - last_bin))
-        for block, (words, labels) in blocks:
-            weights = self.weights(tree, block, len(labels))
-            drawn = np.flatnonzero(weights > 0)
-            words, node = _pick(words, drawn), np.zeros_like(drawn)
+
+        def route(words: np.ndarray) -> np.ndarray:
+            node = np.zeros(len(words), np.int64)
             for first_bit, headroom in splits:
                 child = self._bins(words, _pick(first_bit, node))
                 child += _pick(headroom, node)
                 node = np.right_shift(child, bits, out=child)
-            yield words, node, _pick(weights, drawn).astype(float), _pick(labels, drawn)
+            return node
+
+        return route
+
+    def _samples(self, tree: int, blocks: list[Block]) -> Iterator[tuple[np.ndarray, ...]]:
+        """The packed bins, nodes, weights and labels of each block's drawn rows."""
+        route = self.router(tree)
+        for block, (words, labels) in blocks:
+            weights = self.weights(tree, block, len(labels))
+            drawn = np.flatnonzero(weights > 0)
+            words = _pick(words, drawn)
+            yield words, route(words), _pick(weights, drawn).astype(float), _pick(labels, drawn)
 
 
 _POISSON_QUANTILES = np.searchsorted(
@@ -178,6 +188,23 @@ class GrownForest:
         moments = self.moments[:n_trees].reshape(n_trees, 3, 2**depth, -1).sum(axis=3)
         return GrownForest(self.edges, levels, moments)
 
+    def predict(self, features: str = "features") -> Column:
+        """The trees' average for a vector column, the same to the bit as in MLlib.
+
+        A whole batch of rows goes down one tree at a time, so the tree stays in the cache.
+        """
+        n_features, n_edges = self.edges.shape
+        growth = Growth(len(self.moments), n_features, n_edges + 1, 0, self.levels)
+        edges, leaf_means = self.edges, self.moments[:, 1] / self.moments[:, 0].clip(1)
+
+        @F.arrow_udf("double")
+        def average(values: pa.Array) -> pa.Array:
+            words = _packed_bins(values.flatten().to_numpy().reshape(-1, n_features), edges)
+            votes = (means[growth.router(tree)(words)] for tree, means in enumerate(leaf_means))
+            return pa.array(sum(votes) / growth.n_trees)
+
+        return average(vector_to_array(features))
+
 
 def grow_forest(rows: DataFrame, n_rows: int, settings: ForestSettings) -> GrownForest:
     """Grow every tree from all `n_rows` rows of `id`, `label` and `features`."""
@@ -219,16 +246,20 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return table["values"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
 
+def _packed_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each row's bins side by side in as few 64-bit words as hold them."""
+    bin_type = np.min_scalar_type(edges.shape[1] + 1).newbyteorder("<")
+    bins = np.column_stack(list(map(np.searchsorted, edges, values.T))).astype(bin_type)
+    padded = np.pad(bins, [(0, 0), (0, -len(edges) % (8 // bin_type.itemsize))])
+    return np.ascontiguousarray(padded).view("<i8")
+
+
 def _blocks(rows: DataFrame, n_rows: int, edges: np.ndarray) -> RDD[Block]:
     """The binned rows in blocks. Every task ships a set of histograms, so tasks are few."""
-    bin_type = np.min_scalar_type(edges.shape[1] + 1).newbyteorder("<")
-    padding = -len(edges) % (8 // bin_type.itemsize)
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("key")
-        bins = np.column_stack(list(map(np.searchsorted, edges, _matrix(table).T)))
-        bins = np.pad(bins.astype(bin_type), [(0, 0), (0, padding)])
-        arrays = {"bins": bins, "labels": table["label"].to_numpy()}
+        arrays = {"bins": _packed_bins(_matrix(table), edges), "labels": table["label"].to_numpy()}
         packed = {name: [array.tobytes()] for name, array in arrays.items()}
         return pa.table({"block": table["block"][:1], **packed})
 

@@ -38,8 +38,19 @@ class Forest(RandomForestRegressionModel):
     """MLlib's forest, except that its single trees become Python objects only on request.
 
     PySpark otherwise builds all of them with every model, which takes seconds of calls to the JVM.
+
+    Attributes:
+        grown: The same trees as arrays, which predict faster, if they have just grown in blocks.
     """
 
+    grown: GrownForest | None = None
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.grown is None or self.getLeafCol() or not self.getPredictionCol():
+            return super()._transform(dataset)
+        prediction = self.grown.predict(self.getFeaturesCol())
+        return dataset.withColumn(self.getPredictionCol(), prediction)
+
     @property
     def trees(self) -> list[DecisionTreeRegressionModel]:
         """The single trees."""
@@ -116,7 +127,7 @@ def grid_rmse(holdout: Holdout, grid: Sequence[ForestSettings]) -> list[float |
         if settings not in wholes:
             return measure_rmse(fit_forest(holdout, settings).transform(holdout.test))
         part = grown[wholes[settings]].cut_to(settings.num_trees, settings.max_depth)
-        return measure_rmse(_as_model(spark, part, settings).transform(holdout.test))
+        return measure_rmse(holdout.test.withColumn("prediction", part.predict()))
 
     return run_concurrently(spark, error, grid)
 
@@ -137,7 +148,9 @@ def _as_model(spark: SparkSession, grown: GrownForest, settings: ForestSettings)
     with scratch_scope(spark):
         path = scratch_path(spark, "forest")
         write_forest(spark, path, grown, settings)
-        return Forest.read_from(spark, path)
+        forest = Forest.read_from(spark, path)
+    forest.grown = grown
+    return forest
 
 
 def fit_boosted_trees(
@@ -180,4 +193,4 @@ def forest_rmse(holdout: Holdout, settings: ForestSettings = ForestSettings()) -
     """Fit a forest and measure its test error; None, without a fit, if either side is empty."""
     if not (holdout.n_train and holdout.n_test):
         return None
-    return measure_rmse(fit_forest(holdout, settings).transform(holdout.test))
+    return grid_rmse(holdout, [settings])[0]

@@ -20,6 +20,7 @@ from tallyword.operators.features import FEATURES, assemble
 from tallyword.plans.data_folder import DataFolder
 from tallyword.settings import ForestSettings
 from tallyword.sources.scratch import shared_folder
+from tests.comparing import physical_plan
 
 SMALL_FOREST = ForestSettings(num_trees=8, max_depth=4)
 
@@ -152,3 +153,17 @@ def test_packed_rows_reach_the_nodes_of_a_plain_walk(n_features, n_bins):
         expected, offered = np.zeros(cells.shape), bins[np.arange(n_rows), slot[node]]
         np.add.at(expected, (node, offered), growth.weights(0, 0, n_rows))
         np.testing.assert_array_equal(cells.real, expected)
+
+
+@pytest.mark.parametrize(
+    ("names", "n_bins"), [(FEATURES, 32), ((*FEATURES, "noise"), 300), (["hour"], 4)]
+)
+def test_predicting_in_batches_equals_the_saved_model(spark, holdout, tmp_path, names, n_bins):
+    holdout = replace(holdout, examples=assemble(holdout.examples, names))
+    forest = fit_forest_in_blocks(holdout, replace(SMALL_FOREST, max_bins=n_bins))
+    forest.save(f"{tmp_path}/forest")
+    saved = trees.Forest.read_from(spark, f"{tmp_path}/forest")
+    on_edges = holdout.test.withColumn(names[-1], F.lit(float(forest.grown.edges[-1, 1])))
+    for rows in (holdout.examples, assemble(on_edges, names)):
+        assert predictions(forest, rows) == predictions(saved, rows)
+    assert "ArrowEvalPython" in physical_plan(forest.transform(holdout.test))
