@@ -35,7 +35,7 @@ def load_comments(spark: SparkSession, path: str, drop_invalid: bool = False) ->
     if CommentTable(spark, path).exists():
         return rows
     needs_sifting = drop_invalid or validation.require_all_valid(rows, path) > 0
-    return validation.valid_comments(rows) if needs_sifting else rows
+    return validation.sifted_comments(rows) if needs_sifting else rows
 
 
 def ingest_comments(

@@ -1,5 +1,6 @@
 """A grown forest in MLlib's saved form, from which MLlib loads it as a model of its own."""
 
+import io
 import json
 import time
 import uuid
@@ -63,6 +64,22 @@ def write_forest(
     nodes.select("treeID", node.alias("nodeData")).write.parquet(f"{path}/data")
 
 
+def write_arrays(spark: SparkSession, path: str, forest: GrownForest) -> None:
+    """Write the forest to a new file in the form that predicts a batch of rows at a time."""
+    content = io.BytesIO()
+    np.savez(content, forest.edges, forest.moments, *forest.levels)
+    files.write_bytes(spark, path, content.getvalue())
+
+
+def read_arrays(spark: SparkSession, path: str) -> GrownForest | None:
+    """The forest that `write_arrays` wrote, or None if there is no such file."""
+    if not files.exists(spark, path):
+        return None
+    with np.load(io.BytesIO(files.read_bytes(spark, path))) as arrays:
+        edges, moments, *levels = arrays.values()
+    return GrownForest(edges, tuple(levels), moments)
+
+
 def _node_table(forest: GrownForest) -> pa.Table:
     """One row per node, numbered level by level in its tree. A leaf has -1 for what it lacks."""
     # With all levels side by side, the children of place k are at 2k + 1 and 2k + 2.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyword.functions.hashing import random_split, stable_split
 from tallyword.functions.text import TOKENIZERS
+from tallyword.models.saved_forest import read_arrays, write_arrays
 from tallyword.models.trees import Forest, ForestRun
 from tallyword.operators.documents import stage_documents, with_split
 from tallyword.operators.features import Featurizer, FittedFeatures, fit_features
@@ -28,11 +29,15 @@ class ScoreModel:
         """Write the model to a new folder."""
         self.featurizer.save(f"{path}/features")
         self.forest.save(f"{path}/forest")
+        if self.forest.grown is not None:
+            spark = self.featurizer.word_weights.sparkSession
+            write_arrays(spark, f"{path}/forest.npz", self.forest.grown)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ScoreModel":
         """Read a model that `save` wrote."""
         forest = Forest.read_from(spark, f"{path}/forest")
+        forest.grown = read_arrays(spark, f"{path}/forest.npz")
         return cls(Featurizer.load(spark, f"{path}/features"), forest)
 
 

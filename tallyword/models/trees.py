@@ -40,7 +40,7 @@ class Forest(RandomForestRegressionModel):
     PySpark otherwise builds all of them with every model, which takes seconds of calls to the JVM.
 
     Attributes:
-        grown: The same trees as arrays, which predict faster, if they have just grown in blocks.
+        grown: The same trees as arrays, which predict faster, if they have grown in blocks.
     """
 
     grown: GrownForest | None = None

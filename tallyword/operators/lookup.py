@@ -94,8 +94,12 @@ def split_join(
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure the table and mark it for a broadcast join if it fits, else for a shuffle join."""
-    total_size = table.agg(F.sum(_row_bytes(table))).first()[0] or 0
-    return F.broadcast(table) if total_size <= _budget(table) else table.hint("merge")
+    return F.broadcast(table) if fits_budget(table) else table.hint("merge")
+
+
+def fits_budget(table: DataFrame) -> bool:
+    """Measure the table: whether all of it may be broadcast."""
+    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= _budget(table)
 
 
 def _budget(table: DataFrame) -> int:

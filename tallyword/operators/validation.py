@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyword.errors import InputError
 from tallyword.functions.numeric import is_finite
 from tallyword.operators.copies import drop_copies
-from tallyword.operators.lookup import lookup
+from tallyword.operators.lookup import fits_budget, lookup
 from tallyword.sources.schemas import COMMENTS
+from tallyword.sources.scratch import materialize
 
 # The required columns in the order in which they are checked, each with its reason for rejection.
 DEFECTS = {
@@ -66,6 +67,29 @@ def valid_comments(raw: DataFrame) -> DataFrame:
     )
 
 
+def sifted_comments(raw: DataFrame) -> DataFrame:
+    """The rows of `valid_comments`, for jobs that go on to work on every text.
+
+    Ids are counted first, by their hash, and only the rows of repeated ones are shuffled and
+    compared. All rows are shuffled if too many ids repeat, or if too few tasks would hold the work.
+    """
+    if not _is_spread(raw):
+        return valid_comments(raw)
+    keyed = raw.where(is_complete(raw)).withColumn("key", F.xxhash64("id"))
+    repeated = materialize(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    if not fits_budget(repeated):
+        return valid_comments(raw)
+    single, doubtful = (keyed.join(F.broadcast(repeated), "key", how) for how in ("anti", "semi"))
+    return single.select(*COMMENTS).unionByName(valid_comments(doubtful))
+
+
+def _is_spread(rows: DataFrame) -> bool:
+    """Whether the rows, as they are partitioned, keep more than half of the cores busy."""
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    busy_cores = sizes.agg(F.sum("count") / F.max("count")).first()[0] or 0
+    return busy_cores > max(1, rows.sparkSession.sparkContext.defaultParallelism / 2)
+
+
 def _content_digest() -> Column:
     """Tells the complete rows of one id apart. A hash skips nulls, so null text is marked."""
     return F.xxhash64(F.isnull("text"), *(name for name in COMMENTS if name != "id"))

@@ -12,6 +12,7 @@ from tallyword.sources.tables import CommitFolder
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 class StreamJob(ABC):
@@ -50,8 +51,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_path}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        # The keys seen so far outgrow any heap, so they are kept on disk.
-        with default_setting(self.spark, STATE_STORE_SETTING, ROCKSDB_STATE_STORE):
+        # The keys seen so far outgrow any heap, so they are kept on disk. A batch commits only a log
+        # of its changes, and the store's own files are uploaded in the background.
+        with (
+            default_setting(self.spark, STATE_STORE_SETTING, ROCKSDB_STATE_STORE),
+            default_setting(self.spark, CHANGELOG_SETTING, "true"),
+        ):
             return writer.start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
