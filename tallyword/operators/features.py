@@ -30,7 +30,7 @@ from tallyword.operators.term_batches import sum_known_terms, totals_by_fold
 from tallyword.operators.tfidf import inverse_frequency
 from tallyword.settings import FOLDS, FeatureSettings
 from tallyword.sources import files
-from tallyword.sources.scratch import materialize
+from tallyword.sources.scratch import materialize, stage
 
 FEATURE_GROUPS = {
     "calendar": CALENDAR_PARTS,
@@ -39,6 +39,8 @@ FEATURE_GROUPS = {
 }
 # The slots of the feature vector, in order.
 FEATURES = tuple(name for group in FEATURE_GROUPS.values() for name in group)
+# A term's parts of the text features, and what their sums over a comment are called.
+_SUMS = {"tfidf": "tfidf_sum", "token_score": "score_sum"}
 
 
 def assemble(examples: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -120,7 +122,10 @@ class Featurizer:
     def _sums(
         self, packed: DataFrame, weights: DataFrame, means: Sequence[str], choice: Column
     ) -> DataFrame:
-        """Hot words are added up inside their document. Only the others become rows to join."""
+        """Hot words are added up inside their document. Only the others become rows to join.
+
+        A document that has none of those others is finished, and takes no part in that join.
+        """
         is_hot = widest_hot_key_rule(weights, "demand")
         hot = weights if is_hot is None else weights.where(is_hot)
         documents = sum_known_terms(
@@ -129,26 +134,18 @@ class Featurizer:
             self.settings.weight_by_tfidf,
         )
         if is_hot is None:
-            terms = documents.withColumns({"tfidf": F.lit(0.0), "token_score": F.lit(0.0)})
-        else:
-            # Rows without a token get keys that match no word, or they would meet in one task.
-            spread = F.concat(F.lit(" "), F.xxhash64("comment"))
-            terms = (
-                term_rows(documents, "comment", "known", wordless=True)
-                .withColumn("token", F.coalesce("token", spread))
-                .join(weights.where(~is_hot).hint("merge"), "token", "left")
-            )
-            terms = self.weigh(terms, _chosen(means, choice))
-
-        def total(name: str) -> Column:
-            coarse, fine = (F.zeroifnull(F.sum(part)) for part in grid_parts(F.col(name)))
-            return from_grid_parts(
-                coarse + F.first(f"known.{name}_coarse"), fine + F.first(f"known.{name}_fine")
-            )
-
-        return terms.groupBy("comment").agg(
-            total("tfidf").alias("tfidf_sum"), total("token_score").alias("score_sum")
+            return _add_up(documents.withColumns(dict.fromkeys(_SUMS, F.lit(0.0))))
+
+        documents = stage(documents)
+        known_sums = (
+            from_grid_parts(F.col(f"known.{name}_coarse"), F.col(f"known.{name}_fine")).alias(total)
+            for name, total in _SUMS.items()
         )
+        finished = documents.where(F.size("terms") == 0).select("comment", *known_sums)
+        terms = term_rows(documents, "comment", "known").join(
+            weights.where(~is_hot).hint("merge"), "token", "left"
+        )
+        return finished.unionByName(_add_up(self.weigh(terms, _chosen(means, choice))))
 
     def save(self, path: str) -> None:
         """Write the settings and the fitted tables to a new folder."""
@@ -250,5 +247,17 @@ def _fit_word_weights(
     )
 
 
+def _add_up(terms: DataFrame) -> DataFrame:
+    """One row per comment, with the sums of its weighed terms on top of the `known` ones."""
+
+    def added(name: str) -> Column:
+        coarse, fine = (F.zeroifnull(F.sum(part)) for part in grid_parts(F.col(name)))
+        return from_grid_parts(
+            coarse + F.first(f"known.{name}_coarse"), fine + F.first(f"known.{name}_fine")
+        )
+
+    return terms.groupBy("comment").agg(*(added(name).alias(to) for name, to in _SUMS.items()))
+
+
 def _chosen(columns: Sequence[str], place: Column) -> Column:
     return F.coalesce(*(F.when(place == k, F.col(name)) for k, name in enumerate(columns)))

@@ -47,6 +47,15 @@ def _terms(batch: pa.RecordBatch) -> _Terms:
     return _Terms(encoded.dictionary, pairs >> 32, pairs & (2**32 - 1), uses)
 
 
+def _places(tokens: pa.Array, vocabulary: pa.ChunkedArray) -> pa.Array:
+    """Each distinct token's place in the vocabulary, or null. The hash table holds the tokens."""
+    token = pc.index_in(vocabulary, value_set=tokens).fill_null(-1).to_numpy()
+    found = np.flatnonzero(token >= 0)
+    places = np.full(len(tokens), -1)
+    places[token[found]] = found
+    return pa.array(places, mask=places < 0)
+
+
 def _resized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `BATCH_BYTES`."""
     held, size = [], 0
@@ -107,7 +116,7 @@ def sum_known_terms(documents: DataFrame, weights: DataFrame, weight_by_tfidf: b
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _resized(batches):
             tokens, document, token, uses = _terms(batch)
-            place = pc.index_in(tokens, value_set=shared.value["token"])
+            place = _places(tokens, shared.value["token"])
             idf, *means = (column.take(place).to_numpy() for column in shared.value.columns[1:])
             length = np.bincount(document, uses, len(batch)).astype(np.int64)
             tfidf = uses / length[document] * idf[token]

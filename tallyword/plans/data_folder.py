@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyword.functions.text import Tokenizer, words
 from tallyword.models.score_model import build_examples
 from tallyword.operators.documents import stage_terms, with_split
-from tallyword.operators.validation import valid_comments
+from tallyword.operators.validation import sifted_comments, valid_comments
 from tallyword.sources import schemas
 from tallyword.sources.readers import read_table
 
@@ -43,6 +43,10 @@ class DataFolder:
         """The archive's valid comments."""
         return valid_comments(self.raw_archive())
 
+    def texts(self) -> DataFrame:
+        """The archive's valid comments, for queries that build features from every text."""
+        return sifted_comments(self.raw_archive())
+
     def metadata(self) -> DataFrame:
         """The archive's valid comments without their text."""
         return self.comments().drop("text")
@@ -53,7 +57,7 @@ class DataFolder:
 
     def examples(self) -> DataFrame:
         """The valid comments as labelled examples with leak-free features."""
-        return build_examples(self.comments()).examples
+        return build_examples(self.texts()).examples
 
     def corpus(self) -> DataFrame:
         """The second corpus of (text, score)."""

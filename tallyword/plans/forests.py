@@ -77,7 +77,7 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test predictions of a forest that has the subreddit's rank as a ninth feature."""
     settings = JobSettings(FeatureSettings(with_category=True))
-    features = build_examples(DataFolder(spark, data_dir).comments(), settings)
+    features = build_examples(DataFolder(spark, data_dir).texts(), settings)
     predictions = ForestRun.fit(features.examples).predictions()
     return predictions.select("id", "label", "subreddit_index", "prediction")
 
@@ -105,7 +105,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test prediction as a sum of feature contributions, the textual ones split by word."""
-    features = build_examples(DataFolder(spark, data_dir).comments())
+    features = build_examples(DataFolder(spark, data_dir).texts())
     run = ForestRun.fit(features.examples)
     test_terms = features.weighted_terms.where(~is_train())
     return explain_predictions(run.forest, run.holdout.test, test_terms)
@@ -113,7 +113,7 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test prediction with a range that holds the actual score nine times in ten."""
-    comments = with_split(DataFolder(spark, data_dir).comments())
+    comments = with_split(DataFolder(spark, data_dir).texts())
     return predict_with_intervals(stage_documents(comments))
 
 
@@ -125,13 +125,13 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's error in each of five folds, with the word statistics refitted every time."""
-    comments = with_split(DataFolder(spark, data_dir).comments())
+    comments = with_split(DataFolder(spark, data_dir).texts())
     return selection.cross_validate(stage_documents(comments))
 
 
 def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a forest trained on the past predicts each of the two latest years."""
-    comments = with_split(DataFolder(spark, data_dir).comments())
+    comments = with_split(DataFolder(spark, data_dir).texts())
     return selection.backtest(stage_documents(comments))
 
 

@@ -11,7 +11,7 @@ from tallyword.operators.lookup import BUDGET_SETTING, hot_key_rule, widest_hot_
 from tallyword.session import default_setting
 from tallyword.settings import FOLDS
 from tests import made_up
-from tests.comparing import by_key, physical_plan, recorded_steps
+from tests.comparing import by_key, physical_plan, recorded_steps, shuffled_rows
 
 SCORED_TEXTS = {"text": "string", "score": "bigint", "fold": "bigint"}
 
@@ -72,6 +72,15 @@ def test_features_ignore_batches_and_which_words_are_hot(spark, comments, budget
         assert vectors(build_examples(comments).examples) == expected
 
 
+def test_comments_without_rare_words_are_not_shuffled(spark, tight_budget):
+    texts = ["all of us"] * 400 + [None] * 80 + [f"all only{k}" for k in range(20)]
+    rows = [made_up.comment(f"c{k}", text, k % 9) for k, text in enumerate(texts)]
+    examples = build_examples(made_up.frame(spark, rows)).examples
+    assert sorted(row.id for row in examples.collect()) == sorted(row["id"] for row in rows)
+    # Each rare word moves as a weight, as a term, and as a part of its comment's sums.
+    assert shuffled_rows(examples) <= 3 * 20
+
+
 def test_new_comments_are_read_twice_even_beyond_the_budget(comments, tight_budget):
     fitted = build_examples(comments)
     with recorded_steps() as steps:
