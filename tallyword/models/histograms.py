@@ -33,11 +33,16 @@ BLOCK_ROWS = 25_000
 MAX_BLOCKS_PER_TASK = 128
 # The edges of the bins are quantiles of a sample of the size that MLlib takes for them.
 EDGE_SAMPLE_ROWS = 10_000
+# Down to this depth, splitting a set of rows per node is faster than moving each row on its own.
+ROW_SET_LEVELS = 6
+# Each feature and bin has such a set, of one bit per row. More of them would take too much memory.
+MAX_ROW_SETS = 600
 
 NO_SPLIT = -1
 
 # A block's number, with each row's bins packed into 64-bit words, and the rows' labels.
-Block = tuple[int, tuple[np.ndarray, np.ndarray]]
+# `Growth.row_sets` of the rows may follow.
+Block = tuple[int, tuple[np.ndarray | None, ...]]
 
 
 @dataclass(frozen=True)
@@ -120,18 +125,45 @@ class Growth:
         bins &= 2**self._bin_bits - 1
         return bins
 
-    def router(self, tree: int) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from rows of packed bins to their nodes below the tree's last level."""
-        bits, splits = self._bin_bits, []
+    def row_sets(self, words: np.ndarray) -> np.ndarray | None:
+        """By slot and last bin, the rows that a split sends right, as bits. Trees share them."""
+        if not self.levels or self.n_features * self.n_bins > MAX_ROW_SETS:
+            return None
+        bins = words.view(f"<u{self._bin_bits // 8}").T[: self.n_features].copy()
+        last_bins = np.arange(self.n_bins + 1, dtype=bins.dtype)[:, None]
+        return np.concatenate([np.packbits(column > last_bins, axis=1) for column in bins])
+
+    def with_row_sets(self, block: Block) -> Block:
+        """The block with its `row_sets`."""
+        number, (words, labels) = block
+        return number, (words, labels, self.row_sets(words))
+
+    def router(self, tree: int) -> Callable[..., np.ndarray]:
+        """A function from rows of packed bins to their nodes below the tree's last level.
+
+        It is faster with the `row_sets` of their block. If the rows are only a part of that block,
+        it then needs their places in it too.
+        """
+        bits, splits, cuts, order = self._bin_bits, [], [], np.zeros(1, np.int64)
         for level in self.levels:
-            slot, last_bin = level[tree].astype(np.int64)
+            slot, last_bin = np.maximum(level[tree], 0, dtype=np.int64)
             # The left child stands above the bits of a bin. A bin beyond the last carries into it.
             left = 2 * np.arange(len(slot)) << bits
-            splits.append((slot.clip(0) * bits, left + 2**bits - 1 - last_bin))
-
-        def route(words: np.ndarray) -> np.ndarray:
-            node = np.zeros(len(words), np.int64)
-            for first_bit, headroom in splits:
+            splits.append((slot * bits, left + 2**bits - 1 - last_bin))
+            if len(cuts) < ROW_SET_LEVELS:
+                cuts.append((slot * (self.n_bins + 1) + last_bin)[order])
+                order = np.concatenate([2 * order, 2 * order + 1])
+
+        def route(
+            words: np.ndarray, places: np.ndarray | None = None, row_sets: np.ndarray | None = None
+        ) -> np.ndarray:
+            if row_sets is None:
+                node, rest = np.zeros(len(words), np.int64), splits
+            else:
+                node = _split_row_sets(row_sets, cuts)
+                node = node[: len(words)] if places is None else _pick(node, places)
+                node, rest = node.astype(np.int64), splits[len(cuts) :]
+            for first_bit, headroom in rest:
                 child = self._bins(words, _pick(first_bit, node))
                 child += _pick(headroom, node)
                 node = np.right_shift(child, bits, out=child)
@@ -142,11 +174,12 @@ class Growth:
     def _samples(self, tree: int, blocks: list[Block]) -> Iterator[tuple[np.ndarray, ...]]:
         """The packed bins, nodes, weights and labels of each block's drawn rows."""
         route = self.router(tree)
-        for block, (words, labels) in blocks:
+        for block, (words, labels, *row_sets) in blocks:
             weights = self.weights(tree, block, len(labels))
             drawn = np.flatnonzero(weights > 0)
             words = _pick(words, drawn)
-            yield words, route(words), _pick(weights, drawn).astype(float), _pick(labels, drawn)
+            node = route(words, drawn, *row_sets)
+            yield words, node, _pick(weights, drawn).astype(float), _pick(labels, drawn)
 
 
 _POISSON_QUANTILES = np.searchsorted(
@@ -160,6 +193,25 @@ def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, axis=0, mode="wrap")
 
 
+def _split_row_sets(row_sets: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    """Each row's node below up to eight levels, each given by the row sets of its splits.
+
+    A level lists all left children before all right ones, so that no set has to move.
+    """
+    members = np.empty((2 ** len(cuts), row_sets.shape[1]), np.uint8)
+    members[0] = 255
+    node = np.zeros(8 * row_sets.shape[1], np.uint8)
+    for cut in cuts:
+        left, right = members[: len(cut)], members[len(cut) : 2 * len(cut)]
+        row_sets.take(cut, axis=0, out=right, mode="wrap")
+        right &= left
+        node += node
+        node += np.unpackbits(np.bitwise_or.reduce(right))
+        if cut is not cuts[-1]:
+            left ^= right
+    return node
+
+
 def variance_removed(
     left_count: np.ndarray, left_sum: np.ndarray, right_count: np.ndarray, right_sum: np.ndarray
 ) -> np.ndarray:
@@ -200,15 +252,22 @@ class GrownForest:
         @F.arrow_udf("double")
         def average(values: pa.Array) -> pa.Array:
             words = _packed_bins(values.flatten().to_numpy().reshape(-1, n_features), edges)
-            votes = (means[growth.router(tree)(words)] for tree, means in enumerate(leaf_means))
-            return pa.array(sum(votes) / growth.n_trees)
+            row_sets = growth.row_sets(words)
+            leaves = (growth.router(tree)(words, None, row_sets) for tree in range(growth.n_trees))
+            return pa.array(sum(map(_pick, leaf_means, leaves)) / growth.n_trees)
+
+        return average(_values(features))
+
 
-        return average(vector_to_array(features))
+def _values(features: str) -> Column:
+    """A vector column as arrays. A dense vector holds its array, which saves converting it."""
+    vector = F.unwrap_udt(features)
+    return F.when(vector["indices"].isNull(), vector["values"]).otherwise(vector_to_array(features))
 
 
 def grow_forest(rows: DataFrame, n_rows: int, settings: ForestSettings) -> GrownForest:
     """Grow every tree from all `n_rows` rows of `id`, `label` and `features`."""
-    rows = rows.withColumn("values", vector_to_array("features"))
+    rows = rows.withColumn("values", _values("features"))
     key = F.xxhash64(F.lit(settings.seed), "id", "label", "values")
     rows = rows.select(key.alias("key"), "label", "values")
     edges = _bin_edges(rows, n_rows, settings.max_bins)
@@ -216,9 +275,9 @@ def grow_forest(rows: DataFrame, n_rows: int, settings: ForestSettings) -> Grown
     growth = Growth(settings.num_trees, len(edges), settings.max_bins, settings.seed % 2**64)
     try:
         for _ in range(settings.max_depth):
-            level = _by_tree(blocks, growth.n_trees, growth.histograms, growth.best_splits)
+            level = _by_tree(blocks, growth, growth.histograms, growth.best_splits)
             growth = replace(growth, levels=(*growth.levels, level))
-        moments = _by_tree(blocks, growth.n_trees, growth.moments, lambda _, totals: totals)
+        moments = _by_tree(blocks, growth, growth.moments, lambda _, totals: totals)
     finally:
         blocks.unpersist()
     return GrownForest(edges, growth.levels, moments)
@@ -282,14 +341,15 @@ def _blocks(rows: DataFrame, n_rows: int, edges: np.ndarray) -> RDD[Block]:
 
 def _by_tree(
     blocks: RDD[Block],
-    n_trees: int,
+    growth: Growth,
     add_up: Callable[[int, list[Block]], np.ndarray],
     finish: Callable[[int, np.ndarray], np.ndarray],
 ) -> np.ndarray:
     """For each tree, `finish` of the sum of every task's `add_up`."""
+    n_trees = growth.n_trees
 
     def parts(task: int, held: Iterable[Block]) -> Iterator[tuple]:
-        held = list(held)
+        held = list(map(growth.with_row_sets, held))
         return (((tree, task), add_up(tree, held)) for tree in range(n_trees) if held)
 
     def merge(ordered: Iterable[tuple]) -> Iterator[tuple]:

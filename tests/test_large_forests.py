@@ -155,6 +155,26 @@ def test_packed_rows_reach_the_nodes_of_a_plain_walk(n_features, n_bins):
         np.testing.assert_array_equal(cells.real, expected)
 
 
+@pytest.mark.parametrize(("n_features", "n_bins"), [(8, 32), (9, 64), (2, 255), (2, 300)])
+@pytest.mark.parametrize("depth", [1, histograms.ROW_SET_LEVELS, 10])
+def test_sets_of_rows_reach_the_nodes_of_single_rows(n_features, n_bins, depth):
+    draws, n_rows = np.random.default_rng(0), 2_003
+    edges = np.tile(np.arange(n_bins - 1), (n_features, 1))
+    words = histograms._packed_bins(draws.integers(n_bins, size=(n_rows, n_features)), edges)
+    levels = []
+    for width in 2 ** np.arange(depth):
+        slot = draws.integers(histograms.NO_SPLIT, n_features, width)
+        last_bin = np.where(slot < 0, n_bins, draws.integers(n_bins - 1, size=width))
+        levels.append(np.array([[slot, last_bin]]))
+    growth = histograms.Growth(1, n_features, n_bins, 0, tuple(levels))
+    route, row_sets = growth.router(0), growth.row_sets(words)
+    assert row_sets is not None
+    np.testing.assert_array_equal(route(words, None, row_sets), route(words))
+    block = 0, (words, draws.random(n_rows))
+    found = growth.histograms(0, [growth.with_row_sets(block)])
+    np.testing.assert_array_equal(found, growth.histograms(0, [block]))
+
+
 @pytest.mark.parametrize(
     ("names", "n_bins"), [(FEATURES, 32), ((*FEATURES, "noise"), 300), (["hour"], 4)]
 )
