@@ -12,7 +12,7 @@ from tallyword.settings import FeatureSettings, JobSettings
 from tallyword.sources import files
 from tallyword.sources.readers import read_table
 from tallyword.sources.schemas import LEXICON_CORPUS
-from tallyword.sources.scratch import scratch_scope, stage
+from tallyword.sources.scratch import scratch_scope
 from tallyword.sources.tables import SNAPSHOT, CommitFolder, StoredTable
 from tallyword.sources.text_lines import SCORE_SUM_LINES, TOKEN_SCORE_LINES
 
@@ -22,6 +22,7 @@ LEXICON_SCHEMA = {
     "score_total": "bigint",
     "mean_score": "double",
 }
+LINE_TOTALS_SCHEMA = "id string, n_lines bigint, score_sum double"
 
 
 def build_lexicon(spark: SparkSession, corpus_path: str, lexicon_path: str) -> StoredTable:
@@ -47,12 +48,19 @@ def store_word_weights(
 
 
 def export_word_scores(
-    spark: SparkSession, comments_path: str, export_path: str, drop_invalid: bool = False
+    spark: SparkSession,
+    comments_path: str,
+    export_path: str,
+    drop_invalid: bool = False,
+    totals_path: str | None = None,
 ) -> None:
     """Export the lines '(word id,value)' to `token_scores` and '(id,sum)' to `score_sums`.
 
     A comment whose id holds a line break cannot be a line. It counts in the word statistics but
     is not exported. `export_path` must be new, and appears only when both folders are complete.
+
+    The word lines hold their values without loss, and are read back to make the sums. Given a new
+    `totals_path`, each comment's `n_lines` and `score_sum` of that pass are kept there as Parquet.
     """
     files.require_unused(spark, export_path)
     fits_a_line = ~F.col("id").contains("\n") & ~F.col("id").contains("\r")
@@ -60,21 +68,36 @@ def export_word_scores(
     def write(draft: str) -> None:
         comments = load_comments(spark, comments_path, drop_invalid)
         documents = stage_terms(comments.select("id", "text", "score"))
-        scores = stage(token_scores(documents).where(fits_a_line).drop("mean_score"))
+        TOKEN_SCORE_LINES.write(token_scores(documents).where(fits_a_line), f"{draft}/token_scores")
+        scores = TOKEN_SCORE_LINES.read(spark, f"{draft}/token_scores")
         wordless = documents.where(fits_a_line & (F.col("doc_length") == 0)).select("id")
         by_comment = scores.unionByName(wordless, allowMissingColumns=True).groupBy("id")
-        sums = by_comment.agg(stable_sum(F.col("token_score")).alias("score_sum"))
-        TOKEN_SCORE_LINES.write(scores, f"{draft}/token_scores")
-        SCORE_SUM_LINES.write(sums, f"{draft}/score_sums")
+        totals = by_comment.agg(
+            F.count("token_score").alias("n_lines"),
+            stable_sum(F.col("token_score")).alias("score_sum"),
+        )
+        if totals_path:
+            totals.write.parquet(totals_path)
+            totals = spark.read.schema(LINE_TOTALS_SCHEMA).parquet(totals_path)
+        SCORE_SUM_LINES.write(totals, f"{draft}/score_sums")
 
     with scratch_scope(spark):
         files.publish_once(spark, export_path, write)
 
 
-def read_word_score_export(spark: SparkSession, export_path: str) -> DataFrame:
-    """Read an export back: each comment's number of word lines and its sum."""
-    lines = TOKEN_SCORE_LINES.read(spark, f"{export_path}/token_scores").groupBy("id").count()
+def read_word_score_export(
+    spark: SparkSession, export_path: str, totals_path: str | None = None
+) -> DataFrame:
+    """Read an export back: each comment's number of word lines and its sum.
+
+    With the export's `totals_path`, the word lines that it read back are not parsed a second time.
+    """
+    if totals_path:
+        lines = spark.read.schema(LINE_TOTALS_SCHEMA).parquet(totals_path).drop("score_sum")
+    else:
+        scores = TOKEN_SCORE_LINES.read(spark, f"{export_path}/token_scores")
+        lines = scores.groupBy("id").agg(F.count("*").alias("n_lines"))
     sums = SCORE_SUM_LINES.read(spark, f"{export_path}/score_sums")
     return sums.join(lines, "id", "left").select(
-        "id", F.zeroifnull("count").alias("n_lines"), "score_sum"
+        "id", F.zeroifnull("n_lines").alias("n_lines"), "score_sum"
     )

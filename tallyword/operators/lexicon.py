@@ -88,7 +88,9 @@ def point_in_time_scores(documents: DataFrame) -> DataFrame:
     history = word_totals(terms, "day").select(
         "token", "day", "doc_freq", past_mean.alias("mean_score")
     )
-    return _sum_known_words(lookup(terms, history, ["token", "day"], demand="doc_freq"))
+    return _sum_known_words(
+        lookup(terms, history, ["token", "day"], demand="doc_freq", how="left", spread_by="id")
+    )
 
 
 def _sum_known_words(terms: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ it cannot simply be broadcast either. These joins measure the table first:
   other keys are shuffled, and with 100-byte entries none of these has 0.0002% of the rows.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,15 +27,28 @@ JoinKind = Literal["inner", "left"]
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], demand: str, how: JoinKind = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    demand: str,
+    how: JoinKind = "inner",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join the rows to a table whose `demand` column counts the rows that have each key.
 
     Null keys match each other. `rows` may be read twice, so it should be cheap to read. A key that
     the table lacks is taken to be rare.
+
+    Where most rows have rare keys and are shuffled anyway, name a column without hot values as
+    `spread_by`. The rows are then read once, and those of hot keys are shuffled by that column.
     """
     table = materialize(table)
-    return split_join(rows, table, keys, hot_key_rule(table, demand), how)
+    totals = _measure(table, demand)
+    is_hot = hot_key_rule(table, demand, totals)
+    if spread_by is None or is_hot is None:
+        return split_join(rows, table, keys, is_hot, how)
+    joined = _spread_join(rows, table, keys, is_hot, spread_by, totals["size"])
+    return joined if how == "left" else joined.dropna(subset=demand)
 
 
 def left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -47,10 +61,10 @@ def left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(rows, wanted.join(table, key, "left"), [key], "_demand").drop("_demand")
 
 
-def hot_key_rule(table: DataFrame, demand: str) -> Column | None:
+def hot_key_rule(table: DataFrame, demand: str, totals: Row | None = None) -> Column | None:
     """Measure the table: the condition for the rows to broadcast, or None if all of them fit."""
     size, budget = _row_bytes(table), _budget(table)
-    total_size, total_demand = table.agg(F.sum(size), F.sum(demand)).first()
+    total_size, total_demand = totals or _measure(table, demand)
     if (total_size or 0) <= budget:
         return None
     return F.col(demand) / max(total_demand, 1) >= size / budget
@@ -92,6 +106,46 @@ def split_join(
     return joined.drop(*table_keys.values())
 
 
+def _spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column,
+    spread_by: str,
+    table_size: int,
+) -> DataFrame:
+    """Left-join in one pass: to the hot keys by broadcast, then to the others by shuffle.
+
+    A row that found a hot key enters the shuffle under a salt in place of its key, and matches
+    nothing there. The rows stream past a hash table of their partition's keys, unsorted. Such a
+    table cannot spill, so there are enough partitions for each to stay within the budget.
+    """
+    values = [name for name in table.columns if name not in keys]
+    hot = table.where(is_hot).withColumn("_is_hot", F.lit(True))
+    cold = table.where(~is_hot).toDF(*(f"_cold_{name}" for name in table.columns))
+    salted = split_join(rows, hot, keys, None, "left").select(
+        *rows.columns,
+        *values,
+        *(F.when(F.isnull("_is_hot"), F.col(key)).alias(f"_open_{key}") for key in keys),
+        F.when(F.col("_is_hot"), F.hash(spread_by)).alias("_salt"),
+    )
+
+    def join_key(prefix: str, salt: Column) -> Column:
+        # As fields of a struct, null keys are equal.
+        return F.struct(*(F.col(prefix + key).alias(key) for key in keys), salt.alias("_salt"))
+
+    row_key = join_key("_open_", F.col("_salt"))
+    cold_key = join_key("_cold_", F.lit(None).cast("int"))
+    usual_count = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = max(usual_count, math.ceil(table_size / max(_budget(table), 1)))
+    joined = salted.repartition(n_partitions, row_key).join(
+        cold.repartition(n_partitions, cold_key).hint("shuffle_hash"), row_key == cold_key, "left"
+    )
+    return joined.select(
+        *rows.columns, *(F.coalesce(name, f"_cold_{name}").alias(name) for name in values)
+    )
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure the table and mark it for a broadcast join if it fits, else for a shuffle join."""
     return F.broadcast(table) if fits_budget(table) else table.hint("merge")
@@ -102,6 +156,10 @@ def fits_budget(table: DataFrame) -> bool:
     return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= _budget(table)
 
 
+def _measure(table: DataFrame, demand: str) -> Row:
+    return table.agg(F.sum(_row_bytes(table)).alias("size"), F.sum(demand)).first()
+
+
 def _budget(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BUDGET_SETTING, str(DEFAULT_BUDGET)))
 

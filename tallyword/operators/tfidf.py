@@ -22,9 +22,12 @@ def inverse_frequency(n_docs: int | Column, frequency: str | Column) -> Column:
     return F.log(F.try_divide(F.lit(n_docs), frequency))
 
 
-def idf_table(terms: DataFrame, n_docs: int) -> DataFrame:
-    """Each token's frequencies, and its inverse frequency by documents and by occurrences."""
-    return _with_idf(_frequencies(terms), n_docs)
+def idf_table(terms: DataFrame, n_docs: int, weight: str | None = None) -> DataFrame:
+    """Each token's frequencies, and its inverse frequency by documents and by occurrences.
+
+    With a `weight` column, a row is the sum of the term rows of that many documents.
+    """
+    return _with_idf(_frequencies(terms, weight), n_docs)
 
 
 def corpus_idf(comments: DataFrame) -> DataFrame:
@@ -34,8 +37,9 @@ def corpus_idf(comments: DataFrame) -> DataFrame:
     return _with_idf(frequencies.dropna(subset="token"), n_docs)
 
 
-def _frequencies(terms: DataFrame) -> DataFrame:
-    sums = F.sum("term_count").alias("occurrences"), F.count("*").alias("doc_freq")
+def _frequencies(terms: DataFrame, weight: str | None = None) -> DataFrame:
+    doc_freq = F.sum(weight) if weight else F.count("*")
+    sums = F.sum("term_count").alias("occurrences"), doc_freq.alias("doc_freq")
     return terms.groupBy("token").agg(*sums)
 
 
@@ -78,17 +82,23 @@ def top_terms_per_category(documents: DataFrame, count: int = 10) -> DataFrame:
     """The tokens of highest mean TF-IDF weight in each subreddit.
 
     A token's idf is the same in every document, so term frequencies are summed per subreddit
-    first and only those sums are joined to the vocabulary.
+    first and only those sums are joined to the vocabulary. The vocabulary is counted from the same
+    sums, so the documents' terms are read once.
     """
-    sizes = documents.groupBy("subreddit").agg(F.count("*").alias("size"))
-    sized = lookup(documents, sizes, ["subreddit"], demand="size")
-    usage = (
-        term_rows(sized, "subreddit", "size")
-        .groupBy("subreddit", "size", "token")
-        .agg(F.count("*").alias("n_comments"), F.sum("tf").alias("tf"))
+    sizes = materialize(documents.groupBy("subreddit").agg(F.count("*").alias("size")))
+    n_docs = sizes.agg(F.sum("size")).first()[0] or 0
+    usage = materialize(
+        term_rows(documents, "subreddit")
+        .groupBy("subreddit", "token")
+        .agg(
+            F.count("*").alias("n_comments"),
+            F.sum("term_count").alias("term_count"),
+            F.sum("tf").alias("tf"),
+        )
     )
-    idfs = idf_table(term_rows(documents), documents.count()).select("token", "doc_freq", "idf")
-    weights = lookup(usage, idfs, ["token"], demand="doc_freq").withColumn(
+    idfs = idf_table(usage, n_docs, weight="n_comments").select("token", "doc_freq", "idf")
+    sized = lookup(usage, sizes, ["subreddit"], demand="size")
+    weights = lookup(sized, idfs, ["token"], demand="doc_freq").withColumn(
         "mean_tfidf", F.col("tf") * F.col("idf") / F.col("size")
     )
     order = [F.round("mean_tfidf", RANK_DECIMALS).desc(), "token"]

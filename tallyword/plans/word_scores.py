@@ -86,8 +86,11 @@ FROM terms JOIN vocabulary USING (token)
 def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the weighted word scores and each comment's sum as text, and read both back."""
     data, export_path = DataFolder(spark, data_dir), scratch_path(spark, "text")
-    jobs.export_word_scores(spark, data.archive_path, export_path, drop_invalid=True)
-    return jobs.read_word_score_export(spark, export_path)
+    totals_path = scratch_path(spark, "totals")
+    jobs.export_word_scores(
+        spark, data.archive_path, export_path, drop_invalid=True, totals_path=totals_path
+    )
+    return jobs.read_word_score_export(spark, export_path, totals_path)
 
 
 EXPORTED_SCORE_SUMS_SQL = rf"""{WITH_TERMS}

@@ -4,21 +4,24 @@ Doubles are printed with enough digits to read back unchanged. An export never r
 existing folder.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.sources.schemas import Schema
 
+Parser = Callable[[Column], Sequence[Column]]
+
 
 @dataclass(frozen=True)
 class LineFormat:
-    """One row per line, without a header: a template to print it and a pattern to parse it."""
+    """One row per line, without a header: a template to print it and a function to parse it."""
 
     schema: Schema
     template: str
-    pattern: str
+    parse: Parser
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows as a folder of text files, one file per partition."""
@@ -27,25 +30,41 @@ class LineFormat:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Parse a folder of lines back into rows."""
-        whole_line = rf"(?s)\A{self.pattern}\z"
+        fields = self.parse(F.col("value"))
         return spark.read.text(path).select(
             *(
-                F.regexp_extract("value", whole_line, group).cast(kind).alias(name)
-                for group, (name, kind) in enumerate(self.schema.items(), start=1)
+                field.cast(kind).alias(name)
+                for field, (name, kind) in zip(fields, self.schema.items(), strict=True)
             )
         )
 
 
-# An id may hold spaces and commas: the word ends at the first space and the number starts after
-# the last comma.
+def _two_groups(pattern: str) -> Parser:
+    whole_line = rf"(?s)\A{pattern}\z"
+    return lambda line: [F.regexp_extract(line, whole_line, group) for group in (1, 2)]
+
+
+def _token_score_fields(line: Column) -> list[Column]:
+    """Cut a line at its separators, since a pattern would be matched again for each field.
+
+    An id may hold spaces and commas: the word ends at the first space and the number starts after
+    the last comma.
+    """
+    head, tail = F.substring_index(line, " ", 1), F.substring_index(line, ",", -1)
+    id_length = F.length(line) - F.length(head) - F.length(tail) - 2
+    return [
+        F.substr(head, F.lit(2)),
+        F.substr(line, F.length(head) + 2, id_length),
+        F.substring_index(tail, ")", 1),
+    ]
+
+
 TOKEN_SCORE_LINES = LineFormat(
-    {"token": "string", "id": "string", "token_score": "double"},
-    "(%s %s,%s)",
-    r"\(([^ ]*) (.*),([^,]*)\)",
+    {"token": "string", "id": "string", "token_score": "double"}, "(%s %s,%s)", _token_score_fields
 )
 SCORE_SUM_LINES = LineFormat(
-    {"id": "string", "score_sum": "double"}, "(%s,%s)", r"\((.*),([^,]*)\)"
+    {"id": "string", "score_sum": "double"}, "(%s,%s)", _two_groups(r"\((.*),([^,]*)\)")
 )
 PREDICTION_LINES = LineFormat(
-    {"label": "double", "prediction": "double"}, "%s,%s", r"([^,]*),([^,]*)"
+    {"label": "double", "prediction": "double"}, "%s,%s", _two_groups(r"([^,]*),([^,]*)")
 )

@@ -1,6 +1,7 @@
 """The joins and rankings that keep hot keys and large tables off any single task."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,26 @@ def test_a_left_join_keeps_the_rows_of_missing_keys(skewed_rows, tight_budget, l
     assert_same_rows(joined, skewed_rows.join(table, "key", "left").select(joined.columns))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("null_demand", [1, 500])
+def test_spreading_hot_keys_changes_no_row(skewed_rows, tight_budget, how, null_demand):
+    demand = F.when(F.isnull("key"), null_demand).otherwise(F.col("count"))
+    table = skewed_rows.groupBy("key").count().where("count > 2").withColumn("count", demand)
+    table = table.withColumn("value", F.nullif("key", F.lit("hot")))
+    spread = lookup(skewed_rows, table, ["key"], "count", how, spread_by="id")
+    assert physical_plan(spread).count("Range") == 1
+    assert_same_rows(spread, lookup(skewed_rows, table, ["key"], "count", how))
+
+
+def test_spread_rows_fill_partitions_that_grow_with_the_table(skewed_rows, tight_budget):
+    table = skewed_rows.groupBy("key").count()
+    joined = lookup(skewed_rows, table, ["key"], "count", "left", spread_by="id")
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+    sizes = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert len(sizes) >= 32 * table.count() / tight_budget
+    assert max(sizes.values()) < 2 * sizes.total() / len(sizes)
+
+
 def test_binary_values_count_against_the_budget(spark, tight_budget):
     table = spark.range(3).withColumn("payload", F.lit(bytes(tight_budget)))
     assert "Broadcast" not in physical_plan(spark.range(999).join(broadcast_if_small(table), "id"))
