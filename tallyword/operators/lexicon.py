@@ -11,7 +11,7 @@ from tallyword.functions.hashing import is_train
 from tallyword.functions.numeric import ratio_or_zero, stable_sum
 from tallyword.functions.text import Tokenizer, words
 from tallyword.operators.documents import term_rows, to_documents, token_occurrences
-from tallyword.operators.lookup import left_lookup, lookup
+from tallyword.operators.lookup import left_lookup, lookup, measured_table
 from tallyword.operators.ranking import top_per_group
 from tallyword.operators.tfidf import inverse_frequency
 
@@ -88,9 +88,11 @@ def point_in_time_scores(documents: DataFrame) -> DataFrame:
     history = word_totals(terms, "day").select(
         "token", "day", "doc_freq", past_mean.alias("mean_score")
     )
-    return _sum_known_words(
-        lookup(terms, history, ["token", "day"], demand="doc_freq", how="left", spread_by="id")
+    history, totals = measured_table(history, demand="doc_freq")
+    scored = lookup(
+        terms, history, ["token", "day"], "doc_freq", how="left", spread_by="id", totals=totals
     )
+    return _sum_known_words(scored)
 
 
 def _sum_known_words(terms: DataFrame) -> DataFrame:

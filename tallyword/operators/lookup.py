@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyword.sources.scratch import materialize
+from tallyword.sources.scratch import materialize, store_with_totals
 
 BUDGET_SETTING = "spark.tallyword.broadcastBytes"
 DEFAULT_BUDGET = 64 * 2**20
@@ -33,6 +33,7 @@ def lookup(
     demand: str,
     how: JoinKind = "inner",
     spread_by: str | None = None,
+    totals: Row | None = None,
 ) -> DataFrame:
     """Join the rows to a table whose `demand` column counts the rows that have each key.
 
@@ -41,9 +42,12 @@ def lookup(
 
     Where most rows have rare keys and are shuffled anyway, name a column without hot values as
     `spread_by`. The rows are then read once, and those of hot keys are shuffled by that column.
+
+    A table that comes with its `totals`, as from `measured_table`, isn't stored or measured again.
     """
-    table = materialize(table)
-    totals = _measure(table, demand)
+    if totals is None:
+        table = materialize(table)
+        totals = _measure(table, demand)
     is_hot = hot_key_rule(table, demand, totals)
     if spread_by is None or is_hot is None:
         return split_join(rows, table, keys, is_hot, how)
@@ -51,6 +55,16 @@ def lookup(
     return joined if how == "left" else joined.dropna(subset=demand)
 
 
+def measured_table(table: DataFrame, demand: str) -> tuple[DataFrame, Row]:
+    """Store a table for `lookup`, and take its totals while it is written."""
+    return store_with_totals(materialize, table, **table_totals(table, demand))
+
+
+def table_totals(table: DataFrame, demand: str) -> dict[str, Column]:
+    """The aggregates by which `lookup` chooses its join: the table's bytes and its whole demand."""
+    return {"size": F.sum(_row_bytes(table)), "demand": F.sum(demand)}
+
+
 def left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join the rows to a table that was built from other data.
 

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from tallyword.sources import files
 
@@ -78,6 +78,20 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_with_totals(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **totals: Column
+) -> tuple[DataFrame, Row]:
+    """`store(rows)` and the named aggregates of the rows, taken in the same pass.
+
+    `store` must write the rows once and without shuffling them, as `materialize` does. Only in the
+    last stage of a job does Spark count a repeated task once.
+    """
+    observation = Observation()
+    stored = store(rows.observe(observation, *(one.alias(name) for name, one in totals.items())))
+    values = observation.get
+    return stored, Row(**{name: values[name] for name in totals})
+
+
 class RollingStage:
     """Stages the successive states of an iteration, and keeps only the latest."""
 

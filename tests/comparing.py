@@ -80,6 +80,21 @@ def recorded_steps() -> Iterator[list[DataFrame]]:
         yield steps
 
 
+@contextmanager
+def recorded_probes() -> Iterator[list[DataFrame]]:
+    """Collect every DataFrame that the block counts or brings to the driver."""
+    probes, count, collect = [], ClassicFrame.count, ClassicFrame.collect
+
+    def record(rows: DataFrame) -> DataFrame:
+        probes.append(rows)
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicFrame, "count", lambda rows: count(record(rows)))
+        patch.setattr(ClassicFrame, "collect", lambda rows: collect(record(rows)))
+        yield probes
+
+
 def plan_nodes(rows: DataFrame) -> Iterator[tuple[JavaObject, list[str]]]:
     """Each node of the plan, with the names of the nodes above it, nearest first."""
     waiting = [(rows._jdf.queryExecution().executedPlan(), [])]

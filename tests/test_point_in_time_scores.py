@@ -6,9 +6,10 @@ import pytest
 
 from tallyword.operators.documents import stage_terms
 from tallyword.operators.lexicon import point_in_time_scores
+from tallyword.operators.lookup import measured_table
 from tallyword.plans.word_scores import point_in_time_word_score
 from tests import made_up
-from tests.comparing import by_key, physical_plan
+from tests.comparing import by_key, physical_plan, recorded_probes
 from tests.made_up import JULY, comment
 
 
@@ -17,6 +18,22 @@ def test_a_large_history_is_joined_in_one_pass(spark, odd_dir, tight_budget):
     assert plan.count("FileScan") == plan.count("BroadcastExchange") == 1
 
 
+def test_the_history_is_not_read_back_to_be_measured(spark, odd_dir):
+    with recorded_probes() as probes:
+        point_in_time_word_score(spark, odd_dir)
+    assert not probes
+
+
+@pytest.mark.parametrize(("n_rows", "expected"), [(5, (80, 10)), (0, (None, None))])
+def test_a_table_is_measured_exactly_once_while_it_is_stored(spark, n_rows, expected):
+    table, totals = measured_table(spark.range(n_rows), demand="id")
+    assert (table.count(), totals) == (n_rows, expected)
+
+
+def test_no_comments_give_no_scores(spark, empty_dir):
+    assert point_in_time_word_score(spark, empty_dir).collect() == []
+
+
 @pytest.mark.parametrize("fits_budget", [True, False])
 def test_nulls_and_repeated_ids(spark, request, fits_budget):
     if not fits_budget:
