@@ -12,7 +12,7 @@ from tallyword.settings import FeatureSettings, JobSettings
 from tallyword.sources import files
 from tallyword.sources.readers import read_table
 from tallyword.sources.schemas import LEXICON_CORPUS
-from tallyword.sources.scratch import scratch_scope
+from tallyword.sources.scratch import scratch_scope, store_with_totals
 from tallyword.sources.tables import SNAPSHOT, CommitFolder, StoredTable
 from tallyword.sources.text_lines import SCORE_SUM_LINES, TOKEN_SCORE_LINES
 
@@ -67,8 +67,11 @@ def export_word_scores(
 
     def write(draft: str) -> None:
         comments = load_comments(spark, comments_path, drop_invalid)
-        documents = stage_terms(comments.select("id", "text", "score"))
-        TOKEN_SCORE_LINES.write(token_scores(documents).where(fits_a_line), f"{draft}/token_scores")
+        documents, counted = store_with_totals(
+            stage_terms, comments.select("id", "text", "score"), n_docs=F.count("*")
+        )
+        exported = token_scores(documents, counted.n_docs).where(fits_a_line)
+        TOKEN_SCORE_LINES.write(exported, f"{draft}/token_scores")
         scores = TOKEN_SCORE_LINES.read(spark, f"{draft}/token_scores")
         wordless = documents.where(fits_a_line & (F.col("doc_length") == 0)).select("id")
         by_comment = scores.unionByName(wordless, allowMissingColumns=True).groupBy("id")

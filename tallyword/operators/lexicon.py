@@ -40,10 +40,15 @@ def fit_lexicon(corpus: DataFrame, tokenizer: Tokenizer = words) -> DataFrame:
     )
 
 
-def word_statistics(documents: DataFrame) -> DataFrame:
-    """Each token's totals, `mean_score` and `idf` over all the documents."""
+def word_statistics(documents: DataFrame, n_docs: int | None = None) -> DataFrame:
+    """Each token's totals, `mean_score` and `idf` over all the documents.
+
+    Giving their number as `n_docs` saves the pass that counts them.
+    """
+    if n_docs is None:
+        n_docs = documents.count()
     return word_totals(term_rows(documents, "score")).withColumns(
-        {"mean_score": mean_score(), "idf": inverse_frequency(documents.count(), "doc_freq")}
+        {"mean_score": mean_score(), "idf": inverse_frequency(n_docs, "doc_freq")}
     )
 
 
@@ -60,11 +65,13 @@ def out_of_fold_lexicon(comments: DataFrame) -> DataFrame:
     ).withColumn("mean_score", mean_score())
 
 
-def token_scores(documents: DataFrame) -> DataFrame:
+def token_scores(documents: DataFrame, n_docs: int | None = None) -> DataFrame:
     """Each document's distinct tokens with their mean score, plain and weighted by TF-IDF."""
-    statistics = word_statistics(documents).select("token", "doc_freq", "idf", "mean_score")
+    statistics = word_statistics(documents, n_docs).select("token", "doc_freq", "idf", "mean_score")
+    statistics, totals = measured_table(statistics, demand="doc_freq")
+    terms = term_rows(documents, "id")
     token_score = F.col("tf") * F.col("idf") * F.col("mean_score")
-    return lookup(term_rows(documents, "id"), statistics, ["token"], demand="doc_freq").select(
+    return lookup(terms, statistics, ["token"], demand="doc_freq", totals=totals).select(
         "id", "token", "mean_score", token_score.alias("token_score")
     )
 

@@ -7,7 +7,7 @@ import pytest
 from tallyword.jobs.word_scores import export_word_scores, read_word_score_export
 from tallyword.plans.word_scores import feature_export
 from tests import made_up
-from tests.comparing import by_key, physical_plan, recorded_steps
+from tests.comparing import by_key, physical_plan, recorded_probes, recorded_steps
 from tests.made_up import comment
 
 
@@ -18,6 +18,18 @@ def test_word_scores_are_written_once_and_each_folder_is_read_once(spark, odd_di
     assert sum(physical_plan(step).count("FileScan text") for step in steps) == 2
 
 
+def test_no_scratch_table_is_read_only_to_be_counted(spark, odd_dir):
+    with recorded_probes() as probes:
+        feature_export(spark, odd_dir)
+    assert all(odd_dir in path for probe in probes for path in probe.inputFiles())
+
+
+def test_only_invalid_comments_give_an_empty_export(spark, tmp_path):
+    # These comments are made up for the test.
+    rows = [comment(None), comment("disputed", "cat"), comment("disputed", None)]
+    assert feature_export(spark, made_up.write_folder(tmp_path, rows)).collect() == []
+
+
 def test_kept_totals_equal_the_published_lines_of_odd_comments(spark, tmp_path):
     # These comments are made up for the test.
     ids = [*made_up.ODD_IDS, "a,1.5)", "para\u2028graph"]
