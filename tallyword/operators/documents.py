Read the documents once in top_terms_per_category

Symptom: top_terms_per_category read the documents again for the subreddits' sizes, stored those twice, and ran three jobs only for totals.
Evidence: On 60,000 comments it read 175,964 file rows, with 11 scans and 8 exchanges.
Fix: Count the sizes in the aggregates that count the words, and observe the totals while the tables are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1321 -> 1166 s, shuffle 3.78 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.62 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 5556 -> 4962 s, shuffle 20.33 -> 18.50 GB, spill 0.00 -> 0.00 GB, read 19.34 -> 9.51 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1164 -> 1209 s, shuffle 3.53 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.62 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -76,8 +76,13 @@ def counting_rows(documents: DataFrame, *keep: str) -> DataFrame:
 
     An aggregate by token then counts the documents along with their words.
     """
+    return documents.select(*keep, F.inline(counting_terms()))
+
+
+def counting_terms() -> Column:
+    """A document's `terms` and one more, whose token is null, that stands for the document."""
     whole = F.struct(F.lit(None).cast("string").alias("token"), F.lit(0).alias("term_count"))
-    return documents.select(*keep, F.inline(F.concat("terms", F.array(whole))))
+    return F.concat("terms", F.array(whole))
 
 
 def document_lengths(comments: DataFrame) -> DataFrame:

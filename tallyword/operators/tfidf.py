@@ -4,14 +4,16 @@ Nothing is smoothed and the vocabulary has no limit: it stays a distributed tabl
 Functions that take `documents` read them more than once and expect `stage_terms`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.numeric import stable_sum
-from tallyword.operators.documents import counting_rows, term_rows, to_documents
-from tallyword.operators.lookup import lookup
+from tallyword.operators.documents import counting_rows, counting_terms, term_rows, to_documents
+from tallyword.operators.lookup import lookup, measured_table, table_totals
 from tallyword.operators.ranking import top_per_group, with_position
-from tallyword.sources.scratch import materialize
+from tallyword.sources.scratch import materialize, store_with_totals
 
 # Weights that agree to this many decimals tie in a ranking, whatever their rounding errors.
 RANK_DECIMALS = 9
@@ -22,12 +24,15 @@ def inverse_frequency(n_docs: int | Column, frequency: str | Column) -> Column:
     return F.log(F.try_divide(F.lit(n_docs), frequency))
 
 
-def idf_table(terms: DataFrame, n_docs: int, weight: str | None = None) -> DataFrame:
+def idf_table(
+    terms: DataFrame, n_docs: int, weight: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Each token's frequencies, and its inverse frequency by documents and by occurrences.
 
-    With a `weight` column, a row is the sum of the term rows of that many documents.
+    With a `weight` column, a row is the sum of the term rows of that many documents. Rows that
+    differ in a column of `by` are counted apart.
     """
-    return _with_idf(_frequencies(terms, weight), n_docs)
+    return _with_idf(_frequencies(terms, weight, by), n_docs, by)
 
 
 def corpus_idf(comments: DataFrame) -> DataFrame:
@@ -37,14 +42,15 @@ def corpus_idf(comments: DataFrame) -> DataFrame:
     return _with_idf(frequencies.dropna(subset="token"), n_docs)
 
 
-def _frequencies(terms: DataFrame, weight: str | None = None) -> DataFrame:
+def _frequencies(terms: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     doc_freq = F.sum(weight) if weight else F.count("*")
     sums = F.sum("term_count").alias("occurrences"), doc_freq.alias("doc_freq")
-    return terms.groupBy("token").agg(*sums)
+    return terms.groupBy(*by, "token").agg(*sums)
 
 
-def _with_idf(frequencies: DataFrame, n_docs: int) -> DataFrame:
+def _with_idf(frequencies: DataFrame, n_docs: int, by: Sequence[str] = ()) -> DataFrame:
     return frequencies.select(
+        *by,
         "token",
         F.lit(n_docs).cast("bigint").alias("n_docs"),
         "occurrences",
@@ -82,23 +88,34 @@ def top_terms_per_category(documents: DataFrame, count: int = 10) -> DataFrame:
     """The tokens of highest mean TF-IDF weight in each subreddit.
 
     A token's idf is the same in every document, so term frequencies are summed per subreddit
-    first and only those sums are joined to the vocabulary. The vocabulary is counted from the same
-    sums, so the documents' terms are read once.
+    first and only those sums are joined to the vocabulary. The vocabulary and the subreddits' sizes
+    are counted from the same sums, so the documents are read once.
     """
-    sizes = materialize(documents.groupBy("subreddit").agg(F.count("*").alias("size")))
-    n_docs = sizes.agg(F.sum("size")).first()[0] or 0
-    usage = materialize(
-        term_rows(documents, "subreddit")
-        .groupBy("subreddit", "token")
-        .agg(
-            F.count("*").alias("n_comments"),
-            F.sum("term_count").alias("term_count"),
-            F.sum("tf").alias("tf"),
-        )
+    # Every document has the null token, so that token's frequency in a subreddit is its size.
+    terms = term_rows(documents.withColumn("terms", counting_terms()), "subreddit", wordless=True)
+    is_size = F.isnull("token")
+    usage = terms.groupBy("subreddit", "token").agg(
+        F.count("*").alias("n_comments"),
+        F.sum("term_count").alias("term_count"),
+        F.sum("tf").alias("tf"),
+    )
+    usage, counted = store_with_totals(
+        materialize, usage, n_docs=F.sum(F.when(is_size, F.col("n_comments")))
     )
-    idfs = idf_table(usage, n_docs, weight="n_comments").select("token", "doc_freq", "idf")
-    sized = lookup(usage, sizes, ["subreddit"], demand="size")
-    weights = lookup(sized, idfs, ["token"], demand="doc_freq").withColumn(
+
+    # Words are pooled over all subreddits, while each size stays with its own.
+    pooled = usage.withColumn("subreddit", F.when(is_size, F.col("subreddit")))
+    frequencies = idf_table(pooled, counted.n_docs or 0, weight="n_comments", by=["subreddit"])
+    frequencies = frequencies.select("subreddit", "token", "doc_freq", "idf")
+    frequencies, idf_totals = store_with_totals(
+        materialize, frequencies, **table_totals(frequencies.drop("subreddit"), "doc_freq")
+    )
+    idfs = frequencies.where(~is_size).drop("subreddit")
+    sizes = frequencies.where(is_size).select("subreddit", F.col("doc_freq").alias("size"))
+    sizes, size_totals = measured_table(sizes, demand="size")
+
+    sized = lookup(usage.where(~is_size), sizes, ["subreddit"], demand="size", totals=size_totals)
+    weights = lookup(sized, idfs, ["token"], demand="doc_freq", totals=idf_totals).withColumn(
         "mean_tfidf", F.col("tf") * F.col("idf") / F.col("size")
     )
     order = [F.round("mean_tfidf", RANK_DECIMALS).desc(), "token"]

@@ -8,7 +8,7 @@ from tallyword.operators.documents import stage_terms
 from tallyword.operators.tfidf import top_terms_per_category
 from tallyword.plans.data_folder import DataFolder
 from tests import made_up
-from tests.comparing import by_key, physical_plan, recorded_steps
+from tests.comparing import by_key, physical_plan, recorded_probes, recorded_steps
 from tests.made_up import comment
 
 
@@ -20,6 +20,21 @@ def test_terms_are_read_once_even_beyond_the_broadcast_budget(spark, odd_dir, ti
     assert sum("FileScan" in line and "terms#" in line for line in lines) == 1
 
 
+def test_sizes_and_totals_need_no_pass_of_their_own(spark, odd_dir):
+    documents = DataFolder(spark, odd_dir).documents("subreddit")
+    with recorded_steps() as steps, recorded_probes() as probes:
+        steps.append(top_terms_per_category(documents))
+    assert sum(physical_plan(step).count("FileScan") for step in steps) == 1
+    assert not probes
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "?!"]])
+def test_comments_without_words_give_no_terms(spark, texts):
+    # These comments are made up for the test.
+    rows = [comment(None, text, subreddit=None) for text in texts]
+    assert top_terms_per_category(stage_terms(made_up.frame(spark, rows))).collect() == []
+
+
 def test_null_subreddits_wordless_comments_and_copies_all_count(spark):
     # These comments are made up for the test.
     rows = [
